@@ -1,0 +1,67 @@
+"""Compare a DataFrame with SQL run on DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["change_events", "feed_frames", "topic_records", "lake_changes", "run_requests",
+          "ranking_history", "roster", "text_lines"]
+
+
+def data_dir(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (float, decimal.Decimal)):
+        f = float(v)
+        if math.isnan(f):
+            return "nan"
+        return float(f"{f:.10g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, type(x).__name__, str(x)) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
+    """Same columns (by name, in order) and the same multiset of rows."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    assert df.columns == cols, (df.columns, cols)
+    got = normalized([tuple(r) for r in df.collect()])
+    want = normalized(expected)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
