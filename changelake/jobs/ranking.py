@@ -157,3 +157,11 @@ def backfill_missing_hours(spark: SparkSession, lake: DataFrame, table: str) ->
 def ranking_sql(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
     """The published ranking of one hour, with date and hour bound as parameters."""
     return C.read_ranking_hour(spark, table, date, hour)
+
+
+def publish_rankings_to_fresh_table(spark: SparkSession, rankings: DataFrame) -> DataFrame:
+    """Publish rankings per hour partition into a new ranking table; return the table."""
+    db = S.fresh_database(spark, "ranking")
+    name = ranking_table_in(spark, db)
+    C.publish_partitions(spark, rankings, name)
+    return spark.table(name).select("wiki", "count", "date", "hour")
