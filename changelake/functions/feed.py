@@ -45,7 +45,7 @@ def parse_payload(payload: Column | str) -> Column:
 
 def payload_domain(parsed: Column) -> Column:
     """``meta.domain`` when it is a JSON string, else null."""
-    d = F.try_variant_get(parsed["meta"], "$.domain")
+    d = F.try_variant_get(parsed["meta"], "$.domain", "variant")
     return F.when(F.schema_of_variant(d) == F.lit("STRING"), F.variant_get(d, "$", "string"))
 
 

@@ -50,3 +50,25 @@ SELECT id, wiki, strftime(to_timestamp(t), '%Y-%m-%d %H:%M:%S') AS timestamp, bo
        strftime(to_timestamp(t), '%Y%m%d') AS date, strftime(to_timestamp(t), '%H') AS hour
 FROM d
 """
+
+# Running counts per event hour and wiki once every record has arrived.
+RUNNING_HOURLY_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT strftime(to_timestamp(t), '%Y%m%d') AS date, strftime(to_timestamp(t), '%H') AS hour, wiki, count(*) AS count
+FROM d WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+# The top ten wikis of every event hour of the topic.
+RUNNING_HOURLY_TOP_K_SQL = DECODED_MESSAGES_SQL + """
+SELECT wiki, count, date, hour FROM (
+  SELECT wiki, count(*) AS count, strftime(to_timestamp(t), '%Y%m%d') AS date, strftime(to_timestamp(t), '%H') AS hour,
+         row_number() OVER (PARTITION BY date, hour ORDER BY count(*) DESC, wiki ASC NULLS LAST) AS rn
+  FROM d WHERE t IS NOT NULL GROUP BY date, hour, wiki)
+WHERE rn <= 10
+"""
+
+# Each distinct message value landed once.
+DISTINCT_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
+SELECT id, wiki, strftime(to_timestamp(t), '%Y-%m-%d %H:%M:%S') AS timestamp, bot,
+       strftime(to_timestamp(t), '%Y%m%d') AS date, strftime(to_timestamp(t), '%H') AS hour
+FROM d QUALIFY row_number() OVER (PARTITION BY value) = 1
+"""

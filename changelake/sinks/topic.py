@@ -12,41 +12,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.messages import encode_message
-from changelake.schemas import MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
+from changelake.schemas import MESSAGE_SCHEMA, TOPIC_RECORD_COLUMNS, TOPIC_RECORD_SCHEMA
 
 
-def encoded(messages: DataFrame) -> DataFrame:
-    """One keyless record value per message."""
-    return messages.select(F.lit(None).cast("binary").alias("key"),
-                           encode_message("id", "wiki", "timestamp", "bot").alias("value"))
+def encoded(messages: DataFrame, lineage: str | None = None) -> DataFrame:
+    """One keyless record value per message.
+
+    With ``lineage`` (a column of the messages) the record carries a header
+    of that name holding the column's text, e.g. the source frame id.
+    """
+    cols = [F.lit(None).cast("binary").alias("key"),
+            encode_message("id", "wiki", "timestamp", "bot").alias("value")]
+    if lineage:
+        header = F.struct(F.lit(lineage).alias("key"),
+                          F.col(lineage).cast("string").cast("binary").alias("value"))
+        cols.append(F.array(header).alias("headers"))
+    return messages.select(*cols)
 
 
 def as_records(values: DataFrame, topic: str) -> DataFrame:
     """Record-shaped rows for the file form of the topic."""
+    extra = ["headers"] if "headers" in values.columns else []
     return values.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"))
+        F.lit(0).alias("timestampType"), *extra)
 
 
 def publish_messages(messages: DataFrame, topic: str, servers: str | None = None,
-                     records_dir: str | None = None) -> None:
-    """Append the messages to ``topic`` (Kafka when ``servers`` is given)."""
-    values = encoded(messages)
+                     records_dir: str | None = None, lineage: str | None = None,
+                     mode: str = "append") -> None:
+    """Write the messages to ``topic`` (Kafka when ``servers`` is given)."""
+    values = encoded(messages, lineage)
     if servers:
         (values.write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
         return
     if records_dir is None:
         raise ValueError("give either servers or records_dir")
-    as_records(values, topic).write.mode("append").parquet(records_dir)
+    as_records(values, topic).write.mode(mode).parquet(records_dir)
 
 
 def read_published_messages(spark: SparkSession, records_dir: str, topic: str) -> DataFrame:
     """Messages read back from record files and parsed with the message schema."""
-    recs = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records_dir) \
+    recs = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records_dir).select(*TOPIC_RECORD_COLUMNS) \
         .where(F.col("topic") == F.lit(topic))
     return recs.select(F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA).alias("m")) \
         .select("m.*")

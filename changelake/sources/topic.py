@@ -11,21 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.schemas import TOPIC_RECORD_SCHEMA
+from changelake.schemas import (TOPIC_RECORD_COLUMNS, TOPIC_RECORD_SCHEMA,
+                                TOPIC_RECORD_WITH_HEADERS_SCHEMA)
 
 DEFAULT_GROUP_ID = "wiki_group"
 
 
 def read_topic(spark: SparkSession, topic: str, servers: str | None = None,
                records_path: str | None = None, starting_offsets: str = "earliest",
-               ending_offsets: str = "latest", fail_on_data_loss: bool = False) -> DataFrame:
+               ending_offsets: str = "latest", fail_on_data_loss: bool = False,
+               headers: bool = False) -> DataFrame:
     """Every retained record of ``topic`` from the earliest to the latest offset.
 
     Lost offsets (retention, compaction) are tolerated unless
-    ``fail_on_data_loss`` is set.
+    ``fail_on_data_loss`` is set.  With ``headers`` the record headers come
+    along as an eighth column.
     """
     if servers:
         return (spark.read.format("kafka")
+                .option("includeHeaders", str(headers).lower())
                 .option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic)
                 .option("startingOffsets", starting_offsets)
@@ -34,7 +38,9 @@ def read_topic(spark: SparkSession, topic: str, servers: str | None = None,
                 .load())
     if records_path is None:
         raise ValueError("give either servers or records_path")
-    return (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records_path)
+    schema = TOPIC_RECORD_WITH_HEADERS_SCHEMA if headers else TOPIC_RECORD_SCHEMA
+    columns = TOPIC_RECORD_COLUMNS + (["headers"] if headers else [])
+    return (spark.read.schema(schema).parquet(records_path).select(*columns)
             .where(F.col("topic") == F.lit(topic)))
 
 
@@ -64,4 +70,5 @@ def stream_topic(spark: SparkSession, topic: str, servers: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(records_dir).where(F.col("topic") == F.lit(topic))
+    return (reader.parquet(records_dir).select(*TOPIC_RECORD_COLUMNS)
+            .where(F.col("topic") == F.lit(topic)))
