@@ -9,6 +9,9 @@ from changelake import session as S
 from changelake.functions import hours as H
 from changelake.jobs.ranking import lake_of
 from changelake.plans import lake_reports as L
+from changelake.plans.compaction import ROWS_PER_FILE, compaction_layout
+from changelake.sinks.lake import write_lake
+from changelake.sources.lake import read_lake
 
 
 def hourly_wiki_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +63,24 @@ def volume_anomalies(spark: SparkSession, tables_dir: str, start: str | None = N
         lo = row.lo if lo is None else lo
         hi = row.hi + 1 if hi is None else hi
     return L.volume_anomalies(lake, lo, hi)
+
+
+def compact_lake(spark: SparkSession, lake: DataFrame, new_root: str,
+                 rows_per_file: int | None = None, table: str | None = None) -> DataFrame:
+    """Rewrite ``lake`` into ``new_root`` with fewer files per hour, then switch readers.
+
+    The old root is never modified, so no reader sees a half-rewritten
+    partition; the new root becomes visible only when the write job has
+    committed, and with ``table`` the catalog table is re-pointed to it in
+    one metadata change.
+    """
+    write_lake(compaction_layout(lake, rows_per_file or ROWS_PER_FILE), new_root)
+    if table:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_root}'")
+    return read_lake(spark, new_root)
+
+
+def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the lake into a new root; return the compacted lake read back."""
+    S.use_utc(spark)
+    return compact_lake(spark, lake_of(spark, tables_dir), S.fresh_dir(spark, "lake-compacted"))

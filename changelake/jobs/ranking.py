@@ -37,18 +37,24 @@ def ranking_table_in(spark: SparkSession, database: str, table: str = RANKING_TA
 def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: str,
                            database: str = "default", table: str = RANKING_TABLE,
                            location: str | None = None, k: int = 10,
-                           show: bool = True) -> DataFrame:
+                           show: bool = True, mode: str = "partition") -> DataFrame:
     """The hourly job: rank the hour before ``execution_ts`` and publish it.
 
-    The ranked hour replaces only its own partition of the ranking table.
-    At most k rows come back to the driver (to check the hour is not empty
-    and to show them); an hour with no lake rows raises
-    :class:`MissingHourError` and leaves the table untouched.
+    In ``partition`` mode the ranked hour replaces only its own partition of
+    the ranking table and every other hour's history stays.  In ``replace``
+    mode the whole table is replaced by the new rows, which is what the
+    original hourly job's overwrite amounts to.  At most k rows come back to
+    the driver (to check the hour is not empty and to show them); an hour
+    with no lake rows raises :class:`MissingHourError` and leaves the table
+    untouched.
     """
+    if mode not in ("partition", "replace"):
+        raise ValueError(f"unknown publish mode {mode!r}")
     S.use_utc(spark)
     date, hour = H.previous_hour_keys(execution_ts)
     C.use_database(spark, database)
-    name = ranking_table_in(spark, database, table, location)
+    name = ranking_table_in(spark, database, table, location) if mode == "partition" \
+        else f"{database}.{table}"
     ranking = R.hour_ranking(lake, date, hour, k)
     rows = ranking.collect()
     if not rows:
@@ -56,7 +62,10 @@ def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: s
     small = spark.createDataFrame(rows, schema=ranking.schema)
     if show:
         small.show(truncate=False)
-    C.publish_hour(spark, small, name, date, hour)
+    if mode == "replace":
+        C.replace_table(small, name)
+    else:
+        C.publish_hour(spark, small, name, date, hour)
     return small
 
 
@@ -154,11 +163,32 @@ def backfill_missing_hours(spark: SparkSession, lake: DataFrame, table: str) ->
     return spark.table(table).select("wiki", "count", "date", "hour")
 
 
-def ranking_sql(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
+def ranking_sql_of(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
     """The published ranking of one hour, with date and hour bound as parameters."""
     return C.read_ranking_hour(spark, table, date, hour)
 
 
+# An hour the dashboard shows by default: 2025-03-03 22:00-22:59.
+EXAMPLE_CHART_HOUR = ("20250303", "22")
+
+
+def ranking_sql(spark: SparkSession, tables_dir: str, date: str = EXAMPLE_CHART_HOUR[0],
+                hour: str = EXAMPLE_CHART_HOUR[1]) -> DataFrame:
+    """The dashboard query over the published ranking of a jobs folder.
+
+    The folder's published ranking is named ``ranking_history`` in the
+    session for the query; date and hour are bound as parameters.
+    """
+    published_rankings(spark, tables_dir).createOrReplaceTempView("ranking_history")
+    return ranking_sql_of(spark, "ranking_history", date, hour)
+
+
+def approx_hourly_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lake hour's heaviest wikis estimated from bounded-memory sketches."""
+    S.use_utc(spark)
+    return R.approx_hourly_top_k(lake_of(spark, tables_dir))
+
+
 def publish_rankings_to_fresh_table(spark: SparkSession, rankings: DataFrame) -> DataFrame:
     """Publish rankings per hour partition into a new ranking table; return the table."""
     db = S.fresh_database(spark, "ranking")

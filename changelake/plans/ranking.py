@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
+from changelake.operators.sketches import approx_top_k_per_group
 from changelake.operators.topk import DEFAULT_K, count_by, top_k, top_k_per_group
 from changelake.schemas import RANKING_COLUMNS
 
@@ -288,3 +289,19 @@ k AS (
   WHERE rn <= 10)
 SELECT r.run_id, k.wiki, k.count, k.date, k.hour FROM r JOIN k ON r.date = k.date AND r.hour = k.hour
 """
+
+
+def approx_hourly_top_k(lake: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Estimated top-k wikis of every lake hour from frequent-items sketches.
+
+    For lakes where exact counting per (hour, wiki) is too costly: memory per
+    hour is fixed, and estimates are within 0.001 of the hour's rows.
+    """
+    timed = lake.where(F.col("date").isNotNull() & F.col("hour").isNotNull())
+    return approx_top_k_per_group(timed, HOUR, "wiki", k=k).select("wiki", "est", "date", "hour")
+
+
+# The dashboard's question for the example hour 2025-03-03 22:00.
+EXAMPLE_CHART_HOUR_SQL = """
+SELECT wiki, count FROM ranking_history WHERE date = '20250303' AND hour = '22'
+"""

@@ -92,7 +92,9 @@ def replace_table(rankings: DataFrame, table: str) -> None:
     rankings.select(*RANKING_COLUMNS).write.mode("overwrite").saveAsTable(table)
 
 
+RANKING_HOUR_QUERY = "SELECT wiki, count FROM {table} WHERE date = :date AND hour = :hour"
+
+
 def read_ranking_hour(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
     """The published rows of one hour, with date and hour passed as values."""
-    return spark.sql(f"SELECT wiki, count FROM {quote(table)} WHERE date = :d AND hour = :h",
-                     args={"d": date, "h": hour})
+    return spark.sql(RANKING_HOUR_QUERY.format(table=quote(table)), args={"date": date, "hour": hour})
