@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake import session as S
 from changelake.jobs.ranking import publish_rankings_to_fresh_table
 from changelake.plans import landing as L
+from changelake.plans.compaction import compaction_layout
 from changelake.plans import topic_reports as T
 from changelake.sinks.lake import write_lake
 from changelake.sources.lake import read_lake
@@ -54,10 +55,14 @@ def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reland_from_topic(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the lake in one batch from every retained record; return the new lake."""
+    """Rebuild the lake in one batch from every retained record; return the new lake.
+
+    The rows are laid out as compaction would leave them (files sized per
+    hour), so a rebuild needs no compaction pass afterwards.
+    """
     S.use_utc(spark)
     root = lake_root or S.fresh_dir(spark, "lake")
-    write_lake(L.landed_rows(topic_records(spark, tables_dir)), root)
+    write_lake(compaction_layout(L.landed_rows(topic_records(spark, tables_dir))), root)
     return read_lake(spark, root)
 
 

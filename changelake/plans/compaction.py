@@ -17,8 +17,14 @@ from changelake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
 ROWS_PER_FILE = 1_000_000
 
 
-def compaction_layout(lake: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """The lake's rows clustered for writing: one shuffle partition per output file."""
+def compaction_layout(lake: DataFrame, rows_per_file: int = ROWS_PER_FILE,
+                      writers: int | None = None) -> DataFrame:
+    """The lake's rows clustered for writing: each (date, hour, bucket) in one task.
+
+    ``writers`` fixes the number of writer tasks (by default the session's
+    parallelism), so small hours are not all folded into one task.
+    """
+    n = writers or lake.sparkSession.sparkContext.defaultParallelism
     sizes = (lake.groupBy(F.col("date").alias("_d"), F.col("hour").alias("_h"))
              .agg(F.count(F.lit(1)).alias("_rows"))
              .select("_d", "_h", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
@@ -27,7 +33,7 @@ def compaction_layout(lake: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Da
     with_files = lake.join(sizes, on).select(*LAKE_COLUMNS, "_files")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.col("_files"))
     return (with_files.withColumn("_bucket", bucket)
-            .repartition(*[F.col(c) for c in LAKE_PARTITIONS], F.col("_bucket"))
+            .repartition(n, *[F.col(c) for c in LAKE_PARTITIONS], F.col("_bucket"))
             .select(*LAKE_COLUMNS))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -84,3 +85,25 @@ def fresh_database(spark: SparkSession, purpose: str) -> str:
     location = fresh_dir(spark, f"db-{purpose}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the statements run inside, then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Settings for writes that fan out into many partition folders.  The writer
+# tasks are fixed by an explicit repartition; adaptive coalescing would fold
+# a small result into one task that then writes every folder's file in turn.
+PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

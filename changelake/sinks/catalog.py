@@ -9,13 +9,13 @@ stays; the ``replace`` mode instead swaps the whole table for the new rows.
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.schemas import RANKING_COLUMNS
+from changelake.session import PARTITIONED_WRITE, session_conf
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **PARTITIONED_WRITE}
 
 
 def quote(name: str) -> str:
@@ -47,30 +47,30 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.recoverPartitions(table)
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-
-
 def _temp_view(df: DataFrame) -> str:
     name = f"_publish_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(name)
     return name
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """How many tasks write a partitioned result: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def publish_partitions(spark: SparkSession, rankings: DataFrame, table: str) -> None:
     """Replace the partitions of the hours present in ``rankings``; keep the rest.
 
-    An hour with no rows in ``rankings`` is left untouched.
+    An hour with no rows in ``rankings`` is left untouched.  Rows are
+    clustered by hour over a fixed number of writer tasks first: a catch-up
+    over many hours writes one small file per hour, and without this the
+    adaptive planner would fold the tiny ranking into a single task that
+    writes every hour's file in turn.
     """
-    view = _temp_view(rankings.select(*RANKING_COLUMNS))
+    clustered = rankings.select(*RANKING_COLUMNS).repartition(writer_tasks(spark), "date", "hour")
+    view = _temp_view(clustered)
     try:
-        with _dynamic_overwrite(spark):
+        with session_conf(spark, _DYNAMIC_OVERWRITE):
             spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION (date, hour) "
                       f"SELECT wiki, count, date, hour FROM {view}")
     finally:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
+from changelake.session import PARTITIONED_WRITE, session_conf
 
 
 def write_lake(rows: DataFrame, root: str, mode: str = "errorifexists",
@@ -25,4 +26,5 @@ def write_lake(rows: DataFrame, root: str, mode: str = "errorifexists",
     if files_per_hour:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.lit(files_per_hour))
         out = out.repartition(*[F.col(c) for c in LAKE_PARTITIONS], spread)
-    out.write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(root)
+    with session_conf(out.sparkSession, PARTITIONED_WRITE):
+        out.write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(root)

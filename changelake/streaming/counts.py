@@ -20,7 +20,7 @@ from changelake.plans.landing import landed_rows
 from changelake.sinks.catalog import publish_partitions
 from changelake.streaming import with_trigger
 
-LOG_SCHEMA = "wiki string, count bigint, h bigint"
+LOG_SCHEMA = "wiki string, count bigint, h bigint, d bigint"
 
 
 def timed_messages(records: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def read_count_log(spark: SparkSession, log_dir: str, hours: list[int] | None =
     """Current counts ``(h, wiki, count)`` from the count log, optionally of some hours only."""
     log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
     if hours is not None:
-        log = log.where(F.col("h").isin(hours))
+        days = sorted({h // 24 for h in hours})
+        log = log.where(F.col("d").isin(days) & F.col("h").isin(hours))
     return log.groupBy("h", "wiki").agg(F.max("count").alias("count"))
 
 
@@ -56,7 +57,11 @@ def start_hourly_counts(records: DataFrame, log_dir: str, checkpoint: str,
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            batch.select("wiki", "count", "h").write.mode("append").partitionBy("h").parquet(log_dir)
+            # The log is partitioned by event day; each day of a batch is
+            # written by one task, so a batch adds one file per day it touched.
+            (batch.select("wiki", "count", "h", F.floor(F.col("h") / 24).alias("d"))
+             .repartition(batch.sparkSession.sparkContext.defaultParallelism, "d")
+             .write.mode("append").partitionBy("d").parquet(log_dir))
             if ranking_table is None:
                 return
             # The hours one batch touches are few (its event-time spread), so
