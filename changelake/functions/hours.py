@@ -37,6 +37,15 @@ def int32_epoch(epoch: Column | str) -> Column:
     return F.when(e.between(F.lit(INT32_MIN), F.lit(INT32_MAX)), e)
 
 
+def in_int32_range(epoch: Column | str) -> Column:
+    """Predicate: the epoch is not null and fits a signed 32-bit integer.
+
+    A plain range, so on a stored column it reaches the Parquet scan as
+    pushed filters and skips row groups.
+    """
+    return as_col(epoch).between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+
+
 def epoch_to_text(epoch: Column | str) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in the session zone (UTC)."""
     return F.date_format(F.timestamp_seconds(as_col(epoch)), LAKE_TS_FORMAT)

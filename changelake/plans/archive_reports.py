@@ -33,7 +33,7 @@ def _date_of_day(idx: str):
 
 def timed(events: DataFrame) -> DataFrame:
     """Events whose time is a signed 32-bit epoch."""
-    return events.where(H.int32_epoch("timestamp").isNotNull())
+    return events.where(H.in_int32_range("timestamp"))
 
 
 def domain_mix(events: DataFrame) -> DataFrame:
