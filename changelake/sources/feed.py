@@ -15,16 +15,19 @@ from changelake.schemas import FEED_FRAME_SCHEMA
 
 
 def read_captures(spark: SparkSession, path: str, line_sep: str = "\n\n") -> DataFrame:
-    """Frames of the capture files under ``path``: ``(capture, received_at, frame)``.
+    """Frames of the capture files under ``path``: ``(file, received_at, frame)``.
 
-    ``received_at`` is the capture file's modification time, the closest
-    receipt time a plain file carries.
+    ``file`` is the capture file's path and ``received_at`` its modification
+    time, the closest receipt time a plain file carries.  Empty frames (runs
+    of blank lines) are dropped; partition folders (``key=value``) under
+    ``path`` come along as columns.
     """
     text = spark.read.option("lineSep", line_sep).text(path)
+    extra = [c for c in text.columns if c != "value"]
     return (text.where(F.length(F.trim("value")) > 0)
-            .select(F.col("_metadata.file_name").alias("capture"),
+            .select(F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_modification_time").alias("received_at"),
-                    F.col("value").alias("frame")))
+                    F.col("value").alias("frame"), *extra))
 
 
 def stream_frames(spark: SparkSession, folder: str, glob: str | None = None,
