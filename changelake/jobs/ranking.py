@@ -42,8 +42,8 @@ def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: s
 
     In ``partition`` mode the ranked hour replaces only its own partition of
     the ranking table and every other hour's history stays.  In ``replace``
-    mode the whole table is replaced by the new rows, which is what the
-    original hourly job's overwrite amounts to.  At most k rows come back to
+    mode the whole table is replaced by the new rows (a table overwrite, which
+    keeps only the last published hour).  At most k rows come back to
     the driver (to check the hour is not empty and to show them); an hour
     with no lake rows raises :class:`MissingHourError` and leaves the table
     untouched.

@@ -17,7 +17,7 @@ from changelake.operators.topk import count_by, ranked_per_group, top_k_per_grou
 
 SECONDS_PER_DAY = 86400
 
-# SQL building blocks of the oracle statements below: the event time in
+# SQL building blocks of the statements below: the event time in
 # signed 32-bit range, and the ingest domain rule.
 _TS_OK = "timestamp BETWEEN -2147483648 AND 2147483647"
 _KEPT = r"regexp_full_match(meta_domain, '[a-z]+\.wikipedia\.org')"

@@ -88,7 +88,7 @@ def publish_hour(spark: SparkSession, ranking: DataFrame, table: str, date: str,
 
 
 def replace_table(rankings: DataFrame, table: str) -> None:
-    """Replace the whole table with ``rankings`` (the original job's effect)."""
+    """Replace the whole table with ``rankings``: only the rows just published remain."""
     rankings.select(*RANKING_COLUMNS).write.mode("overwrite").saveAsTable(table)
 
 

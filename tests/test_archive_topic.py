@@ -6,7 +6,7 @@ from changelake.operators.sessions import sessionize
 from changelake.plans import archive_reports as AR
 from changelake.plans import landing as LP
 from changelake.plans import topic_reports as TR
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.sql_check import assert_matches_sql, duckdb_rows
 
 ARCHIVE = ["DOMAIN_MIX", "BACKFILL_MESSAGES_FROM_ARCHIVE", "ARCHIVE_HOURLY_TOP_K", "CHANGE_TYPE_COUNTS",
            "BYTES_CHANGED_HOURLY", "TOP_TITLES_PER_WIKI", "TOP_EDITORS_PER_WIKI", "EDITOR_SESSIONS"]

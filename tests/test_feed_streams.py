@@ -4,7 +4,7 @@ from changelake.jobs import feed as FJ
 from changelake.jobs import streams as SJ
 from changelake.plans import ingest as IP
 from changelake.plans import landing as LP
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])

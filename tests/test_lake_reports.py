@@ -2,7 +2,7 @@ import pytest
 
 from changelake.jobs import lake as J
 from changelake.plans import lake_reports as L
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", ["HOURLY_WIKI_COUNTS", "HOURLY_VOLUME", "DUPLICATE_REPORT",

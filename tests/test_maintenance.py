@@ -4,7 +4,7 @@ from changelake.jobs import lake as LJ
 from changelake.jobs import ranking as RJ
 from changelake.plans import compaction as CP
 from changelake.plans import ranking as RP
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.sql_check import assert_matches_sql, duckdb_rows
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])

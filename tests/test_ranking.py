@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from changelake.functions import hours as H
 from changelake.jobs import ranking as J
 from changelake.plans import ranking as R
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 def test_hourly_top_k_matches_sql(spark, sf001):

@@ -3,7 +3,7 @@ import pytest
 from changelake.jobs import roster as J
 from changelake.plans import roster as P
 from changelake.sources.text_table import parse_lines
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])
