@@ -22,6 +22,10 @@ from changelake.streaming import with_trigger
 
 LOG_SCHEMA = "wiki string, count bigint, h bigint, d bigint"
 
+# Up to this many touched hours go to the log scan as literals; beyond it
+# (a batch of widely scattered event times) they are joined instead.
+MAX_LITERAL_HOURS = 10_000
+
 
 def timed_messages(records: DataFrame) -> DataFrame:
     """Decoded messages with an event time: ``wiki`` and the hour index ``h``."""
@@ -64,16 +68,21 @@ def start_hourly_counts(records: DataFrame, log_dir: str, checkpoint: str,
              .write.mode("append").partitionBy("d").parquet(log_dir))
             if ranking_table is None:
                 return
-            # The hours one batch touches are few (its event-time spread), so
-            # they go to the log scan as literals and prune its partitions.
-            touched = [r.h for r in batch.select("h").distinct().collect()]
+            # The hours one batch touches are usually few (its event-time
+            # spread), so they go to the log scan as literals and prune its
+            # partitions; a batch of scattered times is joined instead.
+            hours = batch.select("h").distinct()
+            touched = [r.h for r in hours.limit(MAX_LITERAL_HOURS + 1).collect()]
+            if not touched:
+                return
+            if len(touched) <= MAX_LITERAL_HOURS:
+                current = read_count_log(spark, log_dir, touched)
+            else:
+                current = read_count_log(spark, log_dir).join(hours, "h", "left_semi")
+            top = hour_keys(top_k_per_group(current, ["h"], "wiki", k=k))
+            publish_partitions(spark, top, ranking_table)
         finally:
             batch.unpersist()
-        if not touched:
-            return
-        current = read_count_log(spark, log_dir, touched)
-        top = hour_keys(top_k_per_group(current, ["h"], "wiki", k=k))
-        publish_partitions(spark, top, ranking_table)
 
     writer = (running_counts(records).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

@@ -43,11 +43,6 @@ def test_range_cut_to_one_hour_equals_single_hour(spark, sf001):
     assert sorted(one.collect()) == sorted(single.collect())
 
 
-def test_range_matches_sql(spark, sf001):
-    df = J.hourly_top_k_range(spark, sf001)
-    assert_matches_sql(df, R.HOURLY_TOP_K_RANGE_SQL, sf001)
-
-
 def test_publishing_twice_equals_once(spark, sf001):
     from changelake import session as S
     lake = J.lake_of(spark, sf001)
@@ -62,9 +57,24 @@ def test_publishing_twice_equals_once(spark, sf001):
     assert both.where("date = '20250306'").count() > 0
 
 
+@pytest.mark.parametrize("where", ["sf001", "odd"])
 @pytest.mark.parametrize("name", ["DAILY_TOP_K", "HOURLY_TOP_K_HUMANS", "HOURLY_TOP_K_SHARE",
                                   "HOURLY_RANK_CHANGES", "RANKING_GAPS", "RANKING_DRIFT",
-                                  "RUN_HOUR_RESOLUTION", "SCHEDULED_RANKING_RUNS"])
-def test_lake_rankings_match_sql(spark, sf001, name):
+                                  "RUN_HOUR_RESOLUTION", "SCHEDULED_RANKING_RUNS", "HOURLY_TOP_K_RANGE"])
+def test_lake_rankings_match_sql(spark, request, where, name):
+    d = request.getfixturevalue(where)
     job = getattr(J, name.lower())
-    assert_matches_sql(job(spark, sf001), getattr(R, name + "_SQL"), sf001)
+    assert_matches_sql(job(spark, d), getattr(R, name + "_SQL"), d)
+
+
+def test_run_arguments_of_every_shape(spark):
+    # made-up scheduler arguments covering each readable and unreadable form
+    args = [(1, "2025-03-12T17:00:00+00:00"), (2, "2025-03-03T00:30:00+09:00"), (3, "2025-03-05T12:00:00Z"),
+            (4, "2025-03-04T19:30:51.024355+00:00"), (5, " 2025-03-04T07:00:00+00:00"), (6, "2025-03-09"),
+            (7, None), (8, "2025-13-01T00:00:00"), (9, "not a time"), (10, "2025-03-01T00:00")]
+    runs = spark.createDataFrame(args, "run_id bigint, execution_ts string")
+    got = {r.run_id: (r.date, r.hour, r.error) for r in R.resolve_runs(runs).collect()}
+    assert got == {1: ("20250312", "16", None), 2: ("20250302", "23", None), 3: ("20250305", "11", None),
+                   4: ("20250304", "18", None), 5: (None, None, "unreadable"), 6: (None, None, "unreadable"),
+                   7: (None, None, "missing"), 8: (None, None, "unreadable"), 9: (None, None, "unreadable"),
+                   10: ("20250228", "23", None)}
