@@ -110,7 +110,7 @@ def hourly_top_k_share(lake: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 HOURLY_TOP_K_SHARE_SQL = """
 SELECT date, hour, wiki, count, total, count / total AS share FROM (
   SELECT date, hour, wiki, count(*) AS count,
-         sum(count(*)) OVER (PARTITION BY date, hour) AS total,
+         CAST(sum(count(*)) OVER (PARTITION BY date, hour) AS BIGINT) AS total,
          rank() OVER (PARTITION BY date, hour ORDER BY count(*) DESC) AS rk
   FROM lake_changes WHERE date IS NOT NULL AND hour IS NOT NULL
   GROUP BY date, hour, wiki)
