@@ -10,7 +10,6 @@ hour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
 from changelake.functions.messages import decode_message
