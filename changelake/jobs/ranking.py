@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake import session as S
 from changelake.functions import hours as H
@@ -43,10 +44,11 @@ def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: s
     In ``partition`` mode the ranked hour replaces only its own partition of
     the ranking table and every other hour's history stays.  In ``replace``
     mode the whole table is replaced by the new rows (a table overwrite, which
-    keeps only the last published hour).  At most k rows come back to
-    the driver (to check the hour is not empty and to show them); an hour
-    with no lake rows raises :class:`MissingHourError` and leaves the table
-    untouched.
+    keeps only the last published hour).  The hour's ranking (at most k
+    rows) is computed once and cached for the emptiness check, the display
+    and the write; an hour with no lake rows raises :class:`MissingHourError`
+    and leaves the table untouched.  The published rows are returned as read
+    back from the table.
     """
     if mode not in ("partition", "replace"):
         raise ValueError(f"unknown publish mode {mode!r}")
@@ -55,18 +57,20 @@ def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: s
     C.use_database(spark, database)
     name = ranking_table_in(spark, database, table, location) if mode == "partition" \
         else f"{database}.{table}"
-    ranking = R.hour_ranking(lake, date, hour, k)
-    rows = ranking.collect()
-    if not rows:
-        raise MissingHourError(f"no lake rows for date={date} hour={hour}")
-    small = spark.createDataFrame(rows, schema=ranking.schema)
-    if show:
-        small.show(truncate=False)
-    if mode == "replace":
-        C.replace_table(small, name)
-    else:
-        C.publish_hour(spark, small, name, date, hour)
-    return small
+    ranking = R.hour_ranking(lake, date, hour, k).persist()
+    try:
+        if ranking.isEmpty():
+            raise MissingHourError(f"no lake rows for date={date} hour={hour}")
+        if show:
+            ranking.show(truncate=False)
+        if mode == "replace":
+            C.replace_table(ranking, name)
+        else:
+            C.publish_hour(spark, ranking, name, date, hour)
+    finally:
+        ranking.unpersist()
+    return (spark.table(name).where((F.col("date") == date) & (F.col("hour") == hour))
+            .select("wiki", "count", "date", "hour"))
 
 
 def hourly_top_k(spark: SparkSession, tables_dir: str, execution_ts: str = EXAMPLE_RUN_TS) -> DataFrame:
