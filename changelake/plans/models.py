@@ -47,7 +47,13 @@ def bot_features(events: DataFrame) -> DataFrame:
     the per-user table when its measured size allows and splits a busy
     editor's partition otherwise.
     """
-    changes = events.dropDuplicates(["meta_id"])
+    # Copies of a change are equal rows, so a distinct over the few columns
+    # the features need removes them with a plain hash aggregate on keys;
+    # long texts are reduced to their lengths first.
+    changes = events.select(
+        "meta_id", "wiki", "user", "bot", "namespace", "type", "minor", "length_new", "length_old",
+        "timestamp", F.length("comment").alias("comment_len"), F.length("title").alias("title_len")
+    ).distinct()
     per_user = changes.groupBy("user").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(F.coalesce(F.col("minor").cast("double"), F.lit(0.0))).alias("user_minor_share"),
@@ -67,9 +73,9 @@ def bot_features(events: DataFrame) -> DataFrame:
         _log1p(F.coalesce(F.col("length_new"), F.lit(0))).alias("log_length"),
         _log1p(F.abs(F.coalesce(delta, F.lit(0)))).alias("log_abs_delta"),
         F.coalesce((delta < 0).cast("double"), F.lit(0.0)).alias("shrinks"),
-        _log1p(F.length(F.coalesce(F.col("comment"), F.lit("")))).alias("comment_chars"),
-        F.coalesce(F.length("comment") == 0, F.lit(True)).cast("double").alias("comment_empty"),
-        _log1p(F.length("title")).alias("title_chars"),
+        _log1p(F.coalesce(F.col("comment_len"), F.lit(0))).alias("comment_chars"),
+        F.coalesce(F.col("comment_len") == 0, F.lit(True)).cast("double").alias("comment_empty"),
+        _log1p(F.col("title_len")).alias("title_chars"),
         F.lower(F.col("user")).contains("bot").cast("double").alias("name_says_bot"),
         F.col("user").rlike("[0-9]$").cast("double").alias("name_ends_digit"),
         F.col("user").rlike(r"^([0-9]{1,3}[.]){3}[0-9]{1,3}$|^[0-9a-fA-F]*:[0-9a-fA-F:.]*$")
