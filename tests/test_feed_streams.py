@@ -28,9 +28,21 @@ def test_stream_counts_and_ranking(spark, request, where):
     assert_matches_sql(SJ.stream_dedup_messages(spark, d), LP.DISTINCT_MESSAGES_SQL, d)
 
 
-def test_watermarked_counts_never_exceed_running_counts(spark, sf001):
-    closed = {(r.date, r.hour, r.wiki): r["count"] for r in SJ.stream_watermarked_hourly_counts(spark, sf001).collect()}
+def test_watermarked_counts_close_hours_behind_the_watermark(spark, sf001):
+    # One batch of every record: nothing is late within it, so every hour that
+    # ends at or before the watermark (latest event time minus two hours) is
+    # closed with its full count, and no later hour is emitted yet.
+    from tests.sql_check import duckdb_rows
+    closed = {(r.date, r.hour, r.wiki): r["count"]
+              for r in SJ.stream_watermarked_hourly_counts(spark, sf001).collect()}
     full = {(r.date, r.hour, r.wiki): r["count"] for r in SJ.stream_hourly_counts(spark, sf001).collect()}
-    assert closed
-    for key, n in closed.items():
-        assert 0 < n <= full[key]
+    (latest,), = duckdb_rows(LP.DECODED_MESSAGES_SQL + "SELECT max(t) FROM d", sf001)[1]
+    watermark = latest - 2 * 3600
+
+    def hour_end(date, hour):
+        import datetime as dt
+        start = dt.datetime.strptime(date + hour, "%Y%m%d%H").replace(tzinfo=dt.timezone.utc)
+        return int(start.timestamp()) + 3600
+
+    expected = {k: n for k, n in full.items() if hour_end(k[0], k[1]) <= watermark}
+    assert expected and closed == expected
