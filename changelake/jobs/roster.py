@@ -29,10 +29,15 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.table_preview(roster_of(spark, tables_dir))
 
 
-def export_roster(spark: SparkSession, roster: DataFrame, path: str | None = None) -> DataFrame:
-    """Export ``roster`` as TSV with a header, replacing the folder; return it read back."""
+def export_roster(spark: SparkSession, roster: DataFrame, path: str | None = None,
+                  replace: bool = False) -> DataFrame:
+    """Export ``roster`` as TSV with a header; return the folder read back.
+
+    Without ``path`` the export goes to a new folder of this run, which it
+    overwrites; a given ``path`` is only replaced when ``replace`` is set.
+    """
     target = path or S.fresh_dir(spark, "tsv")
-    export_tsv(roster, target)
+    export_tsv(roster, target, mode="overwrite" if replace or path is None else "errorifexists")
     return read_tsv(spark, target, roster.columns)
 
 

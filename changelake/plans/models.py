@@ -112,7 +112,7 @@ def bot_edit_classifier(events: DataFrame, scores_path: str) -> DataFrame:
     feats = bot_features(events).persist()
     try:
         model = train_bot_classifier(feats)
-        score_changes(model, feats).write.mode("overwrite").parquet(scores_path)
+        score_changes(model, feats).write.parquet(scores_path)
     finally:
         feats.unpersist()
     return events.sparkSession.read.parquet(scores_path)

@@ -10,14 +10,15 @@ TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": "\\",
                "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
-def export_tsv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with tab-separated UTF-8 files that start with a header line.
+def export_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` as tab-separated UTF-8 files that start with a header line.
 
     Fields holding a tab, newline or double quote are quoted (inner quotes
     escaped by a backslash); leading and trailing white space is dropped and
-    null is an empty field.
+    null is an empty field.  An existing folder is an error unless ``mode``
+    is ``"overwrite"``, which replaces what the folder held.
     """
-    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
