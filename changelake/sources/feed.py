@@ -39,3 +39,17 @@ def stream_frames(spark: SparkSession, folder: str, glob: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).select(*[f.name for f in FEED_FRAME_SCHEMA.fields])
+
+
+def stream_captures(spark: SparkSession, folder: str, line_sep: str = "\n\n") -> DataFrame:
+    """New capture files of ``folder`` as a stream of frame rows.
+
+    A frame's id is a hash of its file and text, stable across restarts;
+    repeated frames of one file share it.
+    """
+    text = spark.readStream.option("lineSep", line_sep).text(folder)
+    return text.where(F.length(F.trim("value")) > 0).select(
+        F.xxhash64(F.col("_metadata.file_path"), F.col("value")).alias("frame_id"),
+        F.col("_metadata.file_name").alias("capture"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("frame"))
