@@ -131,11 +131,16 @@ def activity_profiles(lake: DataFrame) -> DataFrame:
 
 
 def edition_activity_clusters(lake: DataFrame, k: int = 4, seed: int = 7,
-                              max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
-    """Group wikis by the shape of their daily activity; iterate until the centres settle."""
+                              max_iter: int = 100, tol: float = 1e-4) -> DataFrame:
+    """Group wikis by the shape of their daily activity; iterate until the centres settle.
+
+    The iterations stop once no centre moves more than ``tol`` (``max_iter``
+    is only a safety bound).  The profiles, one row per wiki, are cached for
+    the iterations.
+    """
     profiles = activity_profiles(lake)
     assembled = VectorAssembler(inputCols=[f"h{h}" for h in HOURS_OF_DAY],
-                                outputCol="features").transform(profiles)
+                                outputCol="features").transform(profiles).persist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
     shares = F.array(*[F.col(f"h{h}") for h in HOURS_OF_DAY])
