@@ -13,6 +13,7 @@ from changelake.functions import feed as FF
 from changelake.functions import hours as H
 from changelake.functions import messages as M
 from changelake.plans import ingest as I
+from changelake.plans.lake_audit import stray_files
 from changelake.plans.landing import landed_rows
 from changelake.plans.ranking import rank_hours
 from changelake.schemas import TOPIC_RECORD_SCHEMA
@@ -118,6 +119,8 @@ def test_landing_stream_restarts_late_events_and_stray_files(spark, tmp_path):
     rows = sorted((r.id, r.date, r.hour) for r in read_lake(spark, lake).collect())
     assert rows == [("1", "20240101", "01"), ("2", "20240101", "01"), ("3", "20240101", "00"), ("4", None, None)]
     assert os.path.isdir(os.path.join(lake, "date=__HIVE_DEFAULT_PARTITION__"))
+    strays = [(r.date, r.hour) for r in stray_files(spark, lake).collect()]
+    assert strays == [("20240101", "00")]
     ranked = {(r.date, r.hour, r.wiki) for r in rank_hours(read_lake(spark, lake)).collect()}
     assert ("20240101", "00", "enwiki") in ranked and all(d is not None for d, _, _ in ranked)
 
