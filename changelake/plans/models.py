@@ -83,7 +83,7 @@ def bot_features(events: DataFrame) -> DataFrame:
     return base.join(per_user, "user", "left").na.fill(0.0, BOT_FEATURES)
 
 
-def train_bot_classifier(features: DataFrame, max_iter: int = 25) -> PipelineModel:
+def train_bot_classifier(features: DataFrame, max_iter: int = 15) -> PipelineModel:
     assembler = VectorAssembler(inputCols=BOT_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001)
