@@ -95,13 +95,21 @@ def current_hourly_counts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def start_dedup(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                interval: str = "5 seconds") -> StreamingQuery:
-    """Land each distinct message once, however late its copies come.
-
-    The seen values are kept in the checkpointed state store (no watermark,
-    so nothing is ever forgotten); the file sink appends only first copies.
+                interval: str = "5 seconds", horizon: str | None = None) -> StreamingQuery:
+    """Land each distinct message once; the file sink appends only first copies.
+
+    Without ``horizon`` every seen value stays in the checkpointed state
+    store, so a copy is dropped however late it comes, and the state grows
+    with the number of distinct messages.  With ``horizon`` (for example
+    ``"48 hours"``) a copy arriving within that time of the first one (by
+    topic append time) is always dropped, and values leave the state once
+    the watermark (latest append time minus the horizon) has passed them,
+    so the state stays bounded; a copy arriving after that lands again.
     """
-    first = records.dropDuplicates(["value"])
+    if horizon is None:
+        first = records.dropDuplicates(["value"])
+    else:
+        first = records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["value"])
     writer = (landed_rows(first).writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now, interval).start()

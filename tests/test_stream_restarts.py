@@ -65,3 +65,27 @@ def test_running_counts_and_dedup_survive_restarts(spark, tmp_path):
     assert counts == {("20240101", "00", "a"): 4, ("20240101", "01", "b"): 2}
     landed = sorted(r.id for r in spark.read.parquet(out).select(F.col("id")).collect())
     assert landed == ["1", "2", "3", "4", "5"]
+
+
+def test_dedup_with_a_horizon_forgets_old_values(spark, tmp_path):
+    src, out, cp = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "cp")
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+    def portion(part, rows):
+        spark.createDataFrame([(None, v.encode(), "wiki", 0, o, t, 0) for v, o, t in rows],
+                              TOPIC_RECORD_SCHEMA).write.parquet(f"{src}/p={part}")
+
+    def run():
+        SC.start_dedup(stream_topic(spark, "wiki", records_dir=src), out, cp, horizon="1 hour").awaitTermination()
+
+    m1, m2, m3 = _msg(1, "a", 1704067200), _msg(2, "b", 1704067200), _msg(3, "c", 1704067200)
+    portion(1, [(m1, 0, t0), (m1, 1, t0 + dt.timedelta(minutes=10)), (m2, 2, t0)])
+    run()
+    # a copy of m1 within the hour is dropped; m3 a day later moves the watermark on
+    portion(2, [(m1, 3, t0 + dt.timedelta(minutes=30)), (m3, 4, t0 + dt.timedelta(days=1))])
+    run()
+    # m2's entry has left the state by now, so a copy two days later lands again
+    portion(3, [(m2, 5, t0 + dt.timedelta(days=2))])
+    run()
+    landed = sorted(r.id for r in spark.read.parquet(out).select("id").collect())
+    assert landed == ["1", "2", "2", "3"]
