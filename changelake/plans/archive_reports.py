@@ -161,6 +161,35 @@ def approx_distinct_editors(events: DataFrame, rsd: float = DISTINCT_EDITORS_RSD
     return agg.select("wiki", _date_of_day("_d").alias("date"), "editors")
 
 
+# Sketch size of the stored daily editor sketches: 2^12 registers, about
+# 1.6% relative standard error, a few kilobytes per wiki and day.
+EDITOR_SKETCH_LG_K = 12
+
+
+def daily_editor_sketches(events: DataFrame, lg_k: int = EDITOR_SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of editors per wiki and day (binary).
+
+    Stored once, the sketches answer distinct-editor questions over any set
+    of days by union, without scanning the archive again.
+    """
+    rows = timed(events).where(F.col("wiki").isNotNull() & F.col("user").isNotNull())
+    agg = (rows.withColumn("_d", _day_index()).groupBy("wiki", "_d")
+           .agg(F.hll_sketch_agg("user", lg_k).alias("sketch")))
+    return agg.select("wiki", _date_of_day("_d").alias("date"), "sketch")
+
+
+def distinct_editors_between(sketches: DataFrame, start: str | None = None,
+                             end: str | None = None) -> DataFrame:
+    """Estimated distinct editors per wiki over the days ``[start, end)`` (``yyyyMMdd``)."""
+    days = sketches
+    if start is not None:
+        days = days.where(F.col("date") >= start)
+    if end is not None:
+        days = days.where(F.col("date") < end)
+    return (days.groupBy("wiki").agg(F.hll_union_agg("sketch", True).alias("_u"))
+            .select("wiki", F.hll_sketch_estimate("_u").alias("editors")))
+
+
 EXACT_DISTINCT_EDITORS_SQL = f"""
 SELECT wiki, strftime(to_timestamp(timestamp), '%Y%m%d') AS date, count(DISTINCT "user") AS editors
 FROM change_events WHERE {_TS_OK} AND wiki IS NOT NULL AND "user" IS NOT NULL GROUP BY ALL
@@ -186,3 +215,8 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY wiki, "user" ORDER BY t ROWS UNBOUND
 SELECT wiki, "user", to_timestamp(min(t)) AS session_start, to_timestamp(max(t)) AS session_end, count(*) AS changes
 FROM s GROUP BY wiki, "user", sid
 """
+
+EXACT_DISTINCT_EDITORS_PER_WIKI_SQL = f"""
+SELECT wiki, count(DISTINCT "user") AS editors
+FROM change_events WHERE {_TS_OK} AND wiki IS NOT NULL AND "user" IS NOT NULL GROUP BY wiki
+"""

@@ -75,3 +75,18 @@ def test_sessions_of_a_hot_editor_cross_slices(spark):
     out = sorted((r.user, r.session_start, r.session_end, r.changes)
                  for r in sessionize(ev, ["wiki", "user"], "timestamp", 1800).collect())
     assert out == [("bot", 0, 4 * 3600 - 600, 24), ("bot", 20000, 20000, 2), ("x", 5, 5, 1), ("x", 1806, 1806, 1)]
+
+
+def test_stored_daily_sketches_answer_ranges(spark, sf001, tmp_path):
+    events = A.archive_of(spark, sf001)
+    path = str(tmp_path / "sketches")
+    AR.daily_editor_sketches(events).write.parquet(path)
+    est = {r.wiki: r.editors for r in AR.distinct_editors_between(spark.read.parquet(path)).collect()}
+    _, exact = duckdb_rows(AR.EXACT_DISTINCT_EDITORS_PER_WIKI_SQL, sf001)
+    assert set(est) == {w for w, _ in exact}
+    errors = [abs(est[w] - n) / n for w, n in exact]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    one_day = AR.distinct_editors_between(spark.read.parquet(path), "20250305", "20250306").collect()
+    daily = {r.wiki: r.editors for r in A.approx_distinct_editors(spark, sf001).where("date = '20250305'").collect()}
+    for r in one_day:
+        assert abs(r.editors - daily[r.wiki]) <= max(2, 0.05 * daily[r.wiki])
