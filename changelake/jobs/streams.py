@@ -25,13 +25,20 @@ def record_stream(spark: SparkSession, tables_dir: str, topic: str = MESSAGE_TOP
     return stream_topic(spark, topic, records_dir=tables_dir, glob="topic_records.parquet")
 
 
+# Record files are read by few tasks; clustering each micro-batch by hour
+# spreads the lake writes over the cluster (one writer per hour and batch).
+RECORD_FILE_WRITERS_PER_HOUR = 1
+
+
 def land_stream_to_lake(spark: SparkSession, records: DataFrame, lake_root: str | None = None,
-                        checkpoint: str | None = None) -> str:
+                        checkpoint: str | None = None,
+                        writers_per_hour: int | None = RECORD_FILE_WRITERS_PER_HOUR) -> str:
     """Land a record stream until caught up; returns the lake root."""
     S.use_utc(spark)
     root = lake_root or S.fresh_dir(spark, "lake")
     cp = checkpoint or S.fresh_dir(spark, "checkpoint-landing")
-    start_landing(records, root, cp, available_now=True).awaitTermination()
+    start_landing(records, root, cp, available_now=True,
+                  writers_per_hour=writers_per_hour).awaitTermination()
     return root
 
 

@@ -125,7 +125,8 @@ def test_landing_stream_restarts_late_events_and_stray_files(spark, tmp_path):
     assert ("20240101", "00", "enwiki") in ranked and all(d is not None for d, _, _ in ranked)
 
 
-def test_stream_and_batch_landing_agree(spark, tmp_path):
+@pytest.mark.parametrize("writers", [None, 2])
+def test_stream_and_batch_landing_agree(spark, tmp_path, writers):
     values = ['{"id":%d,"wiki":"w%d","timestamp":%d,"bot":%s}' % (i, i % 3, 1704067200 + 997 * i,
                                                                    "true" if i % 2 else "false")
               for i in range(40)] + ["", "not json", '{"wiki":"late","timestamp":1600000000}']
@@ -134,7 +135,7 @@ def test_stream_and_batch_landing_agree(spark, tmp_path):
     recs.write.parquet(src)
     lake = str(tmp_path / "lake")
     start_landing(stream_topic(spark, "wiki", records_dir=src), lake, str(tmp_path / "cp"),
-                  available_now=True).awaitTermination()
+                  available_now=True, writers_per_hour=writers).awaitTermination()
     assert sorted(map(tuple, read_lake(spark, lake).collect()), key=str) == \
         sorted(map(tuple, landed_rows(recs).collect()), key=str)
 
