@@ -76,7 +76,7 @@ def compact_lake(spark: SparkSession, lake: DataFrame, new_root: str,
     """
     write_lake(compaction_layout(lake, rows_per_file or ROWS_PER_FILE), new_root)
     if table:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_root}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {S.sql_string(new_root)}")
     return read_lake(spark, new_root)
 
 

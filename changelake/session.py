@@ -79,11 +79,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, name)
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a quoted SQL string literal (for DDL, which takes no parameters)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def fresh_database(spark: SparkSession, purpose: str) -> str:
     """Create and return a new database name, so runs never share catalog state."""
     name = f"{purpose}_{uuid.uuid4().hex[:10]}"
     location = fresh_dir(spark, f"db-{purpose}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_string(location)}")
     return name
 
 

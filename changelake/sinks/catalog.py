@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.schemas import RANKING_COLUMNS
-from changelake.session import PARTITIONED_WRITE, session_conf
+from changelake.session import PARTITIONED_WRITE, session_conf, sql_string
 
 _DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **PARTITIONED_WRITE}
 
@@ -39,7 +39,7 @@ def declare_ranking_table(spark: SparkSession, table: str, location: str) -> Non
     """Declare the partitioned ranking table at ``location`` if it is absent."""
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {quote(table)} (wiki STRING, count BIGINT, date STRING, hour STRING)
-        USING parquet PARTITIONED BY (date, hour) LOCATION '{location}'""")
+        USING parquet PARTITIONED BY (date, hour) LOCATION {sql_string(location)}""")
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.session import sql_string
+
 NULL_MARKER = "\\N"
 
 
@@ -27,10 +29,10 @@ def declare_text_table(spark: SparkSession, name: str, location: str) -> None:
     if has_hive(spark):
         spark.sql(f"""CREATE EXTERNAL TABLE IF NOT EXISTS {name} (id INT, name STRING)
                       ROW FORMAT DELIMITED FIELDS TERMINATED BY ',' STORED AS TEXTFILE
-                      LOCATION '{location}'""")
+                      LOCATION {sql_string(location)}""")
     else:
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (id INT, name STRING) USING csv
-                      OPTIONS (sep ',', quote '', nullValue '\\\\N') LOCATION '{location}'""")
+                      OPTIONS (sep ',', quote '', nullValue '\\\\N') LOCATION {sql_string(location)}""")
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:

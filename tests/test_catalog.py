@@ -46,3 +46,12 @@ def test_text_table_reads_its_files(spark, tmp_path):
     spark.sql("SELECT explode(array('1,ant', '2,', '\\\\N,x', '')) AS value").write.text(loc)
     got = sorted(read_text_table(spark, loc).collect(), key=lambda r: (r.id is None, r.id or 0, r.name or ""))
     assert [tuple(r) for r in got] == [(1, "ant"), (2, ""), (None, None), (None, "x")]
+
+
+def test_locations_with_quotes_are_literals(spark, tmp_path):
+    odd_place = tmp_path / "it's here"
+    db = S.fresh_database(spark, "quotes")
+    name = J.ranking_table_in(spark, db, location=str(odd_place))
+    C.publish_partitions(spark, spark.sql("SELECT 'a' AS wiki, 1L AS count, '20250101' AS date, '00' AS hour"), name)
+    assert spark.table(name).count() == 1
+    assert any(p.name == "date=20250101" for p in odd_place.iterdir())
