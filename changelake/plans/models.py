@@ -84,10 +84,12 @@ def bot_features(events: DataFrame) -> DataFrame:
 
 
 def train_bot_classifier(features: DataFrame, max_iter: int = 15) -> PipelineModel:
+    """Fit scaler and logistic regression on the changes that carry a bot flag."""
+    labelled = features.where(F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=BOT_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(features)
+    return Pipeline(stages=[assembler, scaler, lr]).fit(labelled)
 
 
 DOUBT_MARGIN = 0.8
@@ -100,7 +102,8 @@ def score_changes(model: PipelineModel, features: DataFrame, margin: float = DOU
     return scored.select(
         "meta_id", "wiki", "user", "bot", p.alias("p_bot"),
         (p >= 0.5).alias("predicted_bot"),
-        ((F.col("bot") & (p < 1 - margin)) | (~F.col("bot") & (p > margin))).alias("doubtful"))
+        F.coalesce((F.col("bot") & (p < 1 - margin)) | (~F.col("bot") & (p > margin)),
+                   F.lit(False)).alias("doubtful"))
 
 
 def bot_edit_classifier(events: DataFrame, scores_path: str) -> DataFrame:

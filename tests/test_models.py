@@ -67,3 +67,18 @@ def test_forecast_beats_yesterday_on_held_out_day(spark, sf001):
                    F.avg(F.abs(F.col("naive") - F.col("n"))).alias("b")).first()
     assert err.m <= err.b, err
     assert fc.select("date", "hour").distinct().count() == 24
+
+
+def test_unlabelled_changes_are_scored_not_learned(spark):
+    # made-up changes: two bot accounts, two people, and one change without a flag
+    rows = [(f"m{i}", "enwiki", user, flag, 0, "edit", False, 100, 90, 1704067200 + i, "c", "t")
+            for i, (user, flag) in enumerate([("ABot", True), ("BBot", True), ("ann", False), ("bo", False),
+                                               ("ABot", True), ("ann", False), ("cy", None)])]
+    events = spark.createDataFrame(rows, "meta_id string, wiki string, user string, bot boolean, namespace int, "
+                                         "type string, minor boolean, length_new int, length_old int, "
+                                         "timestamp bigint, comment string, title string")
+    feats = M.bot_features(events)
+    scored = M.score_changes(M.train_bot_classifier(feats), feats)
+    out = {r.meta_id: r for r in scored.collect()}
+    assert len(out) == 7 and out["m6"].bot is None and 0 <= out["m6"].p_bot <= 1
+    assert out["m6"].doubtful is False
