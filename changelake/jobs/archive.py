@@ -45,30 +45,36 @@ def archive_hourly_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes per wiki, day and change type, from the archive."""
     S.use_utc(spark)
     return A.change_type_counts(archive_of(spark, tables_dir))
 
 
 def bytes_changed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net bytes added or removed per wiki and hour, from page lengths before and after."""
     S.use_utc(spark)
     return A.bytes_changed_hourly(archive_of(spark, tables_dir))
 
 
 def top_titles_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wiki's ten most changed titles per day (ties included)."""
     S.use_utc(spark)
     return A.top_titles_per_wiki(archive_of(spark, tables_dir))
 
 
 def top_editors_per_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wiki's ten most active editors per day (ties included), with a bot flag."""
     S.use_utc(spark)
     return A.top_editors_per_wiki(archive_of(spark, tables_dir))
 
 
 def approx_distinct_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct editors per wiki and day (HyperLogLog++, about 1% error)."""
     S.use_utc(spark)
     return A.approx_distinct_editors(archive_of(spark, tables_dir))
 
 
 def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each editor's changes on a wiki cut into sessions at pauses over thirty minutes."""
     S.use_utc(spark)
     return A.editor_sessions(archive_of(spark, tables_dir))

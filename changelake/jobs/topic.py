@@ -35,21 +35,25 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour: messages, those that arrived after the hour's ranking run, the largest delay."""
     S.use_utc(spark)
     return T.late_arrivals(topic_records(spark, tables_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour: message count and the median, 90th and 99th percentile arrival delay."""
     S.use_utc(spark)
     return T.arrival_delay_quantiles(topic_records(spark, tables_dir))
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: messages that fail to decode fully, by missing field."""
     S.use_utc(spark)
     return T.message_quality_report(topic_records(spark, tables_dir))
 
 
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first copy of each distinct topic message, decoded into lake columns."""
     S.use_utc(spark)
     return T.dedup_messages(topic_records(spark, tables_dir))
 
