@@ -9,7 +9,7 @@ from changelake import session as S
 from changelake.functions import hours as H
 from changelake.plans import ranking as R
 from changelake.sinks import catalog as C
-from changelake.sources.lake import read_lake
+from changelake.sources.lake import narrow_to_hours, read_lake
 from changelake.tables import read_table, table_path
 
 # A run argument as the hourly scheduler passes it; this one ranks
@@ -148,12 +148,17 @@ def run_hour_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scheduled_ranking_runs(spark: SparkSession, tables_dir: str, show_failed: bool = True) -> DataFrame:
-    """The ranking of every readable scheduler run; failed runs are listed with their reason."""
+    """The ranking of every readable scheduler run; failed runs are listed with their reason.
+
+    Only the lake hours the runs ask for are read.
+    """
     S.use_utc(spark)
     runs = read_table(spark, tables_dir, "run_requests")
+    resolved = R.resolve_runs(runs)
     if show_failed:
-        R.resolve_runs(runs).where("error IS NOT NULL").show(truncate=False)
-    return R.scheduled_rankings(runs, lake_of(spark, tables_dir))
+        resolved.where("error IS NOT NULL").show(truncate=False)
+    lake = narrow_to_hours(lake_of(spark, tables_dir), resolved)
+    return R.scheduled_rankings(runs, lake)
 
 
 def backfill_missing_hours(spark: SparkSession, lake: DataFrame, table: str) -> DataFrame:

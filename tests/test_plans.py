@@ -88,3 +88,11 @@ def test_ingest_needs_no_shuffle(spark, sf001):
 def test_event_time_range_reaches_the_scan(spark, sf001):
     p = plan(A.change_type_counts(read_table(spark, sf001, "change_events")))
     assert "GreaterThanOrEqual(timestamp,-2147483648)" in p and "LessThanOrEqual(timestamp,2147483647)" in p
+
+
+def test_requested_hours_reach_the_scan_as_partition_filters(spark, partitioned_lake, sf001):
+    from changelake.sources.lake import narrow_to_hours
+    hours = spark.sql("SELECT '20250312' AS date, '16' AS hour UNION ALL SELECT '20250303', '22'")
+    p = plan(narrow_to_hours(partitioned_lake, hours))
+    assert "PartitionFilters: [date" in p and "IN (20250303,20250312)" in p and "2025031216" in p
+    assert narrow_to_hours(partitioned_lake, hours).select("date", "hour").distinct().count() == 2
