@@ -41,6 +41,7 @@ def narrow_to_hours(lake: DataFrame, hours: DataFrame) -> DataFrame:
         .select(F.concat("date", "hour").alias("k")).distinct()
     keys = [r.k for r in pairs.limit(MAX_LITERAL_HOURS + 1).collect()]
     if len(keys) > MAX_LITERAL_HOURS:
-        return lake.join(hours.select("date", "hour").distinct(), ["date", "hour"], "left_semi")
+        wanted = hours.select("date", "hour").distinct()
+        return lake.join(wanted, ["date", "hour"], "left_semi").select(*lake.columns)
     dates = sorted({k[:8] for k in keys})
     return lake.where(F.col("date").isin(dates) & F.concat("date", "hour").isin(keys))

@@ -96,3 +96,13 @@ def test_requested_hours_reach_the_scan_as_partition_filters(spark, partitioned_
     p = plan(narrow_to_hours(partitioned_lake, hours))
     assert "PartitionFilters: [date" in p and "IN (20250303,20250312)" in p and "2025031216" in p
     assert narrow_to_hours(partitioned_lake, hours).select("date", "hour").distinct().count() == 2
+
+
+def test_many_requested_hours_are_joined_instead(spark, partitioned_lake, monkeypatch):
+    from changelake.sources import lake as lake_source
+    hours = spark.sql("SELECT '20250312' AS date, '16' AS hour UNION ALL SELECT '20250303', '22'")
+    literal = lake_source.narrow_to_hours(partitioned_lake, hours)
+    monkeypatch.setattr(lake_source, "MAX_LITERAL_HOURS", 1)
+    joined = lake_source.narrow_to_hours(partitioned_lake, hours)
+    assert "LeftSemi" in plan(joined)
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, literal.collect()), key=str)

@@ -89,3 +89,19 @@ def test_dedup_with_a_horizon_forgets_old_values(spark, tmp_path):
     run()
     landed = sorted(r.id for r in spark.read.parquet(out).select("id").collect())
     assert landed == ["1", "2", "2", "3"]
+
+
+def test_scattered_hours_rank_the_same(spark, tmp_path, monkeypatch):
+    from changelake import session as S
+    from changelake.jobs.ranking import ranking_table_in
+    src = str(tmp_path / "topic")
+    rows = [_msg(i, "w%d" % (i % 3), 1704067200 + 3600 * (i % 5)) for i in range(30)]
+    _records(spark, rows).write.parquet(f"{src}/p=1")
+    results = []
+    for limit in (SC.MAX_LITERAL_HOURS, 1):
+        monkeypatch.setattr(SC, "MAX_LITERAL_HOURS", limit)
+        table = ranking_table_in(spark, S.fresh_database(spark, "scatter"), location=str(tmp_path / f"r{limit}"))
+        SC.start_hourly_counts(stream_topic(spark, "wiki", records_dir=src), str(tmp_path / f"log{limit}"),
+                               str(tmp_path / f"cp{limit}"), ranking_table=table).awaitTermination()
+        results.append(sorted(map(tuple, spark.table(table).collect()), key=str))
+    assert results[0] == results[1] and len(results[0]) == 15
