@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import secret_scan
+from changelake.llm import personal_data, secret_scan
 from changelake.llm.spans import count_of, joined, of_kinds
 from changelake.tables import read_table
 
@@ -19,3 +19,14 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count_of(found, kind).alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
         F.sha2(joined(of_kinds(found, secret_scan.KNOWN_FORMS)), 256).alias("base_sha256"),
         joined(found).alias("spans"))
+
+
+def scan_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the known forms, a digest of their spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = F.col("spans")
+    return personal_data.personal_data(docs).select(
+        "doc_id",
+        *(count_of(found, kind).alias(f"n_{kind}") for kind in personal_data.KNOWN_FORMS),
+        F.sha2(joined(of_kinds(found, personal_data.KNOWN_FORMS)), 256).alias("base_sha256"),
+        joined(found).alias("spans"))
