@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import personal_data, secret_scan
+from changelake.llm import language_id, personal_data, quality_rules, secret_scan, sharding, source_mix
 from changelake.llm.spans import count_of, joined, of_kinds
+from changelake.llm.tables import stored
 from changelake.tables import read_table
 
 
@@ -30,3 +31,47 @@ def scan_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count_of(found, kind).alias(f"n_{kind}") for kind in personal_data.KNOWN_FORMS),
         F.sha2(joined(of_kinds(found, personal_data.KNOWN_FORMS)), 256).alias("base_sha256"),
         joined(found).alias("spans"))
+
+
+def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept.
+
+    Texts under twenty words, or with over 30% of their words in repeated windows, fail at once;
+    the rest is kept if it compresses like prose.
+    """
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    quality = F.col("quality")
+    failed = (quality["n_words"] < 20) | (100 * quality["n_repeat_words"] > 30 * quality["n_words"])
+    return quality_rules.with_quality(docs).select(
+        "doc_id", *(quality[name].alias(name) for name in quality_rules.COUNTS[:5]),
+        failed.alias("base_failed"), (~failed & quality_rules.well_compressed(quality)).alias("kept"),
+        quality["ratio"].alias("ratio"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return language_id.identified(docs, held_out | F.col("doc_id").isNull()).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's shard, its slot there, and its shard if there were one more."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"), F.lit("key").alias("law"))
+    grown = sharding.placed(docs, sharding.even_tree(shards + 1), region="grown_region", rack="grown_rack",
+                            shard="grown_shard")
+    return sharding.numbered(sharding.placed(grown, sharding.even_tree(shards)), text="text_crc32").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "region", "rack")
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources at weights 1, 2, 3 in turn."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "source", "text"])
+    sized = stored(docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"),
+                               F.xxhash64("doc_id", "text").alias("place")), "mix-sizes")
+    return source_mix.mixed(sized, source_mix.plan_mix(sized), F.col("place")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
