@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import language_id, personal_data, quality_rules, secret_scan, sharding, source_mix
+from changelake.llm import (language_id, ngram_join, personal_data, quality_rules, secret_scan, sharding,
+                            source_mix)
 from changelake.llm.spans import count_of, joined, of_kinds
 from changelake.llm.tables import stored
 from changelake.tables import read_table
@@ -75,3 +76,9 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.xxhash64("doc_id", "text").alias("place")), "mix-sizes")
     return source_mix.mixed(sized, source_mix.plan_mix(sized), F.col("place")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of similar documents and its number of links in it."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return ngram_join.with_links(docs).select("doc_id", "class_id", "n_links")
