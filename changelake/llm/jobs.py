@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import (language_id, ngram_join, personal_data, quality_rules, secret_scan, sharding,
-                            source_mix)
+from changelake.llm import (decontamination, language_id, ngram_join, personal_data, quality_rules, secret_scan,
+                            sharding, source_mix, warc)
 from changelake.llm.spans import count_of, joined, of_kinds
 from changelake.llm.tables import stored
+from changelake.session import fresh_dir
 from changelake.tables import read_table
 
 
@@ -82,3 +83,28 @@ def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of similar documents and its number of links in it."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return ngram_join.with_links(docs).select("doc_id", "class_id", "n_links")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and list the records as read back from them."""
+    page = "urn:page:"
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]).select(
+        "page_id", F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    records = warc.with_revisits(pages, "page_id")
+    folder = fresh_dir(spark, "warc")
+    archives = warc.write_archives(records.select(
+        F.concat(F.lit(page), F.col("page_id").cast("string")).alias("record_id"), "uri", "record_type",
+        F.concat(F.lit(page), F.col("refers_to").cast("string")).alias("refers_to"), "payload"), folder)
+
+    def page_id(record: str):
+        return F.when(F.col(record).startswith(page), F.substring(record, len(page) + 1, 20).cast("long"))
+
+    return warc.read_archives(archives, folder, with_data=False).where("is_last").select(
+        page_id("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"), "record_type", page_id("refers_to").alias("refers_to"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of a benchmark item in a document, exact or slightly edited."""
+    return decontamination.leaked_items(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                                        read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))

@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 
 from changelake.llm.words import window_hashes, word_hashes
 
-#: (bytes from, lowest ratio, highest ratio): prose of that length stays between the two.
-BANDS = ((0, 0.0, 9.0), (100, 0.25, 1.05), (300, 0.25, 0.90), (1000, 0.22, 0.75), (4000, 0.18, 0.68), (16000, 0.15, 0.65))
+#: (bytes from, lowest ratio, highest ratio).  Limits lie just outside what labelled good prose in four languages
+#: reaches at LEVEL.  Text strewn with symbols or repeats falls below, encoded data rises above.
+BANDS = (
+    (0, 0.30, 1.60), (100, 0.50, 1.10), (200, 0.58, 0.95), (300, 0.55, 0.85), (400, 0.525, 0.80), (600, 0.51, 0.75),
+    (800, 0.495, 0.72), (1000, 0.475, 0.68), (1400, 0.46, 0.65), (2000, 0.452, 0.62), (2800, 0.44, 0.60),
+    (4000, 0.43, 0.58), (5600, 0.42, 0.57), (8000, 0.41, 0.56), (11000, 0.40, 0.55), (16000, 0.385, 0.55),
+    (32000, 0.36, 0.55), (64000, 0.33, 0.55), (128000, 0.28, 0.55),
+)
 CHUNK_BYTES = 4096
-#: The share of a document's chunks outside their band from which it is rejected.
+#: A document is rejected when more than this share of its chunks lies outside their band.
 BAD_CHUNKS = 0.5
 LEVEL = 3
 
@@ -101,5 +107,4 @@ def well_compressed(quality: Column) -> Column:
     for (at, low, high), until in zip(BANDS, [b[0] for b in BANDS[1:]] + [2**62]):
         inside = inside | ((quality["n_bytes"] >= at) & (quality["n_bytes"] < until)
                            & quality["ratio"].between(low, high))
-    return F.coalesce(inside & (quality["n_bad_chunks"] < F.greatest(
-        F.lit(1.0), BAD_CHUNKS * quality["n_chunks"])), F.lit(False))
+    return F.coalesce(inside & (quality["n_bad_chunks"] <= BAD_CHUNKS * quality["n_chunks"]), F.lit(False))

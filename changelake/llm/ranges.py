@@ -18,15 +18,16 @@ def with_offsets(df: DataFrame, group: str, order: Column, amount: Column, into:
     """Add column ``into``: the sum of ``amount`` over the rows of the same ``group`` that come before.
 
     Rows come in a fixed pseudo-random order: by part, then by ``order``, a 64-bit hash of the row.
-    Rows with equal hashes come in any order among themselves.  ``group`` must not be null.
+    Rows with equal hashes come in any order among themselves.  ``group`` must not be null.  A column
+    named ``into`` is replaced.
     """
-    part, place, so_far = f"{into}_part", f"{into}_place", f"{into}_before"
-    dealt = df.withColumn(place, order).withColumn(part, F.pmod(F.shiftright(F.col(place), 20), F.lit(PARTS)))
-    before = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy(group, part).agg(F.sum(amount).alias(so_far))
-              .withColumn(so_far, F.coalesce(F.sum(so_far).over(before), F.lit(0))))
-    inside = Window.partitionBy(group, part).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-    return (dealt.withColumn(into, F.coalesce(F.sum(amount).over(inside), F.lit(0)))
-            .join(starts, [group, part])
-            .withColumn(into, (F.col(into) + F.col(so_far)).cast("long"))
-            .select(*df.columns, into))
+    dealt = df.select(F.struct(*(c for c in df.columns if c != into)).alias("row"), F.col(group).alias("group"),
+                      order.alias("place"), amount.alias("amount"),
+                      F.pmod(F.shiftright(order, 20), F.lit(PARTS)).alias("part"))
+    before = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("group", "part").agg(F.sum("amount").alias("total")).select(
+        "group", "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("group", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return (dealt.withColumn("so_far", F.coalesce(F.sum("amount").over(inside), F.lit(0)))
+            .join(starts, ["group", "part"])
+            .select("row.*", (F.col("start") + F.col("so_far")).cast("long").alias(into)))

@@ -108,18 +108,20 @@ def mixed(sized: DataFrame, shares: list[Share], order: Column, size: str = "siz
         rows.append((share.source, number, share.words, share.target, rounds,
                      first * share.block_words, (first + rest) * share.block_words,
                      max(0, first + rest - blocks) * share.block_words))
-    plan = sized.sparkSession.createDataFrame(rows, "mix_source string, mix_no int, source_size long, target double, "
-                                                    "mix_rounds long, mix_from long, mix_to long, mix_again long")
-    kept = [c for c in sized.columns if c not in ("source_size", "target", "taken", "copies")]
-    known = sized.select(kept).join(plan, F.col(source).eqNullSafe(F.col("mix_source")))
-    begin, words = F.col("mix_begin"), F.col(size)
-    drawn = ((F.col("mix_from"), F.col("mix_to")), (F.lit(0), F.col("mix_again")))  # the second after going round
+    plan = sized.sparkSession.createDataFrame(
+        rows, "name string, number int, source_size long, target double, rounds long, low long, high long, again long")
+    own = [c for c in sized.columns if c not in ("source_size", "target", "taken", "copies")]
+    known = (sized.select(F.struct(*own).alias("doc"), F.col(source).alias("source"), F.col(size).alias("words"),
+                          order.alias("place"))
+             .join(plan, F.col("source").eqNullSafe(F.col("name"))))
+    begin, words = F.col("begin"), F.col("words")
+    drawn = ((F.col("low"), F.col("high")), (F.lit(0), F.col("again")))  # the second after going round
 
     def inside(low: Column, high: Column) -> Column:
         return F.greatest(F.lit(0), F.least(begin + words, high) - F.greatest(begin, low))
 
-    return with_offsets(known, "mix_no", order, words, "mix_begin").select(
-        *kept, "source_size", "target",
-        (words * F.col("mix_rounds") + sum(inside(*part) for part in drawn)).cast("long").alias("taken"),
-        (F.col("mix_rounds") + sum(((begin >= low) & (begin < high)).cast("int") for low, high in drawn))
+    return with_offsets(known, "number", F.col("place"), words, "begin").select(
+        "doc.*", "source_size", "target",
+        (words * F.col("rounds") + sum(inside(*part) for part in drawn)).cast("long").alias("taken"),
+        (F.col("rounds") + sum(((begin >= low) & (begin < high)).cast("int") for low, high in drawn))
         .cast("int").alias("copies"))
