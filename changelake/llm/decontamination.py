@@ -14,6 +14,7 @@ an item still holds a window or more that both sides have.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
@@ -42,6 +43,7 @@ FILTER_BITS = 1 << 25
 #: Words embedded together: bounds the memory of a task, whatever the texts' lengths.
 TOGETHER = 2_000_000
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
+_WORD = re.compile(r"[^ ]+")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -156,9 +158,10 @@ def met_windows(texts: list[bytes], index: Index) -> list[list[dict]]:
             n = int(np.searchsorted(ends, starts[w], side="right"))
             first, last = places.setdefault(n, _places(texts[n]))
             at = int(starts[w] - ends[n] + len(hashes[n]))
-            begin = first[max(0, at - 4 * size)]
+            lead = min(at, 4 * size)
+            begin = first[at - lead]
             end = last[min(len(last), at + 5 * size) - 1]
-            found[n].append({"keys": keys[w][held[w]].view(np.int64).tolist(), "word": at,
+            found[n].append({"keys": keys[w][held[w]].view(np.int64).tolist(), "word": at, "lead": lead,
                              "at": len(texts[n][:begin].decode()), "passage": texts[n][begin:end].decode()})
     return found
 
@@ -186,26 +189,35 @@ def edit_ends(pattern: str, text: str, anchored: bool) -> tuple[int, int]:
     return best
 
 
-def nearest_part(item: str, passage: str, most_edits: int) -> tuple[int, int, int] | None:
-    """(start, end, edits) of the part of ``passage`` nearest to ``item``; None beyond ``most_edits``."""
+def nearest_part(item: str, passage: str, word: int) -> tuple[int, int, int] | None:
+    """(start, end, edits) of the part of ``passage`` nearest to ``item``; None beyond the allowed edits.
+
+    Only looks where the item would lie if it began near the given word of the passage, so that each
+    of several occurrences is found from its own windows.
+    """
     item, passage = item.translate(_SPACES).strip(" "), passage.translate(_SPACES)
-    exact = passage.find(item)
+    most_edits, words = int(EDIT_SHARE * len(item)), [m.span() for m in _WORD.finditer(passage)]
+    n = len(_WORD.findall(item))
+    slack = 2 + n // 5
+    low = words[min(max(0, word - slack), len(words) - 1)][0]
+    part = passage[low:words[min(max(0, word + n + slack), len(words)) - 1][1]]
+    exact = part.find(item)
     if exact >= 0:
-        return exact, exact + len(item), 0
-    edits, end = edit_ends(item, passage, False)
+        return low + exact, low + exact + len(item), 0
+    edits, end = edit_ends(item, part, False)
     if edits > most_edits:
         return None
-    _, length = edit_ends(item[::-1], passage[:end][::-1], True)
-    return end - length, end, edits
+    _, length = edit_ends(item[::-1], part[:end][::-1], True)
+    return low + end - length, low + end, edits
 
 
 def _scanned(docs: DataFrame, index: Index, columns: list[str], text: str) -> DataFrame:
     """``columns`` as struct ``doc``, a row number, and the windows that pass the filter."""
-    hit = pa.struct([("keys", pa.list_(pa.int64())), ("word", pa.int32()), ("at", pa.int32()),
-                     ("passage", pa.string())])
+    hit = pa.struct([("keys", pa.list_(pa.int64())), ("word", pa.int32()), ("lead", pa.int32()),
+                     ("at", pa.int32()), ("passage", pa.string())])
     filter_only = Index(None, None, index.bits, index.sizes)
 
-    @F.arrow_udf("array<struct<keys:array<bigint>,word:int,at:int,passage:string>>")
+    @F.arrow_udf("array<struct<keys:array<bigint>,word:int,lead:int,at:int,passage:string>>")
     def scan(texts: pa.Array) -> pa.Array:
         found, waiting, size = [], [], 0
         for t in texts:
@@ -223,16 +235,16 @@ def _scanned(docs: DataFrame, index: Index, columns: list[str], text: str) -> Da
 def _matches(hits: DataFrame, index: Index) -> DataFrame:
     """Verified occurrences from rows of (row, ..., hit)."""
     @F.arrow_udf("struct<start:int,end:int,edits:int>")
-    def verify(items: pa.Array, passages: pa.Array) -> pa.Array:
-        found = [nearest_part(i, p, int(EDIT_SHARE * len(i))) for i, p in zip(items.to_pylist(), passages.to_pylist())]
+    def verify(items: pa.Array, passages: pa.Array, words: pa.Array) -> pa.Array:
+        found = [nearest_part(*pair) for pair in zip(*(x.to_pylist() for x in (items, passages, words)))]
         return pa.array([f and dict(zip(("start", "end", "edits"), f)) for f in found],
                         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
 
     kept = [c for c in hits.columns if c != "hit"]
-    return (hits.select(*kept, "hit.word", "hit.at", "hit.passage", F.explode("hit.keys").alias("key"))
+    return (hits.select(*kept, "hit.word", "hit.lead", "hit.at", "hit.passage", F.explode("hit.keys").alias("key"))
             .join(index.windows, "key").withColumn("begin", F.col("word") - F.col("offset"))
             .dropDuplicates(["row", "item", "begin"]).join(index.items, "item")
-            .withColumn("found", verify("item_text", "passage")).where("found is not null")
+            .withColumn("found", verify("item_text", "passage", F.col("lead") - F.col("offset"))).where("found is not null")
             .select(*kept, "item", "item_key", (F.col("at") + F.col("found.start")).alias("start"),
                     (F.col("at") + F.col("found.end")).alias("end"), "found.edits")
             .dropDuplicates(["row", "item", "start", "end"]))
