@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import (decontamination, language_id, ngram_join, personal_data, quality_rules, secret_scan,
-                            sharding, source_mix, warc)
+                            sharding, source_mix, token_counts, warc)
 from changelake.llm.spans import count_of, joined, of_kinds
 from changelake.llm.tables import stored
 from changelake.session import fresh_dir
@@ -108,3 +110,16 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a benchmark item in a document, exact or slightly edited."""
     return decontamination.leaked_items(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
                                         read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Tokens of every document, in all and by line.
+
+    ``ranks_path`` is a vocabulary in tiktoken's rank format; by default ``byte_bpe_50k.tiktoken`` in the
+    folder that TOKENIZER_DIR names.
+    """
+    ranks = token_counts.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return token_counts.with_token_counts(docs, ranks).select(
+        "doc_id", F.col("tokens.total").alias("n_tokens"), F.col("tokens.crossing").alias("n_crossing"),
+        F.col("tokens.by_section").alias("line_tokens"))
