@@ -40,8 +40,8 @@ REPEATS = ceil(log(1 - RECALL) / log(1 - AGREEMENT ** SAMPLES))
 
 #: Bits of the filter through which windows go before any shuffle: 4 MB, whatever the number of items.
 FILTER_BITS = 1 << 25
-#: Words embedded together: bounds the memory of a task, whatever the texts' lengths.
-TOGETHER = 2_000_000
+#: Words embedded together: bounds the memory of a task, whatever the texts' lengths, and suits a core's cache.
+TOGETHER = 200_000
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
 _WORD = re.compile(r"[^ ]+")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -61,19 +61,24 @@ def embedded(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     A walk takes twice as many steps as the window has words; past its end it writes zeros.
     """
     keys = np.empty((len(starts), REPEATS), np.uint64)
-    words, stops = np.append(words, np.uint64(0)), starts + size
+    words = np.append(words >> np.uint64(32), np.uint64(0)).astype(np.uint32)
+    stops, word, turned = starts + size, np.empty(len(starts), np.uint32), np.empty(len(starts), np.uint32)
     for repeat in range(REPEATS):
         chance = np.random.RandomState(1000 * size + repeat)
-        sampled = set(chance.choice(2 * size, SAMPLES, replace=False).tolist())
-        factors = mixed(chance.randint(1, 2**62, 2 * size).astype(np.uint64)) | np.uint64(1)
+        sampled = {int(2 * size * (n + chance.random()) / SAMPLES) for n in range(SAMPLES)}  # spread over the walk
+        factors = chance.randint(0, 2**31, 2 * size).astype(np.uint32) * np.uint32(2) + np.uint32(1)
         at, key = starts.copy(), np.full(len(starts), 64 * size + repeat, np.uint64)
         for step in range(max(sampled) + 1):
-            word = words[np.minimum(at, stops)]
-            if step >= size:
-                word = np.where(at < stops, word, np.uint64(0))
+            if step < size:
+                np.take(words, at, out=word, mode="clip")
+            else:
+                np.take(words, np.minimum(at, stops, out=at), out=word, mode="clip")
+                word[at == stops] = 0
             if step in sampled:
                 key = mixed(key * np.uint64(31) + word)
-            at += ((word * factors[step]) >> np.uint64(63)).astype(at.dtype)
+            np.multiply(word, factors[step], out=turned)
+            np.right_shift(turned, np.uint32(31), out=turned)
+            at += turned
         keys[:, repeat] = key
     return keys
 
