@@ -111,9 +111,10 @@ def mixed(sized: DataFrame, shares: list[Share], order: Column, size: str = "siz
     plan = sized.sparkSession.createDataFrame(
         rows, "name string, number int, source_size long, target double, rounds long, low long, high long, again long")
     own = [c for c in sized.columns if c not in ("source_size", "target", "taken", "copies")]
+    # One row a source, all of which the driver has just held: small enough for every task, so no document moves.
     known = (sized.select(F.struct(*own).alias("doc"), F.col(source).alias("source"), F.col(size).alias("words"),
                           order.alias("place"))
-             .join(plan, F.col("source").eqNullSafe(F.col("name"))))
+             .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))))
     begin, words = F.col("begin"), F.col("words")
     drawn = ((F.col("low"), F.col("high")), (F.lit(0), F.col("again")))  # the second after going round
 

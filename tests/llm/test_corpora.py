@@ -107,8 +107,10 @@ def test_items_are_found_exactly_and_edited(spark):
                 changed[generator.randrange(len(changed))] = "other"
             before = " ".join(words(generator, generator.randrange(50), 5000)) + "\n"
             text = before + " ".join(changed) + ". " + " ".join(words(generator, 30, 5000))
-            wanted.add((len(docs), i))
+            if 5 * sum(a != b for a, b in zip(changed, item.split(" "))) <= decontamination.EDIT_SHARE * len(item):
+                wanted.add((len(docs), i))
             docs.append((len(docs), text))
+    assert len(wanted) >= 16
     twice = f"{items[1][1]} {items[1][1]}"
     docs += [(100, twice), (101, " ".join(words(generator, 500, 5000))), (102, None), (103, ""), (None, items[2][1])]
     df = spark.createDataFrame(docs, "doc_id long, text string")
@@ -119,7 +121,8 @@ def test_items_are_found_exactly_and_edited(spark):
     assert all(text[r.doc_id][r.start:r.end] == dict(items)[r.item_id] for r in found if r.edits == 0)
     assert sum(r.doc_id == 100 for r in found) == 2
     clean = decontamination.without_leaks(df.withColumn("row", F.lit("mine")), bench)
-    assert {r.doc_id for r in clean.collect()} == {101, 102, 103} and clean.columns == ["doc_id", "text", "row"]
+    untouched = {i for i, _ in docs} - {i for i, _ in wanted} - {100, None}
+    assert {r.doc_id for r in clean.collect()} == untouched and clean.columns == ["doc_id", "text", "row"]
     assert decontamination.leaked_items(df, bench.limit(0)).count() == 0
 
 
