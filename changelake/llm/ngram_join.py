@@ -34,11 +34,12 @@ RECALL = 0.999
 MOST_HASHES = 150
 #: Candidates whose estimated similarity is lower by more than this are cut (six standard errors and more).
 SLACK = 0.3
-#: Texts on either side of a compared block, and n-grams compared at once.
+#: Texts on either side of a compared block, and n-grams compared at once: about so many occurrences, so many columns.
 BLOCK = 512
+OCCURRENCES = 500_000
 COLUMNS = 4096
 #: N-grams hashed together: bounds the memory of a task, whatever the texts' lengths.
-TOGETHER = 1_000_000
+TOGETHER = 250_000
 
 _SIGNATURE = pa.struct([("set_id", pa.binary()), ("buckets", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
@@ -91,22 +92,29 @@ def signatures(texts: list[bytes], words: int, bands: int, rows: int) -> Iterato
 
 
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which sets have at least this Jaccard similarity, as a square of booleans; the diagonal is false."""
+    """Which sets have at least this Jaccard similarity, as a square of booleans; the diagonal is false.
+
+    The sets are sorted hashes, so equal stretches of the range of hashes are compared one after the other.
+    """
     sizes = np.array([len(s) for s in sets])
-    grams, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shared = counts[codes] > 1
-    number = np.cumsum(counts > 1) - 1
-    owner, column = owner[shared], number[codes[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    last = int(column[-1]) + 1 if len(column) else 0
-    for low in range(0, last, COLUMNS):
-        a, b = np.searchsorted(column, (low, low + COLUMNS))
-        part = np.zeros((len(sets), min(COLUMNS, last - low)), np.float32)
-        part[owner[a:b], column[a:b] - low] = 1
-        common += part @ part.T
+    slices = -(-int(sizes.sum()) // OCCURRENCES)
+    borders = [np.uint64(i * (2**64 // slices)) for i in range(1, slices)]
+    cuts = np.array([[0, *np.searchsorted(s, borders), len(s)] for s in sets])
+    for low, high in zip(cuts.T[:-1], cuts.T[1:]):
+        grams = np.concatenate([s[a:b] for s, a, b in zip(sets, low, high)])
+        _, codes, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        shared = counts[codes] > 1
+        owner = np.repeat(np.arange(len(sets)), high - low)[shared]
+        column = (np.cumsum(counts > 1) - 1)[codes[shared]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        last = int(column[-1]) + 1 if len(column) else 0
+        for first in range(0, last, COLUMNS):
+            a, b = np.searchsorted(column, (first, first + COLUMNS))
+            part = np.zeros((len(sets), min(COLUMNS, last - first)), np.float32)
+            part[owner[a:b], column[a:b] - first] = 1
+            common += part @ part.T
     near = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
     np.fill_diagonal(near, False)
     return near
@@ -129,8 +137,8 @@ def compare_blocks(words: int, similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for _, members in groupby(rows, key=lambda row: row[:3]):
-            _, _, _, block, nodes, copies, texts = zip(*members)
-            near = similar_pairs([shingles(t, words) for t in texts], similarity)
+            block, nodes, copies, sets = zip(*((*row[3:6], shingles(row[6], words)) for row in members))
+            near = similar_pairs(sets, similarity)
             block, nodes = np.array(block), np.array(nodes)
             if block.min() != block.max():
                 near &= block[:, None] != block[None, :]  # pairs inside a block are another task's

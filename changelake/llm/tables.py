@@ -8,11 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from changelake.session import fresh_dir
+from changelake.session import fresh_dir, session_conf
+
+#: A batch and what a task makes of it are in memory several times over, beside Spark's own.
+BATCH_BYTES = "8m"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back."""
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    Python functions in ``df`` get their rows in batches of BATCH_BYTES.
+    """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with session_conf(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
