@@ -8,10 +8,11 @@ Frames with no ``data:`` line (comments, heartbeats) carry no payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.hours import as_col
+from changelake.functions.messages import with_json_object
 
 # Ingest keeps events of encyclopedia language editions: the host is one or
 # more lower-case ASCII letters followed by ".wikipedia.org" and nothing else.
@@ -38,9 +39,9 @@ def domain_kept(domain: Column | str) -> Column:
     return as_col(domain).rlike(WIKIPEDIA_DOMAIN_PATTERN)
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """Struct of the payload's ``meta`` (VARIANT), ``id``, ``wiki``, ``timestamp``, ``bot``."""
-    return F.from_json(as_col(payload), FEED_PARSE_SCHEMA)
+def with_parsed_payload(frames: DataFrame, into: str) -> DataFrame:
+    """Add the payload's ``meta`` (VARIANT), ``id``, ``wiki``, ``timestamp``, ``bot``; null if it is not one object."""
+    return with_json_object(frames, F.col("payload"), FEED_PARSE_SCHEMA, into)
 
 
 def payload_domain(parsed: Column) -> Column:
@@ -49,9 +50,8 @@ def payload_domain(parsed: Column) -> Column:
     return F.when(F.schema_of_variant(d) == F.lit("STRING"), F.variant_get(d, "$", "string"))
 
 
-def reject_reason(payload: Column | str, domain: Column) -> Column:
+def reject_reason(payload: Column | str, parsed: Column, domain: Column) -> Column:
     """``not_json``, ``no_domain`` or null for a readable payload."""
-    p = as_col(payload)
-    return (F.when(p.isNull(), F.lit(None).cast("string"))
-            .when(F.json_object_keys(p).isNull(), F.lit(REJECT_NOT_JSON))
+    return (F.when(as_col(payload).isNull(), F.lit(None).cast("string"))
+            .when(parsed.isNull(), F.lit(REJECT_NOT_JSON))
             .when(domain.isNull(), F.lit(REJECT_NO_DOMAIN)))

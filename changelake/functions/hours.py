@@ -12,9 +12,9 @@ rows, which keeps string formatting out of the per-row hot path.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2 ** 31)
@@ -78,6 +78,10 @@ def hour_index_of_keys(date: Column | str, hour: Column | str) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(SECONDS_PER_HOUR)).cast("bigint")
 
 
+# A readable run argument: yyyy-MM-ddTHH, then its end or a colon and anything else.
+RUN_ARGUMENT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}(:|\z)"
+
+
 def previous_hour_start(execution_ts: Column | str) -> Column:
     """Start of the hour ranked by a run, as a timestamp; null if unreadable.
 
@@ -85,28 +89,22 @@ def previous_hour_start(execution_ts: Column | str) -> Column:
     is read, and it must be exactly ``yyyy-MM-ddTHH``; minutes, seconds and
     the UTC offset are ignored.  The ranked hour is one hour earlier.
     """
-    head = F.substring_index(as_col(execution_ts), ":", 1)
-    start = F.try_to_timestamp(head, F.lit(RUN_HOUR_FORMAT))
-    return start - F.expr("INTERVAL 1 HOUR")
-
-
-_RUN_HEAD = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}")
+    argument = as_col(execution_ts)
+    start = F.try_to_timestamp(F.substring_index(argument, ":", 1), F.lit(RUN_HOUR_FORMAT))
+    return F.when(argument.rlike(RUN_ARGUMENT_PATTERN), start - F.expr("INTERVAL 1 HOUR"))
 
 
-def previous_hour_keys(execution_ts: str) -> tuple[str, str]:
-    """Driver-side twin of :func:`previous_hour_start` for one run argument.
+def previous_hour_keys(spark: SparkSession, execution_ts: str | None) -> tuple[str, str]:
+    """The ``(date, hour)`` text keys of the hour ranked by one run.
 
-    Returns the ``(date, hour)`` text keys; raises ``ValueError`` for text
-    that does not read as ``yyyy-MM-ddTHH`` before its first colon.  Used so
-    a single run's hour reaches the scan as literals, for partition pruning.
+    Raises ``ValueError`` for an unreadable argument.  Used so a single run's
+    hour reaches the scan as literals, for partition pruning.
     """
-    if execution_ts is None:
-        raise ValueError("missing execution timestamp")
-    head = execution_ts.split(":", 1)[0]
-    if not _RUN_HEAD.fullmatch(head):
+    start = previous_hour_start(F.lit(execution_ts).cast("string"))
+    keys = spark.range(1).select(F.date_format(start, DATE_FORMAT), F.date_format(start, HOUR_FORMAT)).first()
+    if keys[0] is None:
         raise ValueError(f"unreadable execution timestamp: {execution_ts!r}")
-    start = datetime.strptime(head, "%Y-%m-%dT%H") - timedelta(hours=1)
-    return start.strftime("%Y%m%d"), start.strftime("%H")
+    return tuple(keys)
 
 
 def parse_hour_bound(bound: str | None) -> int | None:

@@ -7,12 +7,13 @@ integer in signed 32-bit range; ``bot`` must be a JSON boolean; anything
 else is null.  A value that is not one JSON object decodes to four nulls.
 
 ``id`` and ``wiki`` are parsed as VARIANT so their JSON type can be checked
-without a second parse; all of it stays inside the JVM.
+without a second parse; all of it stays inside the JVM.  Numbers among them
+come out in VARIANT's text form: ``1.50`` reads ``1.5``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.hours import as_col, int32_epoch
@@ -34,30 +35,48 @@ def value_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
-def decode_message(value: Column | str) -> Column:
-    """Struct ``(id STRING, wiki STRING, timestamp BIGINT, bot BOOLEAN)``.
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    ``timestamp`` is the event time in epoch seconds, already limited to the
-    signed 32-bit range.
-    """
-    m = F.from_json(value_text(value), MESSAGE_PARSE_SCHEMA)
-    return F.struct(
-        _string_or_number_text(m["id"]).alias("id"),
-        _string_or_number_text(m["wiki"]).alias("wiki"),
-        int32_epoch(m["timestamp"]).alias("timestamp"),
-        m["bot"].alias("bot"),
-    )
 
+def with_json_object(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
+    """Add ``text`` parsed as one JSON object with the fields of ``schema``, or null if it is not one.
+
+    The text is parsed as the first element of an array that a marker closes,
+    so more text after the object, or a second object, shows up as a changed
+    array.  ``explode`` of a single value keeps its row and stops the
+    optimizer from repeating the parse in every expression that uses it.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(', {"_closed": true}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, _closed boolean>>", STRICT_JSON)
+    elements = F.col("_elements")
+    return (df.select("*", F.explode(F.array(parsed)).alias("_elements"))
+            .withColumn(into, F.when((F.size(elements) == 2) & F.get(elements, F.lit(1))["_closed"],
+                                     F.get(elements, F.lit(0))))
+            .drop("_elements"))
 
-def decode_event_time(value: Column | str) -> Column:
-    """Only the event time of a message (cheaper than a full decode)."""
-    m = F.from_json(value_text(value), "timestamp bigint")
-    return int32_epoch(m["timestamp"])
 
+def with_message(records: DataFrame, into: str = "m") -> DataFrame:
+    """Add the decoded message of ``value``: ``(id STRING, wiki STRING, timestamp BIGINT, bot BOOLEAN, is_object)``.
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(as_col(text)).isNotNull()
+    ``timestamp`` is the event time in epoch seconds, already limited to the
+    signed 32-bit range.
+    """
+    m = F.col("_message")
+    return (with_json_object(records, value_text("value"), MESSAGE_PARSE_SCHEMA, "_message")
+            .withColumn(into, F.struct(
+                _string_or_number_text(m["id"]).alias("id"),
+                _string_or_number_text(m["wiki"]).alias("wiki"),
+                int32_epoch(m["timestamp"]).alias("timestamp"),
+                m["bot"].alias("bot"),
+                m.isNotNull().alias("is_object")))
+            .drop("_message"))
+
+
+def with_event_time(records: DataFrame, into: str) -> DataFrame:
+    """Add only the event time of each message (cheaper than a full decode)."""
+    return (with_json_object(records, value_text("value"), "timestamp bigint", "_message")
+            .withColumn(into, int32_epoch("_message.timestamp")).drop("_message"))
 
 
 def encode_message(id_: Column | str, wiki: Column | str, timestamp: Column | str,

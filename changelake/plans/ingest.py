@@ -13,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.feed import (domain_kept, frame_payload, parse_payload, payload_domain,
-                                       reject_reason)
+from changelake.functions.feed import (domain_kept, frame_payload, payload_domain, reject_reason,
+                                       with_parsed_payload)
 
 
 def classified_frames(frames: DataFrame) -> DataFrame:
     """Frames with ``payload``, parsed fields, ``domain``, ``reason`` and ``kept``."""
     with_payload = frames.withColumn("payload", frame_payload("frame"))
-    parsed = with_payload.withColumn("_p", parse_payload("payload"))
+    parsed = with_parsed_payload(with_payload, "_p")
     domain = payload_domain(F.col("_p"))
-    reason = reject_reason("payload", domain)
+    reason = reject_reason("payload", F.col("_p"), domain)
     return (parsed.withColumn("domain", domain)
             .withColumn("reason", reason)
             .withColumn("kept", F.col("payload").isNotNull() & F.col("reason").isNull()

@@ -10,20 +10,25 @@ hour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
-from changelake.functions.messages import decode_message
+from changelake.functions.messages import with_message
 
 
-def landed_rows(records: DataFrame) -> DataFrame:
-    """Lake rows ``(id, wiki, timestamp, bot, date, hour)`` of topic records."""
-    m = records.select(decode_message("value").alias("m")).select("m.*")
+def landed_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lake rows ``(id, wiki, timestamp, bot, date, hour)`` of topic records.
+
+    Record columns named in ``keep`` follow, for writers that need a record's place.
+    """
+    m = with_message(records.select("value", *keep)).select("m.*", *(F.col(c).alias(f"_{c}") for c in keep))
     return m.select(
         "id", "wiki",
         H.epoch_to_text("timestamp").alias("timestamp"),
         "bot",
         H.date_key("timestamp").alias("date"),
-        H.hour_key("timestamp").alias("hour"))
+        H.hour_key("timestamp").alias("hour"),
+        *(F.col(f"_{c}").alias(c) for c in keep))
 
 
 # The decoding rules of a message, in SQL: fields by exact name, id and wiki

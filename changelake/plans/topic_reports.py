@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
-from changelake.functions.messages import decode_event_time, decode_message, is_json_object, value_text
+from changelake.functions.messages import with_event_time, with_message
 from changelake.operators.topk import top_k_per_group
 from changelake.plans.landing import DECODED_MESSAGES_SQL
 
@@ -43,7 +43,7 @@ SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM top
 
 def _timed_messages(records: DataFrame) -> DataFrame:
     """Records with an event time: ``_e`` epoch seconds, ``_h`` hour index, ``_us`` arrival micros."""
-    return (records.withColumn("_e", decode_event_time("value"))
+    return (with_event_time(records, "_e")
             .where(F.col("_e").isNotNull())
             .withColumn("_h", H.hour_index("_e"))
             .withColumn("_us", F.unix_micros("timestamp")))
@@ -91,12 +91,10 @@ def arrival_delay_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def message_quality_report(records: DataFrame) -> DataFrame:
     """Per arrival date: records, non-objects, fields decoding to null, complete messages."""
-    m = decode_message("value")
-    rows = records.select(F.to_date("timestamp").alias("_day"),
-                          is_json_object(value_text("value")).alias("_obj"), m.alias("m"))
+    rows = with_message(records).select(F.to_date("timestamp").alias("_day"), "m")
     agg = rows.groupBy("_day").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(~F.col("_obj"), 1)).alias("not_object"),
+        F.count(F.when(~F.col("m.is_object"), 1)).alias("not_object"),
         F.count(F.when(F.col("m.id").isNull(), 1)).alias("null_id"),
         F.count(F.when(F.col("m.wiki").isNull(), 1)).alias("null_wiki"),
         F.count(F.when(F.col("m.timestamp").isNull(), 1)).alias("null_timestamp"),
@@ -133,8 +131,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 def dedup_messages(records: DataFrame) -> DataFrame:
     """The first copy of each distinct message, decoded into lake columns."""
     first = first_copies(records)
-    m = decode_message("value")
-    return first.select("partition", "offset", m.alias("m")).select(
+    return with_message(first).select(
         "partition", "offset", "m.id", "m.wiki",
         H.epoch_to_text("m.timestamp").alias("timestamp"), "m.bot",
         H.date_key("m.timestamp").alias("date"), H.hour_key("m.timestamp").alias("hour"))
@@ -149,9 +146,8 @@ FROM d QUALIFY row_number() OVER (PARTITION BY value ORDER BY timestamp, partiti
 
 def rerank_late_hours(records: DataFrame, k: int = 10) -> DataFrame:
     """Top-k wikis of every event hour that received a message at or after its run time."""
-    m = decode_message("value")
-    t = (records.select(m["wiki"].alias("wiki"), m["timestamp"].alias("_e"),
-                        F.unix_micros("timestamp").alias("_us"))
+    t = (with_message(records).select("m.wiki", F.col("m.timestamp").alias("_e"),
+                                      F.unix_micros("timestamp").alias("_us"))
          .where(F.col("_e").isNotNull())
          .withColumn("_h", H.hour_index("_e")))
     counts = t.groupBy("_h", "wiki").agg(F.count(F.lit(1)).alias("count"),
