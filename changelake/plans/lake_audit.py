@@ -9,19 +9,16 @@ report lists them.
 
 The folder listing is read through the ``binaryFile`` source with only its
 path, length and time columns (file contents are not read).  The committed
-files are those Spark itself plans for a read of the lake root through the
-commit log; Spark holds that list on the driver for every such read, and it
-is handed to the executors as an Arrow batch.  The comparison is an
-anti-join on the file's path below the lake root.
+files are the distinct file names of a read of the lake root, which goes
+through the commit log.  The comparison is an anti-join on the file's path
+below the lake root.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.session import session_conf
 from changelake.sources.lake import read_lake
 
 
@@ -45,12 +42,8 @@ def lake_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Relative paths of the files a read of the lake root goes through."""
-    paths = read_lake(spark, root).inputFiles()
-    with session_conf(spark, {"spark.sql.execution.arrow.pyspark.enabled": "true"}):
-        listed = spark.createDataFrame(pd.DataFrame({"path": pd.Series(paths, dtype="object")}),
-                                       "path string")
-    return listed.select(_relative(F.col("path")).alias("file"))
+    """Relative paths of the files that hold the lake's rows, as a read through the commit log sees them."""
+    return read_lake(spark, root).select(_relative(F.col("_metadata.file_path")).alias("file")).distinct()
 
 
 def stray_files(spark: SparkSession, root: str) -> DataFrame:

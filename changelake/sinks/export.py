@@ -8,24 +8,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": "\\",
                "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+# What an unquoted empty field reads as, so that a quoted one can stay empty text.
+_NO_VALUE = "\x00"
 
 
 def export_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` to ``path`` as tab-separated UTF-8 files that start with a header line.
 
     Fields holding a tab, newline or double quote are quoted (inner quotes
-    escaped by a backslash); leading and trailing white space is dropped and
-    null is an empty field.  An existing folder is an error unless ``mode``
+    escaped by a backslash); leading and trailing white space is dropped.
+    Null is an empty field and empty text a pair of quotes.  An existing folder is an error unless ``mode``
     is ``"overwrite"``, which replaces what the folder held.
     """
-    df.write.mode(mode).options(**TSV_OPTIONS).csv(path)
+    trimmed = [F.regexp_replace(c, r"^\s+|\s+\z", "").alias(c) if kind == "string" else F.col(c)
+               for c, kind in df.dtypes]
+    df.select(*trimmed).write.mode(mode).options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back with every column as text (quoted newlines included)."""
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (spark.read.schema(schema).options(**TSV_OPTIONS)
-            .option("multiLine", "true").csv(path))
+            .option("multiLine", "true").option("nullValue", _NO_VALUE).csv(path))
 
 
 PREVIEW_ROWS = 20

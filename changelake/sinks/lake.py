@@ -14,17 +14,21 @@ from changelake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
 from changelake.session import PARTITIONED_WRITE, session_conf
 
 
-def write_lake(rows: DataFrame, root: str, mode: str = "errorifexists",
-               files_per_hour: int | None = None) -> None:
-    """Write lake rows under ``root``, one folder per date and hour.
+#: An hour's rows are split among writers at so many records.
+ROWS_PER_FILE = 1_000_000
 
-    With ``files_per_hour`` the rows are first shuffled on the partition
-    keys plus a spread of that many buckets, so a busy hour is written by
-    several tasks and a quiet one by one.
+
+def clustered_by_offset(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Lake rows with their record ``offset``, dealt to writers by hour and stretch of the topic.
+
+    A quiet hour goes to one writer.  A busy one spans many stretches and goes
+    to many, also when all its rows are equal (undecodable messages are).
     """
-    out = rows.select(*LAKE_COLUMNS)
-    if files_per_hour:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.lit(files_per_hour))
-        out = out.repartition(*[F.col(c) for c in LAKE_PARTITIONS], spread)
-    with session_conf(out.sparkSession, PARTITIONED_WRITE):
-        out.write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(root)
+    stretch = F.floor(F.col("offset") / rows_per_file)
+    return rows.repartition(*[F.col(c) for c in LAKE_PARTITIONS], stretch).select(*LAKE_COLUMNS)
+
+
+def write_lake(rows: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """Write lake rows under ``root``, one folder per date and hour, as they are clustered."""
+    with session_conf(rows.sparkSession, PARTITIONED_WRITE):
+        rows.select(*LAKE_COLUMNS).write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(root)

@@ -30,21 +30,36 @@ def encoded(messages: DataFrame, lineage: str | None = None) -> DataFrame:
     return messages.select(*cols)
 
 
-def as_records(values: DataFrame, topic: str) -> DataFrame:
-    """Record-shaped rows for the file form of the topic."""
+# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
+_ROW_OF_TASK = (1 << 33) - 1
+
+
+def as_records(values: DataFrame, topic: str, next_offsets: dict[int, int] | None = None) -> DataFrame:
+    """Record-shaped rows for the file form of the topic.
+
+    Each task appends to the partition of its number, from that partition's
+    next offset on (0 where ``next_offsets`` has none) and without gaps.
+    """
     extra = ["headers"] if "headers" in values.columns else []
+    first = F.lit(0)
+    if next_offsets:
+        known = F.create_map(*(F.lit(v) for pair in next_offsets.items() for v in pair))
+        first = F.coalesce(known[F.spark_partition_id()], first)
     return values.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (first + F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_OF_TASK))).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"), *extra)
 
 
 def publish_messages(messages: DataFrame, topic: str, servers: str | None = None,
                      records_dir: str | None = None, lineage: str | None = None,
-                     mode: str = "append") -> None:
-    """Write the messages to ``topic`` (Kafka when ``servers`` is given)."""
+                     mode: str = "append", next_offsets: dict[int, int] | None = None) -> None:
+    """Write the messages to ``topic`` (Kafka when ``servers`` is given).
+
+    The record-file form continues each partition at ``next_offsets``.
+    """
     values = encoded(messages, lineage)
     if servers:
         (values.write.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -52,7 +67,13 @@ def publish_messages(messages: DataFrame, topic: str, servers: str | None = None
         return
     if records_dir is None:
         raise ValueError("give either servers or records_dir")
-    as_records(values, topic).write.mode(mode).parquet(records_dir)
+    as_records(values, topic, next_offsets).write.mode(mode).parquet(records_dir)
+
+
+def offsets_after(spark: SparkSession, records_dir: str) -> dict[int, int]:
+    """The next offset of each partition in ``records_dir``: one row a partition comes to the driver."""
+    ends = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records_dir).groupBy("partition").agg(F.max("offset"))
+    return {partition: last + 1 for partition, last in ends.collect()}
 
 
 def read_published_messages(spark: SparkSession, records_dir: str, topic: str) -> DataFrame:

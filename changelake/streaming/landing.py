@@ -9,11 +9,11 @@ repeats a record, and readers of the lake root see only committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.plans.landing import landed_rows
-from changelake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
+from changelake.schemas import LAKE_PARTITIONS
+from changelake.sinks.lake import clustered_by_offset
 from changelake.streaming import with_trigger
 
 LANDING_INTERVAL = "5 seconds"
@@ -21,20 +21,19 @@ LANDING_INTERVAL = "5 seconds"
 
 def start_landing(records: DataFrame, lake_root: str, checkpoint: str,
                   available_now: bool = False, interval: str = LANDING_INTERVAL,
-                  writers_per_hour: int | None = None) -> StreamingQuery:
+                  rows_per_file: int | None = None) -> StreamingQuery:
     """Start landing a stream of topic records under ``lake_root``.
 
     By default each task writes the rows it read, so the write parallelism
-    follows the topic's partitions.  With ``writers_per_hour`` the rows of a
-    micro-batch are first clustered by hour over that many tasks per hour:
+    follows the topic's partitions.  With ``rows_per_file`` the rows of a
+    micro-batch are first clustered by hour, a busy hour over several tasks:
     fewer files per batch, and a source that reads in few tasks (record
     files) still writes its hours in parallel.
     """
-    rows = landed_rows(records)
-    if writers_per_hour:
-        tasks = records.sparkSession.sparkContext.defaultParallelism
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in LAKE_COLUMNS]), F.lit(writers_per_hour))
-        rows = rows.repartition(tasks, *[F.col(c) for c in LAKE_PARTITIONS], spread)
+    if rows_per_file:
+        rows = clustered_by_offset(landed_rows(records, keep=("offset",)), rows_per_file)
+    else:
+        rows = landed_rows(records)
     writer = (rows.writeStream
               .format("parquet")
               .outputMode("append")
