@@ -7,6 +7,8 @@ Jobs:
 - ``rank-range``: rank every lake hour in ``[--from, --to)`` and replace
   those hours' partitions (catch-up after missed runs).
 - ``backfill``: publish the rankings of lake hours the table lacks.
+- ``rerank-late``: replace the rankings of hours that received topic messages
+  after their run.
 - ``land``: run the landing stream from the topic into the lake.
 - ``ingest``: run the ingest stream from a folder of captured feed files.
 - ``compact``: rewrite a lake into a new root with fewer files per hour.
@@ -22,9 +24,10 @@ from pyspark.sql import SparkSession
 from changelake import session as S
 from changelake.jobs import lake as lake_jobs
 from changelake.jobs import ranking as ranking_jobs
+from changelake.jobs import topic as topic_jobs
 from changelake.sources.feed import stream_captures
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import stream_topic
+from changelake.sources.topic import read_topic, stream_topic
 from changelake.streaming.ingest import start_ingest
 from changelake.streaming.landing import LANDING_INTERVAL, start_landing
 
@@ -50,6 +53,14 @@ def parser() -> argparse.ArgumentParser:
     q = sub.add_parser("backfill")
     ranking_args(q)
 
+    q = sub.add_parser("rerank-late")
+    q.add_argument("--servers", help="Kafka servers; without them --records is the topic folder")
+    q.add_argument("--records")
+    q.add_argument("--topic", default="wiki")
+    q.add_argument("--database", default="default")
+    q.add_argument("--table", default=ranking_jobs.RANKING_TABLE)
+    q.add_argument("--location", help="location of the ranking table, if it must be declared")
+
     q = sub.add_parser("land")
     q.add_argument("--servers", required=True)
     q.add_argument("--topic", default="wiki")
@@ -95,6 +106,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             ranking_jobs.publish_hour_range(spark, lake, name, args.start, args.end)
         else:
             ranking_jobs.backfill_missing_hours(spark, lake, name)
+    elif args.job == "rerank-late":
+        name = ranking_jobs.ranking_table_in(spark, args.database, args.table, args.location)
+        records = read_topic(spark, args.topic, servers=args.servers, records_path=args.records)
+        topic_jobs.republish_late_hours(spark, records, name)
     elif args.job == "land":
         records = stream_topic(spark, args.topic, servers=args.servers, max_per_trigger=args.max_offsets)
         start_landing(records, args.lake, args.checkpoint, available_now=args.available_now,

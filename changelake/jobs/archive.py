@@ -78,3 +78,14 @@ def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each editor's changes on a wiki cut into sessions at pauses over thirty minutes."""
     S.use_utc(spark)
     return A.editor_sessions(archive_of(spark, tables_dir))
+
+
+def editor_hourly_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an editor's change rate jumps far above their own history."""
+    S.use_utc(spark)
+    return A.editor_hourly_rate_outliers(archive_of(spark, tables_dir))
+
+
+def wiki_editor_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every two wikis share their editors."""
+    return A.wiki_editor_overlap(archive_of(spark, tables_dir))

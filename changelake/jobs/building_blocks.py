@@ -37,12 +37,12 @@ def record_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per wiki of one lake hour."""
+    """Rows per wiki of the whole lake."""
     return B.count_by_key(lake_of(spark, tables_dir))
 
 
 def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One lake hour's counts in ranking order with their position."""
+    """The wikis' counts in ranking order with their position."""
     return B.sort_desc(lake_of(spark, tables_dir))
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from changelake import session as S
 from changelake.jobs.ranking import publish_rankings_to_fresh_table
 from changelake.jobs.streams import land_stream_to_lake
+from changelake.plans import captures as E
 from changelake.plans import ingest as I
 from changelake.plans.ranking import rank_hours
+from changelake.sinks.topic import offsets_after, publish_messages
 from changelake.sources.feed import stream_frames
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import read_topic, stream_topic
 from changelake.streaming.ingest import start_ingest
-from changelake.tables import read_table
+from changelake.tables import read_table, table_path
 
 MESSAGE_TOPIC = "wiki"
 
@@ -69,3 +71,35 @@ def feed_to_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, _ = run_ingest(spark, frames)
     lake_root = land_stream_to_lake(spark, stream_topic(spark, MESSAGE_TOPIC, records_dir=records))
     return publish_rankings_to_fresh_table(spark, rank_hours(read_lake(spark, lake_root)))
+
+
+def archive_captures(spark: SparkSession, tables_dir: str, table: str | None = None,
+                     quarantine_dir: str | None = None) -> DataFrame:
+    """Build the event archive from the captured frames; quarantine unreadable payloads with their frame.
+
+    The archive is written as ``table`` (by default in a new database) and read back from it.
+    """
+    S.use_utc(spark)
+    events = E.captured_events(frames_of(spark, tables_dir))
+    (events.where("meta_id IS NULL").select("frame_id", "payload")
+     .write.parquet(quarantine_dir or S.fresh_dir(spark, "archive-quarantine")))
+    name = table or f"{S.fresh_database(spark, 'archive')}.change_events"
+    E.first_captures(events).write.saveAsTable(name)
+    return spark.table(name)
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capture and minute: the delay between a frame's receipt and its message's append to the topic."""
+    S.use_utc(spark)
+    records = read_topic(spark, MESSAGE_TOPIC, records_path=table_path(tables_dir, "ingest_records"))
+    return E.ingest_lag(frames_of(spark, tables_dir), records)
+
+
+def resend_missed(spark: SparkSession, frames: DataFrame, records_dir: str, topic: str = MESSAGE_TOPIC) -> DataFrame:
+    """Append the captured messages that the topic lacks; return them.  A second run finds none."""
+    missed = E.missed_messages(frames, read_topic(spark, topic, records_path=records_dir))
+    chosen = S.fresh_dir(spark, "missed-messages")
+    missed.write.parquet(chosen)
+    missed = spark.read.schema(missed.schema).parquet(chosen)
+    publish_messages(missed, topic, records_dir=records_dir, next_offsets=offsets_after(spark, records_dir))
+    return missed

@@ -9,8 +9,8 @@ from changelake import session as S
 from changelake.functions import hours as H
 from changelake.jobs.ranking import lake_of
 from changelake.plans import lake_reports as L
-from changelake.plans.compaction import ROWS_PER_FILE, compaction_layout
-from changelake.sinks.lake import write_lake
+from changelake.plans.compaction import compaction_layout
+from changelake.sinks.lake import ROWS_PER_FILE, write_lake
 from changelake.sources.lake import read_lake
 
 

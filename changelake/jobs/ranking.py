@@ -9,7 +9,8 @@ from changelake import session as S
 from changelake.functions import hours as H
 from changelake.plans import ranking as R
 from changelake.sinks import catalog as C
-from changelake.sources.lake import narrow_to_hours, read_lake
+from changelake.sinks.export import export_tsv
+from changelake.sources.lake import read_lake
 from changelake.tables import read_table, table_path
 
 # A run argument as the hourly scheduler passes it; this one ranks
@@ -53,7 +54,7 @@ def publish_hourly_ranking(spark: SparkSession, lake: DataFrame, execution_ts: s
     if mode not in ("partition", "replace"):
         raise ValueError(f"unknown publish mode {mode!r}")
     S.use_utc(spark)
-    date, hour = H.previous_hour_keys(execution_ts)
+    date, hour = H.previous_hour_keys(spark, execution_ts)
     C.use_database(spark, database)
     name = ranking_table_in(spark, database, table, location) if mode == "partition" \
         else f"{database}.{table}"
@@ -147,18 +148,18 @@ def run_hour_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.resolve_runs(read_table(spark, tables_dir, "run_requests"))
 
 
-def scheduled_ranking_runs(spark: SparkSession, tables_dir: str, show_failed: bool = True) -> DataFrame:
-    """The ranking of every readable scheduler run; failed runs are listed with their reason.
+def scheduled_ranking_runs(spark: SparkSession, tables_dir: str, failed_runs_dir: str | None = None) -> DataFrame:
+    """The ranking of every readable scheduler run; failed runs are written out with their reason.
 
-    Only the lake hours the runs ask for are read.
+    All failed runs go to ``failed_runs_dir`` as tab-separated text (by
+    default a new folder under the shared root).  Only the lake hours the
+    runs ask for are read.
     """
     S.use_utc(spark)
     runs = read_table(spark, tables_dir, "run_requests")
-    resolved = R.resolve_runs(runs)
-    if show_failed:
-        resolved.where("error IS NOT NULL").show(truncate=False)
-    lake = narrow_to_hours(lake_of(spark, tables_dir), resolved)
-    return R.scheduled_rankings(runs, lake)
+    failed = R.resolve_runs(runs).where("error IS NOT NULL").select("run_id", "error")
+    export_tsv(failed, failed_runs_dir or S.fresh_dir(spark, "failed-runs"))
+    return R.scheduled_rankings(runs, lake_of(spark, tables_dir))
 
 
 def backfill_missing_hours(spark: SparkSession, lake: DataFrame, table: str) -> DataFrame:

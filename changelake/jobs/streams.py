@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake import session as S
 from changelake.jobs.ranking import ranking_table_in
+from changelake.sinks.lake import ROWS_PER_FILE
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import stream_topic
 from changelake.streaming import counts as SC
@@ -25,20 +26,19 @@ def record_stream(spark: SparkSession, tables_dir: str, topic: str = MESSAGE_TOP
     return stream_topic(spark, topic, records_dir=tables_dir, glob="topic_records.parquet")
 
 
-# Record files are read by few tasks; clustering each micro-batch by hour
-# spreads the lake writes over the cluster (one writer per hour and batch).
-RECORD_FILE_WRITERS_PER_HOUR = 1
-
-
 def land_stream_to_lake(spark: SparkSession, records: DataFrame, lake_root: str | None = None,
                         checkpoint: str | None = None,
-                        writers_per_hour: int | None = RECORD_FILE_WRITERS_PER_HOUR) -> str:
-    """Land a record stream until caught up; returns the lake root."""
+                        rows_per_file: int | None = ROWS_PER_FILE) -> str:
+    """Land a record stream until caught up; returns the lake root.
+
+    Record files are read by few tasks; clustering each micro-batch by hour
+    spreads the lake writes over the cluster.
+    """
     S.use_utc(spark)
     root = lake_root or S.fresh_dir(spark, "lake")
     cp = checkpoint or S.fresh_dir(spark, "checkpoint-landing")
     start_landing(records, root, cp, available_now=True,
-                  writers_per_hour=writers_per_hour).awaitTermination()
+                  rows_per_file=rows_per_file).awaitTermination()
     return root
 
 
@@ -76,10 +76,25 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id string, wiki string, timestamp string, bot boolean, date string, hour string").parquet(out)
 
 
+def stream_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: str = "48 hours") -> DataFrame:
+    """The stream's messages without copies that arrive within ``horizon`` of the kept one."""
+    S.use_utc(spark)
+    out = S.fresh_dir(spark, "dedup-horizon")
+    SC.start_dedup(record_stream(spark, tables_dir), out, S.fresh_dir(spark, "checkpoint-dedup-horizon"),
+                   horizon=horizon).awaitTermination()
+    return spark.read.schema("arrived timestamp, id string, wiki string, timestamp string, bot boolean, date string, "
+                             "hour string").parquet(out)
+
+
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str,
                                      lateness: str = "2 hours") -> DataFrame:
-    """Hourly counts per wiki from a stream that closes hours after ``lateness``."""
+    """Hourly counts per wiki from a stream that closes hours after ``lateness``.
+
+    Messages dated after their arrival are listed in a folder of their own beside the counts.
+    """
     S.use_utc(spark)
+    SC.start_future_messages(record_stream(spark, tables_dir), S.fresh_dir(spark, "future-messages"),
+                             S.fresh_dir(spark, "checkpoint-future")).awaitTermination()
     out = S.fresh_dir(spark, "watermarked")
     SC.start_watermarked_counts(record_stream(spark, tables_dir), out,
                                 S.fresh_dir(spark, "checkpoint-watermarked"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake import session as S
 from changelake.jobs.ranking import publish_rankings_to_fresh_table
 from changelake.plans import landing as L
-from changelake.plans.compaction import compaction_layout
 from changelake.plans import topic_reports as T
-from changelake.sinks.lake import write_lake
+from changelake.sinks.catalog import publish_partitions
+from changelake.sinks.lake import clustered_by_offset, write_lake
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import read_topic
 from changelake.tables import read_table, table_path
@@ -61,15 +61,26 @@ def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reland_from_topic(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the lake in one batch from every retained record; return the new lake.
 
-    The rows are laid out as compaction would leave them (files sized per
-    hour), so a rebuild needs no compaction pass afterwards.
+    A quiet hour ends up in one file and a busy one in several, so a rebuild
+    needs no compaction pass afterwards.
     """
     S.use_utc(spark)
     root = lake_root or S.fresh_dir(spark, "lake")
-    write_lake(compaction_layout(L.landed_rows(topic_records(spark, tables_dir))), root)
+    rows = L.landed_rows(topic_records(spark, tables_dir), keep=("offset",))
+    write_lake(clustered_by_offset(rows), root)
     return read_lake(spark, root)
 
 
+def republish_late_hours(spark: SparkSession, records: DataFrame, table: str, k: int = 10) -> DataFrame:
+    """Replace the rankings of hours that received messages after their run in an existing table.
+
+    All other hours keep their rows; running it again leaves the same table.
+    """
+    S.use_utc(spark)
+    publish_partitions(spark, T.rerank_late_hours(records, k), table)
+    return spark.table(table).select("wiki", "count", "date", "hour")
+
+
 def rerank_late_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerank the hours that received messages after their run; replace their partitions."""
     S.use_utc(spark)

@@ -7,7 +7,7 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
@@ -149,18 +149,6 @@ SELECT wiki, date, "user", changes, rk::INTEGER AS rank, bot FROM (
 WHERE rk <= 10
 """
 
-# Relative standard deviation of the distinct-editor sketch (HyperLogLog++).
-DISTINCT_EDITORS_RSD = 0.01
-
-
-def approx_distinct_editors(events: DataFrame, rsd: float = DISTINCT_EDITORS_RSD) -> DataFrame:
-    """Estimated distinct editors per wiki and day, from mergeable HyperLogLog++ sketches."""
-    rows = timed(events).where(F.col("wiki").isNotNull() & F.col("user").isNotNull())
-    agg = (rows.withColumn("_d", _day_index()).groupBy("wiki", "_d")
-           .agg(F.approx_count_distinct("user", rsd).alias("editors")))
-    return agg.select("wiki", _date_of_day("_d").alias("date"), "editors")
-
-
 # Sketch size of the stored daily editor sketches: 2^12 registers, about
 # 1.6% relative standard error, a few kilobytes per wiki and day.
 EDITOR_SKETCH_LG_K = 12
@@ -178,6 +166,12 @@ def daily_editor_sketches(events: DataFrame, lg_k: int = EDITOR_SKETCH_LG_K) ->
     return agg.select("wiki", _date_of_day("_d").alias("date"), "sketch")
 
 
+def approx_distinct_editors(events: DataFrame, lg_k: int = EDITOR_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct editors per wiki and day."""
+    return daily_editor_sketches(events, lg_k).select(
+        "wiki", "date", F.hll_sketch_estimate("sketch").alias("editors"))
+
+
 def distinct_editors_between(sketches: DataFrame, start: str | None = None,
                              end: str | None = None) -> DataFrame:
     """Estimated distinct editors per wiki over the days ``[start, end)`` (``yyyyMMdd``)."""
@@ -220,3 +214,73 @@ EXACT_DISTINCT_EDITORS_PER_WIKI_SQL = f"""
 SELECT wiki, count(DISTINCT "user") AS editors
 FROM change_events WHERE {_TS_OK} AND wiki IS NOT NULL AND "user" IS NOT NULL GROUP BY wiki
 """
+
+
+OUTLIER_MIN_HISTORY = 24
+OUTLIER_MIN_CHANGES = 5
+OUTLIER_SIGMAS = 3
+
+
+def editor_hourly_rate_outliers(events: DataFrame) -> DataFrame:
+    """Hours in which an editor makes far more changes than in their own earlier active hours.
+
+    The limit is the mean plus three population deviations of at least 24
+    such hours, and five changes.  Copies of a change count once.  A window
+    partition holds one editor's active hours, however busy they are.
+    """
+    changes = timed(events).select("meta_id", "user", "timestamp", "bot").distinct()
+    hours = changes.groupBy("user", H.hour_index("timestamp").alias("_h")).agg(
+        F.count(F.lit(1)).alias("changes"), F.coalesce(F.bool_or("bot"), F.lit(False)).alias("flagged"))
+    before = Window.partitionBy("user").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    c, n = F.col("changes").cast("double"), F.col("_n").cast("double")
+    # Compared through sums, which are exact, instead of through mean and deviation.
+    above, spread = n * c - F.col("_s1"), F.greatest(n * F.col("_s2") - F.col("_s1") * F.col("_s1"), F.lit(0.0))
+    return (hours.withColumns({"_n": F.count(F.lit(1)).over(before), "_s1": F.sum(c).over(before),
+                               "_s2": F.sum(c * c).over(before)})
+            .where((F.col("_n") >= OUTLIER_MIN_HISTORY) & (F.col("changes") >= OUTLIER_MIN_CHANGES)
+                   & (above > 0) & (above * above > OUTLIER_SIGMAS ** 2 * spread))
+            .select("user", H.date_of_hour_index("_h").alias("date"), H.hour_of_hour_index("_h").alias("hour"),
+                    "changes", (F.col("_s1") / n).alias("mean"), (F.sqrt(spread) / n).alias("sd"), "flagged"))
+
+
+EDITOR_HOURLY_RATE_OUTLIERS_SQL = f"""
+WITH c AS (
+  SELECT "user", floor(timestamp / 3600)::BIGINT AS h, count(DISTINCT meta_id) AS changes,
+         coalesce(bool_or(bot), false) AS flagged
+  FROM change_events WHERE {_TS_OK} GROUP BY ALL),
+s AS (
+  SELECT *, count(*) OVER w AS n, avg(changes) OVER w AS mean, stddev_pop(changes) OVER w AS sd
+  FROM c WINDOW w AS (PARTITION BY "user" ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT "user", strftime(make_timestamp(h * 3600 * 1000000), '%Y%m%d') AS date,
+       strftime(make_timestamp(h * 3600 * 1000000), '%H') AS hour, changes, mean, sd, flagged
+FROM s WHERE n >= 24 AND changes >= 5 AND changes > mean + 3 * sd + 1e-9
+"""
+
+
+def wiki_editor_overlap(events: DataFrame) -> DataFrame:
+    """How many editors every two wikis share, for pairs that share any.
+
+    An editor adds one pair for every two of their wikis, of which there are
+    few; pairs are counted before they are shuffled.
+    """
+    editors = events.where(F.col("wiki").isNotNull() & F.col("user").isNotNull()).select("wiki", "user").distinct()
+    sizes = editors.groupBy("wiki").agg(F.count(F.lit(1)).alias("editors"))
+    a, b = (editors.select("user", F.col("wiki").alias(f"wiki_{x}")) for x in "ab")
+    shared = (a.join(b, "user").where("wiki_a < wiki_b").groupBy("wiki_a", "wiki_b")
+              .agg(F.count(F.lit(1)).alias("shared")))
+    for x in "ab":
+        shared = shared.join(sizes.select(F.col("wiki").alias(f"wiki_{x}"), F.col("editors").alias(f"editors_{x}")),
+                             f"wiki_{x}")
+    return shared.select("wiki_a", "wiki_b", "editors_a", "editors_b", "shared",
+                         (F.col("shared") / (F.col("editors_a") + F.col("editors_b") - F.col("shared"))).alias("similarity"))
+
+
+WIKI_EDITOR_OVERLAP_SQL = """
+WITH e AS (SELECT DISTINCT wiki, "user" FROM change_events WHERE wiki IS NOT NULL AND "user" IS NOT NULL),
+n AS (SELECT wiki, count(*) AS editors FROM e GROUP BY wiki),
+s AS (SELECT a.wiki AS wiki_a, b.wiki AS wiki_b, count(*) AS shared
+      FROM e a JOIN e b ON a."user" = b."user" AND a.wiki < b.wiki GROUP BY ALL)
+SELECT wiki_a, wiki_b, x.editors AS editors_a, y.editors AS editors_b, shared,
+       shared / (x.editors + y.editors - shared) AS similarity
+FROM s JOIN n x ON x.wiki = wiki_a JOIN n y ON y.wiki = wiki_b
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from changelake.functions import hours as H
 from changelake.functions.feed import domain_kept
-from changelake.functions.messages import decode_message, value_text
-from changelake.operators.topk import count_by, ranking_order
+from changelake.functions.messages import value_text, with_event_time
+from changelake.operators.topk import count_by
 from changelake.sources.lake import lake_hour
 
 # The lake hour the examples look at: 2025-03-12 16:00-16:59.
@@ -58,31 +58,41 @@ SELECT partition, "offset", decode(key) AS key, decode(value) AS value FROM topi
 
 
 def count_by_key(lake: DataFrame) -> DataFrame:
-    """Rows per wiki in the example hour, every wiki, no limit."""
-    return count_by(example_hour_rows(lake), ["wiki"])
+    """Rows per wiki of the whole lake, every wiki, no limit."""
+    return count_by(lake, ["wiki"])
 
 
-COUNT_BY_KEY_SQL = f"""
-SELECT wiki, count(*) AS count FROM lake_changes WHERE date = '{EXAMPLE_DATE}' AND hour = '{EXAMPLE_HOUR}' GROUP BY wiki
+COUNT_BY_KEY_SQL = """
+SELECT wiki, count(*) AS count FROM lake_changes GROUP BY wiki
 """
 
 
 def sort_desc(lake: DataFrame) -> DataFrame:
-    """The example hour's counts in ranking order, with their position."""
+    """The wikis' counts in ranking order, with their position.
+
+    Positions are built from the number of wikis with each higher count and
+    the order among equals, so only the distinct counts, not the wikis, meet
+    in one task.
+    """
     counts = count_by_key(lake)
-    return counts.withColumn("position", F.row_number().over(Window.orderBy(*ranking_order("count", "wiki"))))
+    higher = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    above = (counts.groupBy("count").agg(F.count(F.lit(1)).alias("wikis"))
+             .select("count", F.coalesce(F.sum("wikis").over(higher), F.lit(0)).alias("above")))
+    equals = Window.partitionBy("count").orderBy(F.asc_nulls_last("wiki"))
+    return (counts.withColumn("place", F.row_number().over(equals)).join(above, "count")
+            .select("wiki", "count", (F.col("above") + F.col("place")).cast("int").alias("position")))
 
 
-SORT_DESC_SQL = f"""
+SORT_DESC_SQL = """
 SELECT wiki, count(*) AS count,
        CAST(row_number() OVER (ORDER BY count(*) DESC, wiki ASC NULLS LAST) AS INTEGER) AS position
-FROM lake_changes WHERE date = '{EXAMPLE_DATE}' AND hour = '{EXAMPLE_HOUR}' GROUP BY wiki
+FROM lake_changes GROUP BY wiki
 """
 
 
 def date_parts(records: DataFrame) -> DataFrame:
     """Each message's event time as lake text and as year, month, day and hour parts and keys."""
-    m = records.select("partition", "offset", decode_message("value")["timestamp"].alias("e"))
+    m = with_event_time(records, "e").select("partition", "offset", "e")
     ts = F.timestamp_seconds("e")
     return m.select("partition", "offset", H.epoch_to_text("e").alias("timestamp"),
                     F.year(ts).alias("year"), F.month(ts).alias("month"),

@@ -120,11 +120,17 @@ def volume_anomalies(lake: DataFrame, start_idx: int, end_idx: int) -> DataFrame
               .withColumn("_idx", idx)
               .where((F.col("_idx") >= start_idx) & (F.col("_idx") < end_idx))
               .groupBy("wiki", "_idx").agg(F.count(F.lit(1)).alias("count")))
+    return count_anomalies(counts, start_idx)
+
+
+def count_anomalies(counts: DataFrame, start_idx: int) -> DataFrame:
+    """The anomalies among hourly counts (``wiki``, hour index ``_idx``, ``count``) from ``start_idx`` on."""
     before = Window.partitionBy("wiki").orderBy("_idx").rangeBetween(-ANOMALY_LOOKBACK_HOURS, -1)
     n = float(ANOMALY_LOOKBACK_HOURS)
+    square = (F.col("count").cast("decimal(19,0)") * F.col("count").cast("decimal(19,0)")).cast("decimal(38,0)")
     stats = (counts
              .withColumn("_s1", F.coalesce(F.sum("count").over(before), F.lit(0)))
-             .withColumn("_s2", F.coalesce(F.sum(F.col("count") * F.col("count")).over(before), F.lit(0)))
+             .withColumn("_s2", F.coalesce(F.sum(square).over(before).cast("double"), F.lit(0.0)))
              .withColumn("mean", F.col("_s1") / F.lit(n))
              .withColumn("sd", F.sqrt(F.greatest(F.col("_s2") / F.lit(n) - F.col("mean") * F.col("mean"),
                                                  F.lit(0.0)))))

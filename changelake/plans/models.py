@@ -7,7 +7,7 @@
 - Edition clusters: k-means over each wiki's hour-of-day activity profile,
   iterated until the centres move less than a tolerance.
 - Volume forecast: per wiki and clock hour, the mean count of the same hour
-  of day over the last days of the lake (a seasonal mean).
+  of day over the lake's history (a seasonal mean).
 
 Features are built with built-in column expressions and joins; training and
 scoring run as distributed MLlib stages.
@@ -83,13 +83,25 @@ def bot_features(events: DataFrame) -> DataFrame:
     return base.join(per_user, "user", "left").na.fill(0.0, BOT_FEATURES)
 
 
-def train_bot_classifier(features: DataFrame, max_iter: int = 15) -> PipelineModel:
-    """Fit scaler and logistic regression on the changes that carry a bot flag."""
+# Changes the bot classifier learns from, about so many, drawn by a hash of their identifier.
+TRAINING_CHANGES = 200_000
+# Training ends when it has settled; no model comes near this many steps.
+UNTIL_SETTLED = 1_000_000
+
+
+def train_bot_classifier(features: DataFrame, sample: int = TRAINING_CHANGES) -> PipelineModel:
+    """Fit scaler and logistic regression on about ``sample`` of the changes that carry a bot flag."""
     labelled = features.where(F.col("label").isNotNull())
+    share = min(1.0, sample / max(1, labelled.count()))
+    drawn = F.pmod(F.xxhash64("meta_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    labelled = labelled.where(drawn).persist()
     assembler = VectorAssembler(inputCols=BOT_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(labelled)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=UNTIL_SETTLED, regParam=0.001)
+    try:
+        return Pipeline(stages=[assembler, scaler, lr]).fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 DOUBT_MARGIN = 0.8
@@ -107,17 +119,12 @@ def score_changes(model: PipelineModel, features: DataFrame, margin: float = DOU
 
 
 def bot_edit_classifier(events: DataFrame, scores_path: str) -> DataFrame:
-    """Train on every labelled change of the archive, score them all, write the scores.
+    """Train on a sample of the labelled changes, score every change in one pass, write the scores.
 
-    The features are cached for the training iterations and released once
-    the scores are written to ``scores_path``; the scores are read back.
+    The scores are read back from ``scores_path``.
     """
-    feats = bot_features(events).persist()
-    try:
-        model = train_bot_classifier(feats)
-        score_changes(model, feats).write.parquet(scores_path)
-    finally:
-        feats.unpersist()
+    feats = bot_features(events)
+    score_changes(train_bot_classifier(feats), feats).write.parquet(scores_path)
     return events.sparkSession.read.parquet(scores_path)
 
 
@@ -134,17 +141,16 @@ def activity_profiles(lake: DataFrame) -> DataFrame:
 
 
 def edition_activity_clusters(lake: DataFrame, k: int = 4, seed: int = 7,
-                              max_iter: int = 100, tol: float = 1e-4) -> DataFrame:
+                              tol: float = 1e-4) -> DataFrame:
     """Group wikis by the shape of their daily activity; iterate until the centres settle.
 
-    The iterations stop once no centre moves more than ``tol`` (``max_iter``
-    is only a safety bound).  The profiles, one row per wiki, are cached for
-    the iterations.
+    The iterations stop once no centre moves more than ``tol``.  The
+    profiles, one row per wiki, are cached for the iterations.
     """
     profiles = activity_profiles(lake)
     assembled = VectorAssembler(inputCols=[f"h{h}" for h in HOURS_OF_DAY],
                                 outputCol="features").transform(profiles).persist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_SETTLED, tol=tol, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
     shares = F.array(*[F.col(f"h{h}") for h in HOURS_OF_DAY])
     return model.transform(assembled).select(
@@ -154,33 +160,33 @@ def edition_activity_clusters(lake: DataFrame, k: int = 4, seed: int = 7,
         .drop("peak_hour_plus_one")
 
 
-FORECAST_HISTORY_DAYS = 7
 FORECAST_HORIZON_HOURS = 24
 
 
-def hourly_volume_forecast(lake: DataFrame, end_idx: int, history_days: int = FORECAST_HISTORY_DAYS,
+def hourly_volume_forecast(lake: DataFrame, end_idx: int, history_days: int | None = None,
                            horizon: int = FORECAST_HORIZON_HOURS) -> DataFrame:
     """Forecast ``horizon`` hours from hour index ``end_idx`` for every wiki active in the history.
 
     The forecast of a clock hour is the wiki's mean count at that hour of day
-    over the ``history_days`` days before ``end_idx`` (hours without rows
-    count as 0).
+    over the hours that the lake covers before ``end_idx``: those with rows of
+    any wiki.  ``history_days`` limits the history; by default all of it counts.
     """
-    start_idx = end_idx - history_days * 24
-    idx = H.hour_index_of_keys("date", "hour")
-    hist = (lake.where(F.col("date").isNotNull() & F.col("hour").isNotNull())
-            .withColumn("_idx", idx)
-            .where((F.col("_idx") >= start_idx) & (F.col("_idx") < end_idx))
-            .groupBy("wiki", F.pmod(F.col("_idx"), F.lit(24)).alias("_hod"))
-            .agg((F.count(F.lit(1)) / F.lit(float(history_days))).alias("forecast")))
-    hours_ahead = F.sequence(F.lit(end_idx), F.lit(end_idx + horizon - 1))
-    grid = (hist.select("wiki").distinct()
-            .select("wiki", F.explode(hours_ahead).alias("_idx"))
-            .withColumn("_hod", F.pmod(F.col("_idx"), F.lit(24))))
-    out = grid.join(hist, ["wiki", "_hod"], "left")
-    return out.select("wiki", H.date_of_hour_index("_idx").alias("date"),
-                      H.hour_of_hour_index("_idx").alias("hour"),
-                      F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"))
+    counts = (lake.where(F.col("date").isNotNull() & F.col("hour").isNotNull())
+              .withColumn("_idx", H.hour_index_of_keys("date", "hour"))
+              .where(F.col("_idx") < end_idx))
+    if history_days is not None:
+        counts = counts.where(F.col("_idx") >= end_idx - history_days * 24)
+    counts = counts.groupBy("wiki", "_idx").agg(F.count(F.lit(1)).alias("_n"))
+    hour_of_day = F.pmod(F.col("_idx"), F.lit(24)).alias("_hod")
+    covered = counts.select("_idx").distinct().groupBy(hour_of_day).agg(F.count(F.lit(1)).alias("_hours"))
+    totals = counts.groupBy("wiki", hour_of_day).agg(F.sum("_n").alias("_total")).join(covered, "_hod")
+    ahead = F.explode(F.sequence(F.lit(end_idx), F.lit(end_idx + horizon - 1))).alias("_idx")
+    grid = counts.select("wiki").distinct().select(F.col("wiki").alias("_wiki"), ahead)
+    same = F.col("_wiki").eqNullSafe(F.col("wiki")) & (F.pmod(F.col("_idx"), F.lit(24)) == F.col("_hod"))
+    return grid.join(totals, same, "left").select(
+        F.col("_wiki").alias("wiki"), H.date_of_hour_index("_idx").alias("date"),
+        H.hour_of_hour_index("_idx").alias("hour"),
+        F.coalesce(F.col("_total") / F.col("_hours"), F.lit(0.0)).alias("forecast"))
 
 
 def latest_hour_index(lake: DataFrame) -> int | None:

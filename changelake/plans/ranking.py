@@ -268,7 +268,8 @@ def scheduled_rankings(runs: DataFrame, lake: DataFrame, k: int = DEFAULT_K) ->
     Only the requested hours are scanned (a semi-join on the distinct run
     hours), ranked once each, and joined back to every run of that hour.
     """
-    resolved = resolve_runs(runs).where(F.col("error").isNull()).select("run_id", "date", "hour")
+    readable = runs.where(F.col("execution_ts").rlike(H.RUN_ARGUMENT_PATTERN))  # a filter Spark can prune the lake by
+    resolved = resolve_runs(readable).where(F.col("error").isNull()).select("run_id", "date", "hour")
     wanted = resolved.select(*HOUR).distinct()
     ranked = rank_hours(lake.join(wanted, HOUR, "left_semi"), k=k)
     return resolved.join(ranked, HOUR).select("run_id", "wiki", "count", "date", "hour")

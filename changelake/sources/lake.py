@@ -23,25 +23,3 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
 def lake_hour(lake: DataFrame, date: str, hour: str) -> DataFrame:
     """Rows of one lake hour, filtered on the partition keys."""
     return lake.where((F.col("date") == F.lit(date)) & (F.col("hour") == F.lit(hour)))
-
-
-# Up to this many hours are passed to the scan as literal partition filters;
-# beyond it the hours are joined instead.
-MAX_LITERAL_HOURS = 10_000
-
-
-def narrow_to_hours(lake: DataFrame, hours: DataFrame) -> DataFrame:
-    """The lake rows of the (date, hour) pairs in ``hours``.
-
-    A small set of hours (a run list, the published hours) is collected and
-    given to the scan as literals, so a partitioned lake lists only those
-    folders and flat files skip row groups by date; a large set is joined.
-    """
-    pairs = hours.where(F.col("date").isNotNull() & F.col("hour").isNotNull()) \
-        .select(F.concat("date", "hour").alias("k")).distinct()
-    keys = [r.k for r in pairs.limit(MAX_LITERAL_HOURS + 1).collect()]
-    if len(keys) > MAX_LITERAL_HOURS:
-        wanted = hours.select("date", "hour").distinct()
-        return lake.join(wanted, ["date", "hour"], "left_semi").select(*lake.columns)
-    dates = sorted({k[:8] for k in keys})
-    return lake.where(F.col("date").isin(dates) & F.concat("date", "hour").isin(keys))

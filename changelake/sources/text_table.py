@@ -4,51 +4,31 @@ The table ``(id INT, name STRING)`` has no quoting: a line splits at every
 comma, further fields are dropped and missing ones are null.  ``\\N`` is
 null; an empty name stays an empty string; an id must be a decimal integer
 with an optional sign, no spaces, in signed 32-bit range, else null.  These
-are the rules of a Hive delimited text table.  With Hive support the table
-is declared with Hive DDL; otherwise it is declared over the same files as
-a CSV table, and reading goes through :func:`read_text_table`, which applies
-the rules above with column expressions on the raw lines.
+are the rules of a Hive delimited text table, which Spark's CSV tables do
+not follow.  So the raw lines are the external table, and the table with the
+two columns is a view that applies the rules; SQL users read it by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from changelake.session import sql_string
 
-NULL_MARKER = "\\N"
+LINES_SUFFIX = "_lines"
 
-
-def has_hive(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
+_VIEW = r"""
+CREATE OR REPLACE VIEW {name} AS
+SELECT CASE WHEN get(f, 0) RLIKE r'^[+-]?[0-9]+\z' THEN try_cast(get(f, 0) AS INT) END AS id,
+       CASE WHEN get(f, 1) <> r'\N' THEN get(f, 1) END AS name
+FROM (SELECT split(regexp_replace(value, r'\r\z', ''), ',', -1) AS f FROM {lines})
+"""
 
 
 def declare_text_table(spark: SparkSession, name: str, location: str) -> None:
-    """Declare the external table over ``location`` if it is absent."""
-    if has_hive(spark):
-        spark.sql(f"""CREATE EXTERNAL TABLE IF NOT EXISTS {name} (id INT, name STRING)
-                      ROW FORMAT DELIMITED FIELDS TERMINATED BY ',' STORED AS TEXTFILE
-                      LOCATION {sql_string(location)}""")
-    else:
-        spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (id INT, name STRING) USING csv
-                      OPTIONS (sep ',', quote '', nullValue '\\\\N') LOCATION {sql_string(location)}""")
-
-
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """``(id, name)`` of each raw line; an empty line gives two nulls."""
-    text = F.regexp_replace(F.col(line), "\r$", "")
-    fields = F.split(text, ",", -1)
-    first = F.get(fields, 0)
-    second = F.get(fields, 1)
-    return lines.select(_int_field(first).alias("id"),
-                        F.when(second != F.lit(NULL_MARKER), second).alias("name"))
-
-
-def _int_field(field: Column) -> Column:
-    return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast("int"))
-
-
-def read_text_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read the table's files with the delimited-text rules."""
-    return parse_lines(spark.read.text(location), "value")
+    """Declare the external table over ``location``; one declared before is pointed there."""
+    lines = name + LINES_SUFFIX
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value STRING) USING text OPTIONS (lineSep '\\n') "
+              f"LOCATION {sql_string(location)}")
+    spark.sql(f"ALTER TABLE {lines} SET LOCATION {sql_string(location)}")
+    spark.sql(_VIEW.format(name=name, lines=lines))
