@@ -1,7 +1,7 @@
 from changelake import session as S
 from changelake.jobs import ranking as J
 from changelake.sinks import catalog as C
-from changelake.sources.text_table import declare_text_table, read_text_table
+from changelake.sources.text_table import declare_text_table
 
 
 def test_declare_use_and_list(spark, tmp_path):
@@ -41,11 +41,18 @@ def test_recovered_partitions_become_visible(spark, tmp_path):
     assert [tuple(r) for r in spark.table(name).collect()] == [("enwiki", 3, "20250101", "05")]
 
 
-def test_text_table_reads_its_files(spark, tmp_path):
-    loc = str(tmp_path / "text")
-    spark.sql("SELECT explode(array('1,ant', '2,', '\\\\N,x', '')) AS value").write.text(loc)
-    got = sorted(read_text_table(spark, loc).collect(), key=lambda r: (r.id is None, r.id or 0, r.name or ""))
-    assert [tuple(r) for r in got] == [(1, "ant"), (2, ""), (None, None), (None, "x")]
+def test_text_table_is_read_by_name(spark, tmp_path):
+    """The rules of the delimited table hold in SQL; declaring it again points it to the new files."""
+    name = f"{S.fresh_database(spark, 'text')}.sample_table"
+    lines = ["1,ant", '2,"b,c"', "x,dog", "4", "5,\\N", "6,", "", "+7,a,b\r", "2147483648,big", " 8,sp", "-9, pad ",
+             "10,a\rb", "\\N,x"]
+    expected = [(1, "ant"), (2, '"b'), (None, "dog"), (4, None), (5, None), (6, ""), (None, None), (7, "a"),
+                (None, "big"), (None, "sp"), (-9, " pad "), (10, "a\rb"), (None, "x")]
+    for run, rows in enumerate((lines, lines[:1])):
+        spark.createDataFrame([(x,) for x in rows], "value string").write.text(str(tmp_path / str(run)))
+        declare_text_table(spark, name, str(tmp_path / str(run)))
+        got = [tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect()]
+        assert sorted(got, key=str) == sorted(expected[:len(rows)], key=str)
 
 
 def test_locations_with_quotes_are_literals(spark, tmp_path):

@@ -13,10 +13,13 @@ from changelake.functions import feed as FF
 from changelake.functions import hours as H
 from changelake.functions import messages as M
 from changelake.plans import ingest as I
+from changelake.plans import topic_reports as T
+from changelake.plans.compaction import compaction_layout
 from changelake.plans.lake_audit import stray_files
 from changelake.plans.landing import landed_rows
 from changelake.plans.ranking import rank_hours
 from changelake.schemas import TOPIC_RECORD_SCHEMA
+from changelake.sinks.lake import clustered_by_offset, write_lake
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import stream_topic
 from changelake.streaming.landing import start_landing
@@ -38,6 +41,22 @@ def _records(spark, values, times=None):
     return spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
 
 
+DECODED = ["m.id", "m.wiki", "m.timestamp", "m.bot"]
+
+
+@pytest.mark.parametrize("value", [
+    '{"id":1} xyz', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1}]', '{"id":1}] x',
+    '[{"id":1}]', '"id"', '1', 'null', '{"id":1', '{"id":"a\tb"}', '', ' '])
+def test_anything_but_one_json_object_is_undecodable(spark, value):
+    row = M.with_message(_records(spark, [value])).select("m.*").first()
+    assert tuple(row) == (None, None, None, None, False)
+    day = T.message_quality_report(_records(spark, [value, '{"id":1}'])).first()
+    assert (day.records, day.not_object, day.null_id) == (2, 1, 1)
+    frame = spark.createDataFrame([(1, f"data: {value}", "c")], "frame_id long, frame string, capture string")
+    if value.strip():
+        assert [r.reason for r in I.ingest_rejects(frame).collect()] == ["not_json"]
+
+
 def test_message_decoding(spark):
     values = ['{"id":12,"wiki":"enwiki","timestamp":1704067200,"bot":true}',
               '{"id":null,"wiki":"dewiki","extra":1}',
@@ -47,8 +66,7 @@ def test_message_decoding(spark):
               'not json', '', '[1, "enwiki", 1704067200, true]',
               '{"id":"7","wiki":" ENWIKI ","timestamp":1704067200.5,"bot":1}',
               '{"id":{"a":1},"wiki":true,"timestamp":-1,"bot":false}']
-    got = [tuple(r) for r in _records(spark, values).select(M.decode_message("value").alias("m"))
-           .select("m.*").collect()]
+    got = [tuple(r) for r in M.with_message(_records(spark, values)).select(*DECODED).collect()]
     assert got == [("12", "enwiki", 1704067200, True), (None, "dewiki", None, None),
                    ("3", "frwiki", None, None), ("4", None, None, None), ("5", None, None, None),
                    (None, None, None, None), (None, None, None, None), (None, None, None, None),
@@ -76,7 +94,7 @@ def test_partition_keys(spark, epoch, text, date, hour):
 def test_decoding_undoes_encoding(spark, messages):
     df = spark.createDataFrame(messages, "id bigint, wiki string, timestamp bigint, bot boolean")
     back = df.select(M.encode_message("id", "wiki", "timestamp", "bot").alias("value")) \
-        .select(M.decode_message("value").alias("m")).select("m.*").collect()
+        .transform(M.with_message).select(*DECODED).collect()
     assert [tuple(r) for r in back] == [(None if i is None else str(i), w, t, b) for i, w, t, b in messages]
 
 
@@ -125,8 +143,8 @@ def test_landing_stream_restarts_late_events_and_stray_files(spark, tmp_path):
     assert ("20240101", "00", "enwiki") in ranked and all(d is not None for d, _, _ in ranked)
 
 
-@pytest.mark.parametrize("writers", [None, 2])
-def test_stream_and_batch_landing_agree(spark, tmp_path, writers):
+@pytest.mark.parametrize("rows_per_file", [None, 2])
+def test_stream_and_batch_landing_agree(spark, tmp_path, rows_per_file):
     values = ['{"id":%d,"wiki":"w%d","timestamp":%d,"bot":%s}' % (i, i % 3, 1704067200 + 997 * i,
                                                                    "true" if i % 2 else "false")
               for i in range(40)] + ["", "not json", '{"wiki":"late","timestamp":1600000000}']
@@ -135,11 +153,22 @@ def test_stream_and_batch_landing_agree(spark, tmp_path, writers):
     recs.write.parquet(src)
     lake = str(tmp_path / "lake")
     start_landing(stream_topic(spark, "wiki", records_dir=src), lake, str(tmp_path / "cp"),
-                  available_now=True, writers_per_hour=writers).awaitTermination()
+                  available_now=True, rows_per_file=rows_per_file).awaitTermination()
     assert sorted(map(tuple, read_lake(spark, lake).collect()), key=str) == \
         sorted(map(tuple, landed_rows(recs).collect()), key=str)
 
 
+def test_equal_rows_are_written_by_several_tasks(spark, tmp_path):
+    """Undecodable messages all become the same row of nulls."""
+    rows = landed_rows(_records(spark, ["not json"] * 8000), keep=("offset",))
+    root, compacted = str(tmp_path / "lake"), str(tmp_path / "compacted")
+    write_lake(clustered_by_offset(rows, rows_per_file=1000), root)
+    assert len(read_lake(spark, root).inputFiles()) > 1
+    write_lake(compaction_layout(read_lake(spark, root), rows_per_file=1000), compacted)
+    assert len(read_lake(spark, compacted).inputFiles()) > 1
+    assert read_lake(spark, compacted).where("id is null and date is null").count() == 8000
+
+
 def test_results_do_not_depend_on_input_partitioning(spark, sf001):
     from changelake.jobs.ranking import lake_of
     lake = lake_of(spark, sf001)

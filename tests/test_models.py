@@ -5,6 +5,7 @@ from changelake.functions import hours as H
 from changelake.jobs import models as MJ
 from changelake.jobs.ranking import lake_of
 from changelake.plans import models as M
+from changelake.schemas import LAKE_SCHEMA
 from changelake.tables import read_table
 
 
@@ -82,3 +83,12 @@ def test_unlabelled_changes_are_scored_not_learned(spark):
     out = {r.meta_id: r for r in scored.collect()}
     assert len(out) == 7 and out["m6"].bot is None and 0 <= out["m6"].p_bot <= 1
     assert out["m6"].doubtful is False
+
+
+def test_forecast_of_a_young_lake_and_of_no_wiki(spark):
+    """Two days of lake: the mean is over two days, also for rows without a wiki."""
+    rows = [("1", w, None, None, d, "05") for d in ("20250301", "20250302") for w in (None, "a") for _ in range(10)]
+    lake = spark.createDataFrame(rows, LAKE_SCHEMA)
+    end = H.parse_hour_bound("2025030300")
+    got = {(r.wiki, r.hour): r.forecast for r in M.hourly_volume_forecast(lake, end).collect()}
+    assert len(got) == 48 and got[(None, "05")] == got[("a", "05")] == 10.0 and got[("a", "06")] == 0.0

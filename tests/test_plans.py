@@ -13,6 +13,7 @@ from changelake.plans import ingest as I
 from changelake.plans import lake_reports as L
 from changelake.plans import ranking as R
 from changelake.plans import topic_reports as T
+from changelake.plans.landing import landed_rows
 from changelake.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -90,19 +91,20 @@ def test_event_time_range_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(timestamp,-2147483648)" in p and "LessThanOrEqual(timestamp,2147483647)" in p
 
 
-def test_requested_hours_reach_the_scan_as_partition_filters(spark, partitioned_lake, sf001):
-    from changelake.sources.lake import narrow_to_hours
-    hours = spark.sql("SELECT '20250312' AS date, '16' AS hour UNION ALL SELECT '20250303', '22'")
-    p = plan(narrow_to_hours(partitioned_lake, hours))
-    assert "PartitionFilters: [date" in p and "IN (20250303,20250312)" in p and "2025031216" in p
-    assert narrow_to_hours(partitioned_lake, hours).select("date", "hour").distinct().count() == 2
+def test_run_hours_prune_the_lake(spark, partitioned_lake, sf001):
+    p = plan(R.scheduled_rankings(read_table(spark, sf001, "run_requests"), partitioned_lake))
+    assert "dynamicpruning" in p
 
 
-def test_many_requested_hours_are_joined_instead(spark, partitioned_lake, monkeypatch):
-    from changelake.sources import lake as lake_source
-    hours = spark.sql("SELECT '20250312' AS date, '16' AS hour UNION ALL SELECT '20250303', '22'")
-    literal = lake_source.narrow_to_hours(partitioned_lake, hours)
-    monkeypatch.setattr(lake_source, "MAX_LITERAL_HOURS", 1)
-    joined = lake_source.narrow_to_hours(partitioned_lake, hours)
-    assert "LeftSemi" in plan(joined)
-    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, literal.collect()), key=str)
+@pytest.mark.parametrize("build", [
+    lambda r: landed_rows(r), lambda r: T.dedup_messages(r), lambda r: T.message_quality_report(r),
+    lambda r: T.rerank_late_hours(r), lambda r: T.late_arrivals(r)])
+def test_messages_are_parsed_once(spark, sf001, build):
+    p = build(read_table(spark, sf001, "topic_records"))._jdf.queryExecution().optimizedPlan().toString()
+    assert p.count("from_json(") == 1
+
+
+def test_payloads_are_parsed_once(spark, sf001):
+    frames = read_table(spark, sf001, "feed_frames")
+    for df in (I.ingest_messages(frames), I.ingest_rejects(frames), I.feed_capture_stats(frames)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from changelake.functions import hours as H
 from changelake.jobs import ranking as J
 from changelake.plans import ranking as R
+from changelake.schemas import LAKE_SCHEMA
+from changelake.sinks.export import read_tsv
 from tests.sql_check import assert_matches_sql
 
 
@@ -29,13 +31,34 @@ def test_hourly_top_k_unreadable_argument(spark, sf001):
     ("2025-01-01T00:59:00Z", ("20241231", "23")),
 ])
 def test_previous_hour(spark, arg, expected):
-    assert H.previous_hour_keys(arg) == expected
+    assert H.previous_hour_keys(spark, arg) == expected
     row = spark.range(1).select(
         F.date_format(H.previous_hour_start(F.lit(arg)), "yyyyMMdd").alias("d"),
         F.date_format(H.previous_hour_start(F.lit(arg)), "HH").alias("h")).first()
     assert (row.d, row.h) == expected
 
 
+@pytest.mark.parametrize("arg", [
+    "2025-03-12t17:00", "-2025-03-12T07:00", "+2025-03-12T07:00", " 2025-03-12T07:00", "2025-03-12T7:00", "2025-03-12T25:00",
+    "2025-03-12T07Z", "2025-03-12", "", None])
+def test_unreadable_run_arguments(spark, arg):
+    with pytest.raises(ValueError):
+        H.previous_hour_keys(spark, arg)
+    runs = spark.createDataFrame([(1, arg)], "run_id long, execution_ts string")
+    assert tuple(R.resolve_runs(runs).first()) == (1, None, None, "missing" if arg is None else "unreadable")
+
+
+def test_every_failed_run_is_listed(spark, tmp_path):
+    runs = [(i, "unreadable text") for i in range(25)] + [(30, "2025-03-12T17:00:00")]
+    spark.createDataFrame(runs, "run_id long, execution_ts string").write.parquet(str(tmp_path / "run_requests.parquet"))
+    (spark.createDataFrame([("1", "a", "2025-03-12 16:00:00", True, "20250312", "16")], LAKE_SCHEMA)
+     .write.parquet(str(tmp_path / "lake_changes.parquet")))
+    ranked = J.scheduled_ranking_runs(spark, str(tmp_path), failed_runs_dir=str(tmp_path / "failed"))
+    assert [tuple(r) for r in ranked.collect()] == [(30, "a", 1, "20250312", "16")]
+    failed = read_tsv(spark, str(tmp_path / "failed"), ["run_id", "error"]).collect()
+    assert sorted(int(r.run_id) for r in failed) == list(range(25))
+
+
 def test_range_cut_to_one_hour_equals_single_hour(spark, sf001):
     lake = J.lake_of(spark, sf001)
     one = R.rank_hours(lake, "2025031216", "2025031217")

@@ -2,7 +2,7 @@ import pytest
 
 from changelake.jobs import roster as J
 from changelake.plans import roster as P
-from changelake.sources.text_table import parse_lines
+from changelake.sinks.export import export_tsv, read_tsv
 from tests.sql_check import assert_matches_sql
 
 
@@ -27,9 +27,8 @@ def test_self_join_counts_pairs(spark):
     assert P.cast_numbers(df).where("name = 'sky'").first().height == "3.0"
 
 
-def test_delimited_lines(spark):
-    lines = ["1,ant", '2,"b,c"', "x,dog", "4", "5,\\N", "6,", "", "+7,a,b\r", "2147483648,big", " 8,sp", "-9, pad "]
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
-    got = [tuple(r) for r in parse_lines(df).collect()]
-    assert got == [(1, "ant"), (2, '"b'), (None, "dog"), (4, None), (5, None), (6, ""), (None, None),
-                   (7, "a"), (None, "big"), (None, "sp"), (-9, " pad ")]
+def test_export_keeps_empty_text_and_null_apart(spark, tmp_path):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, " \t "), (4, ' say "hi"\tnow\nplease ')], "n long, name string")
+    export_tsv(df, str(tmp_path / "out"))
+    back = {r.n: r.name for r in read_tsv(spark, str(tmp_path / "out"), ["n", "name"]).collect()}
+    assert back == {"1": "", "2": None, "3": "", "4": 'say "hi"\tnow\nplease'}

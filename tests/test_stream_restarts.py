@@ -5,16 +5,16 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from changelake.jobs.feed import published_with_lineage
+from changelake.plans.topic_reports import topic_offset_gaps
 from changelake.schemas import FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
 from changelake.sources.feed import stream_frames
 from changelake.sources.topic import stream_topic
 from changelake.streaming import counts as SC
-from changelake.streaming.ingest import start_ingest
+from changelake.streaming.ingest import publish_batch, start_ingest
 
 
-def _records(spark, values, first_offset=0):
-    t0 = dt.datetime(2024, 1, 1, 3, 0, 0)
-    rows = [(None, v.encode(), "wiki", 0, first_offset + i, t0, 0) for i, v in enumerate(values)]
+def _records(spark, values, first_offset=0, arrived=dt.datetime(2024, 1, 1, 3, 0, 0)):
+    rows = [(None, v.encode(), "wiki", 0, first_offset + i, arrived, 0) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
 
 
@@ -43,6 +43,19 @@ def test_ingest_resumes_without_resending(spark, tmp_path):
     run()
     got = sorted(r.frame_id for r in published_with_lineage(spark, records).collect())
     assert got == [1, 2, 3, 4, 5]
+    gaps = topic_offset_gaps(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records)).collect()
+    assert [(r.min_offset, r.missing_offsets) for r in gaps] == [(0, 0)] * len(gaps) and gaps
+
+
+def test_a_replayed_batch_keeps_its_offsets(spark, tmp_path):
+    records = str(tmp_path / "records")
+    messages = spark.range(60, numPartitions=3).select(
+        F.col("id").alias("frame_id"), "id", F.lit("w").alias("wiki"), F.lit(0).alias("timestamp"), F.lit(True).alias("bot"))
+    for batch in (0, 1, 1, 2):
+        publish_batch(spark, messages, "wiki", records, batch)
+    gaps = topic_offset_gaps(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(records)).collect()
+    assert sorted((r.partition, r.records, r.min_offset, r.missing_offsets) for r in gaps) == [
+        (0, 60, 0, 0), (1, 60, 0, 0), (2, 60, 0, 0)]
 
 
 def test_running_counts_and_dedup_survive_restarts(spark, tmp_path):
@@ -91,17 +104,40 @@ def test_dedup_with_a_horizon_forgets_old_values(spark, tmp_path):
     assert landed == ["1", "2", "2", "3"]
 
 
-def test_scattered_hours_rank_the_same(spark, tmp_path, monkeypatch):
+def test_scattered_hours_are_ranked(spark, tmp_path):
     from changelake import session as S
     from changelake.jobs.ranking import ranking_table_in
     src = str(tmp_path / "topic")
     rows = [_msg(i, "w%d" % (i % 3), 1704067200 + 3600 * (i % 5)) for i in range(30)]
     _records(spark, rows).write.parquet(f"{src}/p=1")
-    results = []
-    for limit in (SC.MAX_LITERAL_HOURS, 1):
-        monkeypatch.setattr(SC, "MAX_LITERAL_HOURS", limit)
-        table = ranking_table_in(spark, S.fresh_database(spark, "scatter"), location=str(tmp_path / f"r{limit}"))
-        SC.start_hourly_counts(stream_topic(spark, "wiki", records_dir=src), str(tmp_path / f"log{limit}"),
-                               str(tmp_path / f"cp{limit}"), ranking_table=table).awaitTermination()
-        results.append(sorted(map(tuple, spark.table(table).collect()), key=str))
-    assert results[0] == results[1] and len(results[0]) == 15
+    table = ranking_table_in(spark, S.fresh_database(spark, "scatter"), location=str(tmp_path / "r"))
+    SC.start_hourly_counts(stream_topic(spark, "wiki", records_dir=src), str(tmp_path / "counts"),
+                           str(tmp_path / "cp"), ranking_table=table).awaitTermination()
+    assert sorted(r["count"] for r in spark.table(table).collect()) == [2] * 15
+
+
+def test_a_batch_reads_one_version_of_its_days(spark, tmp_path):
+    counts = str(tmp_path)
+    rows = [("a", 1, 24), ("b", 5, 24), ("a", 2, 480)]
+    for version in range(4):
+        changed = [(w, c + version, h) for w, c, h in rows[version % 2:]]
+        for _ in range(2):  # a replayed batch changes nothing
+            current = SC.write_changed_days(spark.createDataFrame(changed, SC.COUNT_SCHEMA), counts, version)
+    assert len({f.split("version=")[1].split("/")[0] for f in current.inputFiles()}) == 1
+    assert {(r.wiki, r.h, r["count"]) for r in SC.read_counts(spark, counts).collect()} == {
+        ("a", 24, 3), ("b", 24, 8), ("a", 480, 5)}
+
+
+def test_messages_dated_ahead_do_not_close_hours(spark, tmp_path):
+    """A message dated 2038 arrives first; the ten that follow are still counted."""
+    src, start = str(tmp_path / "topic"), 1704067200
+    batches = [[_msg(0, "a", 2147480000)], [_msg(i, "a", start + i) for i in range(1, 11)], [_msg(99, "b", start + 90000)]]
+    for n, rows in enumerate(batches):
+        arrived = dt.datetime(2024, 1, 1, 3) + dt.timedelta(days=n // 2)
+        _records(spark, rows, arrived=arrived).write.parquet(f"{src}/p={n}")
+        for begin, name in ((SC.start_watermarked_counts, "counts"), (SC.start_future_messages, "ahead")):
+            begin(stream_topic(spark, "wiki", records_dir=src), str(tmp_path / name),
+                  str(tmp_path / f"cp-{name}")).awaitTermination()
+    counts = {(r.wiki, r["count"]) for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
+    assert ("a", 10) in counts
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "ahead")).collect()] == ["0"]
