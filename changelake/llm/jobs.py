@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from changelake.llm import (decontamination, language_id, ngram_join, personal_data, quality_rules, secret_scan,
                             sharding, source_mix, token_counts, warc)
 from changelake.llm.spans import count_of, joined, of_kinds
-from changelake.llm.tables import stored
+from changelake.llm.tables import stored, use_small_batches
 from changelake.session import fresh_dir
 from changelake.tables import read_table
 
 
+def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Columns of the document table, for operators that look at whole texts."""
+    use_small_batches(spark)
+    return read_table(spark, tables_dir, "documents", list(columns))
+
+
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of the known forms, a digest of their spans, and all spans."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "text")
     found = F.col("secrets")
     return secret_scan.with_secrets(docs).select(
         "doc_id",
@@ -28,7 +34,7 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts of the known forms, a digest of their spans, and all spans."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "text")
     found = F.col("spans")
     return personal_data.personal_data(docs).select(
         "doc_id",
@@ -43,7 +49,7 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     Texts under twenty words, or with over 30% of their words in repeated windows, fail at once;
     the rest is kept if it compresses like prose.
     """
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "text")
     quality = F.col("quality")
     failed = (quality["n_words"] < 20) | (100 * quality["n_repeat_words"] > 30 * quality["n_words"])
     return quality_rules.with_quality(docs).select(
@@ -54,7 +60,7 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of them is held out from learning."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    docs = documents(spark, tables_dir, "doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     return language_id.identified(docs, held_out | F.col("doc_id").isNull()).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
@@ -63,7 +69,7 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
     """Every document's shard, its slot there, and its shard if there were one more."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).select(
+    docs = documents(spark, tables_dir, "doc_id", "text").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"), F.lit("key").alias("law"))
     grown = sharding.placed(docs, sharding.even_tree(shards + 1), region="grown_region", rack="grown_rack",
@@ -74,7 +80,7 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into a mix of the sources at weights 1, 2, 3 in turn."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "source", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "source", "text")
     sized = stored(docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"),
                                F.xxhash64("doc_id", "text").alias("place")), "mix-sizes")
     return source_mix.mixed(sized, source_mix.plan_mix(sized), F.col("place")).select(
@@ -83,7 +89,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of similar documents and its number of links in it."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "text")
     return ngram_join.with_links(docs).select("doc_id", "class_id", "n_links")
 
 
@@ -108,7 +114,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a benchmark item in a document, exact or slightly edited."""
-    return decontamination.leaked_items(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+    return decontamination.leaked_items(documents(spark, tables_dir, "doc_id", "text"),
                                         read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
 
 
@@ -119,7 +125,7 @@ def count_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None =
     folder that TOKENIZER_DIR names.
     """
     ranks = token_counts.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = documents(spark, tables_dir, "doc_id", "text")
     return token_counts.with_token_counts(docs, ranks).select(
         "doc_id", F.col("tokens.total").alias("n_tokens"), F.col("tokens.crossing").alias("n_crossing"),
         F.col("tokens.by_section").alias("line_tokens"))

@@ -174,9 +174,9 @@ def with_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     own = [c for c in docs.columns if c not in ("class_id", "n_links", "first_of_class")]
     kept = stored(docs.select(F.struct(*own).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               sign(F.col(text).cast("binary")).alias("sign")), "ngram-join")
-    signed = kept.where("sign is not null").select("row", "sign.*")
-    sets = stored(signed.groupBy("set_id").agg(F.min("row").alias("node"), F.count("*").alias("copies")),
-                  "ngram-sets")
+    signed = kept.where("sign is not null").select("row", F.col(f"doc.{key}").alias("key"), "sign.*")
+    sets = stored(signed.groupBy("set_id").agg(F.min("row").alias("node"), F.count("*").alias("copies"),
+                                               F.min("key").alias("least_key")), "ngram-sets")
     nodes = signed.join(sets.select(F.col("node").alias("row")), "row", "left_semi")
 
     placed = nodes.select(F.col("row").alias("node"), F.explode("buckets").alias("bucket"))
@@ -204,14 +204,17 @@ def with_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("label").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
 
-    found = (signed.select("row", "set_id").join(sets, "set_id")
-             .join(links, "node", "left").join(classes, "node", "left")
-             .select("row", F.coalesce("component", "node").alias("class"),
-                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    named = (kept.select("row", F.col(f"doc.{key}").alias("key")).join(found, "row", "left")
-             .withColumn("class", F.coalesce("class", "row")))
-    names = named.groupBy("class").agg(F.min("key").alias("class_id"))
-    result = named.drop("key").join(names, "class").select(
-        "row", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("row") == F.col("class")).alias("first_of_class"))
-    return kept.select("row", "doc.*").join(result, "row").select(*own, "class_id", "n_links", "first_of_class")
+    linked = sets.join(classes, "node")
+    names = stored(linked.groupBy("component").agg(F.min("least_key").alias("class_key")), "ngram-classes")
+    # Stored, so that both sides of the join with the rows are plain shuffles, whose large parts Spark can split.
+    known = stored(sets.join(links, "node", "left").join(linked.select("node", "component"), "node", "left")
+                   .join(names, "component", "left").select(
+                       "set_id", F.coalesce("component", "node").alias("first"),
+                       F.when(F.col("component").isNull(), F.col("least_key"))
+                       .otherwise(F.col("class_key")).alias("class_id"),
+                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")), "ngram-known")
+    return kept.select("row", "doc", F.col("sign.set_id").alias("set_id")).join(known, "set_id", "left").select(
+        *(F.col(f"doc.`{c}`").alias(c) for c in own),
+        F.when(F.col("set_id").isNull(), F.col(f"doc.`{key}`")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("row") == F.col("first"), F.lit(True)).alias("first_of_class"))

@@ -6,20 +6,23 @@ files again instead of repeating the scan that made them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changelake.session import fresh_dir, session_conf
 
-#: A batch and what a task makes of it are in memory several times over, beside Spark's own.
-BATCH_BYTES = "8m"
+#: Texts go to Python functions in batches, which are in memory several times over beside Spark's own.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
-
-    Python functions in ``df`` get their rows in batches of BATCH_BYTES.
-    """
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back."""
     path = fresh_dir(df.sparkSession, purpose)
-    with session_conf(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+    with session_conf(df.sparkSession, SMALL_BATCHES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Python functions of this session work in small batches, also in results that are yet to be written."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
