@@ -35,6 +35,8 @@ UNKNOWN = "und"
 
 #: Labelled texts learned from, about so many for each language.
 SAMPLE_PER_LANGUAGE = 400
+#: The sample is small, and every step of learning waits for all its parts.
+SAMPLE_PARTS = 4
 FEATURES = 4096
 REGULARISATION = 0.001
 ITERATIONS = 40
@@ -137,7 +139,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = (labelled.where(draw < share[F.col("lang")])
             .select("lang", families[F.col("lang")].alias("family"), vector(F.col("text").cast("binary")).alias("x"))
             .where("x is not null").select("lang", "family", array_to_vector("x").alias("features"))
-            .coalesce(8).persist())
+            .repartition(SAMPLE_PARTS).persist())
     languages: dict[str, list[str]] = {}
     for r in rows.select("family", "lang").distinct().collect():
         languages.setdefault(r["family"], []).append(r["lang"])
