@@ -11,7 +11,8 @@ from changelake.llm.tables import stored
 def _hooked(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours, hooked to the least node next to it; then every node's smaller ones."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Stored, so that both sides of the join are plain shuffles and Spark can split a node with very many edges.
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "component-least")
     up = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
           .distinct())
     down = up.groupBy("a").agg(F.min("b").alias("least"))
