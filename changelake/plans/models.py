@@ -89,10 +89,14 @@ TRAINING_CHANGES = 200_000
 UNTIL_SETTLED = 1_000_000
 
 
-def train_bot_classifier(features: DataFrame, sample: int = TRAINING_CHANGES) -> PipelineModel:
-    """Fit scaler and logistic regression on about ``sample`` of the changes that carry a bot flag."""
+def train_bot_classifier(features: DataFrame, sample: int = TRAINING_CHANGES,
+                         flagged: int | None = None) -> PipelineModel:
+    """Fit scaler and logistic regression on about ``sample`` of the changes that carry a bot flag.
+
+    ``flagged`` is their number, where it is known more cheaply than by computing all features.
+    """
     labelled = features.where(F.col("label").isNotNull())
-    share = min(1.0, sample / max(1, labelled.count()))
+    share = min(1.0, sample / max(1, labelled.count() if flagged is None else flagged))
     drawn = F.pmod(F.xxhash64("meta_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000)
     labelled = labelled.where(drawn).persist()
     assembler = VectorAssembler(inputCols=BOT_FEATURES, outputCol="_raw")
@@ -124,7 +128,8 @@ def bot_edit_classifier(events: DataFrame, scores_path: str) -> DataFrame:
     The scores are read back from ``scores_path``.
     """
     feats = bot_features(events)
-    score_changes(train_bot_classifier(feats), feats).write.parquet(scores_path)
+    model = train_bot_classifier(feats, flagged=events.where(F.col("bot").isNotNull()).count())
+    score_changes(model, feats).write.parquet(scores_path)
     return events.sparkSession.read.parquet(scores_path)
 
 
