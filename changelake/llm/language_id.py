@@ -39,7 +39,9 @@ SAMPLE_PER_LANGUAGE = 400
 SAMPLE_PARTS = 4
 FEATURES = 4096
 REGULARISATION = 0.001
-ITERATIONS = 40
+#: Learning ends when a step changes the loss by less than this share; that takes some fifty steps.
+SETTLED = 0.001
+MOST_STEPS = 1_000_000
 
 _ANY_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -111,7 +113,7 @@ def _duels(rows: DataFrame, label: str, names: list[str]) -> list[Duel]:
     for first, second in combinations(names, 2):
         pair = rows.where(F.col(label).isin(first, second)).select(
             "features", (F.col(label) == first).cast("double").alias("label"))
-        svm = LinearSVC(maxIter=ITERATIONS, regParam=REGULARISATION, standardization=False).fit(pair)
+        svm = LinearSVC(maxIter=MOST_STEPS, tol=SETTLED, regParam=REGULARISATION, standardization=False).fit(pair)
         fitted.append(Duel(first, second, svm.coefficients.toArray(), svm.intercept))
     return fitted
 
