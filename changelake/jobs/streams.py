@@ -16,6 +16,7 @@ from changelake.sinks.lake import ROWS_PER_FILE
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import stream_topic
 from changelake.streaming import counts as SC
+from changelake.streaming.dedup import read_kept, start_dedup_within
 from changelake.streaming.landing import start_landing
 
 MESSAGE_TOPIC = "wiki"
@@ -80,10 +81,9 @@ def stream_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: s
     """The stream's messages without copies that arrive within ``horizon`` of the kept one."""
     S.use_utc(spark)
     out = S.fresh_dir(spark, "dedup-horizon")
-    SC.start_dedup(record_stream(spark, tables_dir), out, S.fresh_dir(spark, "checkpoint-dedup-horizon"),
-                   horizon=horizon).awaitTermination()
-    return spark.read.schema("arrived timestamp, id string, wiki string, timestamp string, bot boolean, date string, "
-                             "hour string").parquet(out)
+    start_dedup_within(record_stream(spark, tables_dir), out, S.fresh_dir(spark, "checkpoint-dedup-horizon"),
+                       horizon).awaitTermination()
+    return read_kept(spark, out)
 
 
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str,

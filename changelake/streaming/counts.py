@@ -12,13 +12,9 @@ never see a half-written day.  Old versions stay until they are deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changelake.functions import hours as H
 from changelake.functions.messages import with_message
@@ -110,52 +106,16 @@ def current_hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     return hour_keys(read_counts(spark, counts_dir)).select("date", "hour", "wiki", "count")
 
 
-def first_within(records: DataFrame, horizon: str) -> DataFrame:
-    """The records that no kept copy precedes by ``horizon`` or less: ``value`` and ``arrived``.
-
-    A value's first record is kept.  Copies up to and including one horizon
-    later are dropped; the next one after that is kept and starts anew.  The
-    state holds each value's last kept time and forgets it once the horizon
-    and the lateness allowance, as long again, have passed.
-    """
-    span = pd.Timedelta(horizon)
-
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
-        kept = []
-        for arrived in sorted(t for batch in batches for t in batch["timestamp"]):
-            if last is None or arrived - last > span:
-                kept.append(arrived)
-                last = arrived
-        state.update((last.value // 1000,))
-        forget = (last + span).value // 1_000_000 + 1
-        state.setTimeoutTimestamp(max(forget, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"value": [key[0]] * len(kept), "arrived": pd.Series(kept, dtype="datetime64[ns]")})
-
-    return (records.select("value", "timestamp").withWatermark("timestamp", horizon).groupBy("value")
-            .applyInPandasWithState(keep, "value binary, arrived timestamp", "last long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
 def start_dedup(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                interval: str = "5 seconds", horizon: str | None = None) -> StreamingQuery:
+                interval: str = "5 seconds") -> StreamingQuery:
     """Land each distinct message once; the file sink appends only first copies.
 
-    Without ``horizon`` every seen value stays in the checkpointed state
-    store, so a copy is dropped however late it comes, and the state grows
-    with the number of distinct messages.  With ``horizon`` (for example
-    ``"48 hours"``) copies are dropped up to that time after the kept one, as
-    :func:`first_within` says; the state stays bounded, and the rows carry the
-    time at which the message ``arrived``.
+    Every seen value stays in the checkpointed state store, so a copy is
+    dropped however late it comes, and the state grows with the number of
+    distinct messages.  :func:`changelake.streaming.dedup.start_dedup_within`
+    forgets messages after a while.
     """
-    if horizon is None:
-        rows = landed_rows(records.dropDuplicates(["value"]))
-    else:
-        rows = landed_rows(first_within(records, horizon), keep=("arrived",))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    writer = (landed_rows(records.dropDuplicates(["value"])).writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now, interval).start()
 

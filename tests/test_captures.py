@@ -15,7 +15,7 @@ from changelake.plans import captures as E
 from changelake.schemas import FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
 from changelake.sinks import catalog as C
 from changelake.sources.topic import stream_topic
-from changelake.streaming import counts as SC
+from changelake.streaming.dedup import read_kept, start_dedup_within
 from tests.sql_check import assert_matches_sql
 
 T0 = dt.datetime(2025, 3, 3, 10, 0, 30)
@@ -98,6 +98,6 @@ def test_copies_return_after_the_horizon(spark, tmp_path):
         rows = [(None, f'{{"id":"{v}"}}'.encode(), "wiki", 0, i, dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), 0)
                 for i, (v, h) in enumerate(part)]
         spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(f"{src}/p={n}")
-        SC.start_dedup(stream_topic(spark, "wiki", records_dir=src), out, str(tmp_path / "cp"), horizon="48 hours").awaitTermination()
-    got = spark.read.parquet(out).collect()
+        start_dedup_within(stream_topic(spark, "wiki", records_dir=src), out, str(tmp_path / "cp")).awaitTermination()
+    got = read_kept(spark, out).collect()
     assert sorted((r.id, int((r.arrived - dt.datetime(2025, 1, 1)).total_seconds() // 3600)) for r in got) == expected

@@ -10,6 +10,7 @@ from changelake.schemas import FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
 from changelake.sources.feed import stream_frames
 from changelake.sources.topic import stream_topic
 from changelake.streaming import counts as SC
+from changelake.streaming.dedup import read_kept, start_dedup_within
 from changelake.streaming.ingest import publish_batch, start_ingest
 
 
@@ -89,18 +90,18 @@ def test_dedup_with_a_horizon_forgets_old_values(spark, tmp_path):
                               TOPIC_RECORD_SCHEMA).write.parquet(f"{src}/p={part}")
 
     def run():
-        SC.start_dedup(stream_topic(spark, "wiki", records_dir=src), out, cp, horizon="1 hour").awaitTermination()
+        start_dedup_within(stream_topic(spark, "wiki", records_dir=src), out, cp, "1 hour").awaitTermination()
 
     m1, m2, m3 = _msg(1, "a", 1704067200), _msg(2, "b", 1704067200), _msg(3, "c", 1704067200)
     portion(1, [(m1, 0, t0), (m1, 1, t0 + dt.timedelta(minutes=10)), (m2, 2, t0)])
     run()
-    # a copy of m1 within the hour is dropped; m3 a day later moves the watermark on
+    # a copy of m1 within the hour is dropped; m3 comes a day later
     portion(2, [(m1, 3, t0 + dt.timedelta(minutes=30)), (m3, 4, t0 + dt.timedelta(days=1))])
     run()
-    # m2's entry has left the state by now, so a copy two days later lands again
+    # m2 is forgotten by now, so a copy two days later lands again
     portion(3, [(m2, 5, t0 + dt.timedelta(days=2))])
     run()
-    landed = sorted(r.id for r in spark.read.parquet(out).select("id").collect())
+    landed = sorted(r.id for r in read_kept(spark, out).select("id").collect())
     assert landed == ["1", "2", "2", "3"]
 
 
