@@ -43,7 +43,6 @@ REGULARISATION = 0.001
 SETTLED = 0.001
 MOST_STEPS = 1_000_000
 
-_ANY_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _SPACES = re.compile(rb" +")
 
@@ -53,7 +52,7 @@ def features(text: bytes) -> np.ndarray | None:
     letters = _SPACES.sub(b" ", b" " + text.translate(_LETTERS) + b" ")
     if len(letters) < 3 or letters.isascii() and letters.isspace():
         return None
-    if not any(97 <= c <= 122 for c in letters[:64]) and not _ANY_LETTER.search(text.decode("utf-8", "replace")):
+    if not any(97 <= c <= 122 for c in letters[:64]) and not any(map(str.isalpha, text.decode("utf-8", "replace"))):
         return None
     codes = np.frombuffer(letters, np.uint8).astype(np.uint32)
     trigrams = (codes[:-2] << np.uint32(16)) | (codes[1:-1] << np.uint32(8)) | codes[2:]

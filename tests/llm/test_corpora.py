@@ -234,13 +234,33 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 def test_texts_without_letters_have_no_language(spark):
     model = language_id.LanguageModel({"xx": ["xx"]}, [], {"xx": []})
-    df = spark.createDataFrame([(t,) for t in (None, "", "12 !?", "…—", "ab", "字")], "text string")
+    df = spark.createDataFrame([(t,) for t in (None, "", "12 !?", "…—", "½ ²①", "ab", "字")], "text string")
     assert [r[0].lang for r in df.select(language_id.predicted_language(model, F.col("text"))).collect()] == \
-        ["und"] * 4 + ["xx"] * 2
+        ["und"] * 5 + ["xx"] * 2
     nothing = language_id.identified(df.withColumn("lang", F.lit(None).cast("string")))
     assert {r.language.lang for r in nothing.collect()} == {"und"}
 
 
+def test_empty_tables_give_empty_results(spark, odd, tmp_path):
+    for table in ("documents", "pages"):
+        spark.read.parquet(f"{odd}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    spark.read.parquet(f"{odd}/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for job in (jobs.scan_secrets, jobs.scan_personal_data, jobs.rate_quality, jobs.identify_languages,
+                jobs.shard_documents, jobs.mix_sources, jobs.join_similar_documents, jobs.archive_pages,
+                jobs.find_benchmark_leaks, jobs.count_tokens, corpus_pipeline.run):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_repeated_and_null_rows_all_come_back(spark, odd, tmp_path):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    blank = docs.limit(40).select(*(F.lit(None).cast(kind).alias(c) for c, kind in docs.dtypes))
+    docs.unionByName(docs.limit(60)).unionByName(blank).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = docs.count() + 60 + 40
+    for job in (jobs.scan_secrets, jobs.scan_personal_data, jobs.rate_quality, jobs.identify_languages,
+                jobs.shard_documents, jobs.mix_sources, jobs.join_similar_documents, jobs.count_tokens):
+        assert job(spark, str(tmp_path)).count() == expected, job.__name__
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("size", F.lit("mine"))
     columns = docs.columns
