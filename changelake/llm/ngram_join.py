@@ -1,10 +1,11 @@
 """Joining documents whose word n-gram sets overlap: MinHash banding, then exact Jaccard similarity.
 
 1. Each text gets MinHash values, cut into bands; bands and rows are chosen for a target recall.
-2. Texts meet on equal band hashes.  In each bucket all point to its least text, so a bucket of any
-   size gives as many candidates as it has texts.
-3. Candidates that cannot belong together by their MinHash values are cut; what stays connected
-   forms small neighbourhoods that hold every true pair.
+2. Texts meet on equal band hashes.  In each bucket all are compared with its least text, by their
+   MinHash values.  Where some are too far from it, the texts not close to it are also compared with
+   each other, so that a family of half-similar texts does not hide the near copies in it.
+3. Pairs that cannot belong together are cut; what stays connected forms small neighbourhoods that
+   hold every true pair that met.
 4. Within a neighbourhood all pairs are compared on their full n-gram sets, in blocks of bounded
    size.  Only counts and component labels leave a block, never the pairs.
 
@@ -32,8 +33,12 @@ SIMILARITY = 0.8
 #: Share of the pairs at exactly SIMILARITY that meet in a bucket; nearer pairs meet more surely.
 RECALL = 0.999
 MOST_HASHES = 150
-#: Candidates whose estimated similarity is lower by more than this are cut (six standard errors and more).
+#: Texts whose estimated similarity is lower by more than this are cut from their bucket's least text; pairs among
+#: the others may be lower by half of it (four standard errors and more).
 SLACK = 0.3
+#: Texts this close to the least text need no other comparison.  The shares of differing MinHash values obey the
+#: triangle inequality, so whatever is similar to such a text is not cut from the least text either.
+CLOSE = 1 - SLACK / 2
 #: Texts on either side of a compared block, and n-grams compared at once: about so many occurrences, so many columns.
 BLOCK = 512
 OCCURRENCES = 500_000
@@ -130,6 +135,32 @@ def least_reachable(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def agreeing(sketches: np.ndarray, share: float) -> np.ndarray:
+    """Which rows have at least this share of equal values, as a square of booleans."""
+    least = share * sketches.shape[1] - 1e-6
+    return np.stack([np.count_nonzero(sketches == one, axis=1) >= least for one in sketches])
+
+
+def compare_sketches(share: float):
+    """Rows of (bucket, block, block, node, sketch), equal buckets and blocks together, to edges (a, b)."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        a, b = [], []
+        for _, members in groupby(rows, key=lambda row: row[:3]):
+            nodes, sketches = zip(*(row[3:] for row in members))
+            nodes = np.array(nodes)
+            near = agreeing(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(nodes), -1), share)
+            label = least_reachable(near, nodes)
+            a += nodes[label < nodes].tolist()
+            b += label[label < nodes].tolist()
+            if len(a) > OCCURRENCES:
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                a, b = [], []
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
 def compare_blocks(words: int, similarity: float):
     """Rows of (task, block, node, copies, text), tasks together, to (node, links, label)."""
     out = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("label", pa.int64())])
@@ -149,6 +180,26 @@ def compare_blocks(words: int, similarity: float):
     return compare
 
 
+def _near_in_buckets(left: DataFrame, sketches: DataFrame, share: float) -> DataFrame:
+    """Edges (``a``, ``b``) that connect the texts of each bucket by the given share of equal MinHash values.
+
+    ``left`` has the texts not close to their bucket's least text, and whether they were ``cut`` from
+    it.  Where none was, that text connects them all.
+    """
+    # Stored, so that both sides of the join are plain shuffles and Spark can split a bucket with very many texts.
+    mixed_buckets = stored(left.groupBy("bucket").agg(F.count("*").alias("texts"), F.max("cut").alias("cut"))
+                           .where("cut and texts > 1")
+                           .select("bucket", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")), "ngram-buckets")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (left.join(mixed_buckets, "bucket").join(sketches.withColumnRenamed("row", "node"), "node")
+            .select("bucket", "node", "sketch", block.alias("block"),
+                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "node", "sketch")
+            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+            .mapInArrow(compare_sketches(share), "a long, b long"))
+
+
 def with_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
                similarity: float = SIMILARITY) -> DataFrame:
     """Every row of ``docs`` with its similar documents: all columns, stored, and three more.
@@ -182,12 +233,18 @@ def with_links(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     placed = nodes.select(F.col("row").alias("node"), F.explode("buckets").alias("bucket"))
     shared = (placed.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("bucket", "least"))
-    candidates = placed.join(shared, "bucket").where("node > least").select("node", "least").distinct()
+    candidates = (placed.join(shared, "bucket").where("node > least").groupBy("node", "least")
+                  .agg(F.collect_list("bucket").alias("buckets")))
     sketches = nodes.select("row", "sketch")
-    near = (candidates.join(sketches.select(F.col("row").alias("node"), F.col("sketch").alias("one")), "node")
-            .join(sketches.select(F.col("row").alias("least"), F.col("sketch").alias("other")), "least")
-            .where(agreement("one", "other") >= similarity - SLACK)
-            .select(F.col("node").alias("a"), F.col("least").alias("b")))
+    met = stored(candidates.join(sketches.select(F.col("row").alias("node"), F.col("sketch").alias("one")), "node")
+                 .join(sketches.select(F.col("row").alias("least"), F.col("sketch").alias("other")), "least")
+                 .withColumn("agreement", agreement("one", "other"))
+                 .select("node", "least", "agreement", F.when(F.col("agreement") < CLOSE, F.col("buckets"))
+                         .alias("buckets")), "ngram-candidates")
+    cut = F.col("agreement") < similarity - SLACK
+    near = met.where(~cut).select(F.col("node").alias("a"), F.col("least").alias("b")).unionByName(
+        _near_in_buckets(met.select("node", cut.alias("cut"), F.explode("buckets").alias("bucket")), sketches,
+                         similarity - SLACK / 2))
     hoods = stored(connected_components(near), "ngram-neighbourhoods")
 
     blocks = hoods.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

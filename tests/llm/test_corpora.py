@@ -82,6 +82,30 @@ def test_links_against_all_pairs(spark, monkeypatch, block):
     assert Counter(classes[n] for n, r in found.items() if r.first_of_class) == Counter(set(classes.values()))
 
 
+def test_near_copies_in_a_family_of_half_similar_texts(spark, monkeypatch):
+    signatures = ngram_join.signatures
+
+    def in_one_bucket(*args):
+        return (found and found | {"buckets": [0]} for found in signatures(*args))
+
+    monkeypatch.setattr(ngram_join, "signatures", in_one_bucket)
+    monkeypatch.setattr(ngram_join, "BLOCK", 20)
+    generator = random.Random(3)
+    pool = [words(generator, 20, 5000) for _ in range(20)]
+    texts = [[w for n in sorted(generator.sample(range(20), 10)) for w in pool[n]] for _ in range(60)]
+    for text in texts[-20:]:
+        copy = list(text)
+        for _ in range(3):
+            copy[generator.randrange(len(copy))] = "new"
+        texts.append(copy)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    links = Counter(n for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+                    if len(a & b) >= 0.8 * len(a | b) - 1e-9 for n in (i, j))
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in ngram_join.with_links(df).collect()}
+    assert sum(links.values()) >= 30 and found == {i: links[i] for i in range(len(texts))}
+
+
 def test_edit_distance_to_the_nearest_part():
     generator = random.Random(6)
     for _ in range(200):
