@@ -5,7 +5,7 @@ Seats in the mix go to sources one by one to the highest quotient target / (2k +
 being the seats a source has so far (Sainte-Laguë).  The mix is written in shards; since
 that sequence does not depend on its length, each shard takes the next stretch of it, and
 whole numbers of blocks come out for every shard and source.  A source fills its seats
-with its own blocks in order from a seeded start, going round again when they run out.
+with its own words in order from a seeded start, going round again when they run out.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from changelake.llm.ranges import with_offsets
 
 #: No source, and so no document, counts more often than this.
 MOST_PASSES = 3
-#: Blocks in the mix for each source, on average: the finer, the nearer to the targets.
+#: Blocks in the mix for the source with the smallest target: the finer, the nearer to the targets.  Where that
+#: target has fewer words, every word is a block.
 BLOCKS_PER_SOURCE = 2000
 SHARDS = 16
 
@@ -83,7 +84,7 @@ def plan_mix(sized: DataFrame, size: str = "size", source: str = "source", cycle
               .orderBy(F.asc_nulls_last("source")).collect())
     sizes = [r["words"] or 0 for r in totals]
     targets = capped_targets(sizes, [cycle[i % len(cycle)] for i in range(len(sizes))])
-    block = max(1, sum(sizes) // (BLOCKS_PER_SOURCE * max(1, len(sizes))))
+    block = max(1, int(min((t for t in targets if t > 0), default=0)) // BLOCKS_PER_SOURCE)
     seats = round(sum(sizes) / block)
     upto = [apportioned(targets, seats * s // shards) for s in range(shards + 1)]
     return [Share(r["source"], n, t, block, tuple(b[i] - a[i] for a, b in zip(upto, upto[1:])))
@@ -102,12 +103,11 @@ def mixed(sized: DataFrame, shares: list[Share], order: Column, size: str = "siz
     rows = []
     for number, share in enumerate(shares):
         blocks = -(-share.words // share.block_words)
-        drawn = min(sum(share.blocks), MOST_PASSES * blocks)
-        rounds, rest = divmod(drawn, blocks) if blocks else (0, 0)
-        first = (seed * 7919 + number * 104729) % blocks if blocks else 0
-        rows.append((share.source, number, share.words, share.target, rounds,
-                     first * share.block_words, (first + rest) * share.block_words,
-                     max(0, first + rest - blocks) * share.block_words))
+        drawn = min(sum(share.blocks) * share.block_words, MOST_PASSES * share.words)
+        rounds, rest = divmod(drawn, share.words) if blocks else (0, 0)
+        first = (seed * 7919 + number * 104729) % blocks * share.block_words if blocks else 0
+        rows.append((share.source, number, share.words, share.target, rounds, first,
+                     min(first + rest, share.words), max(0, first + rest - share.words)))
     plan = sized.sparkSession.createDataFrame(
         rows, "name string, number int, source_size long, target double, rounds long, low long, high long, again long")
     own = [c for c in sized.columns if c not in ("source_size", "target", "taken", "copies")]

@@ -187,6 +187,20 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mix.plan_mix(df.limit(0)) == []
 
 
+def test_small_sources_reach_their_targets_beside_large_ones(spark):
+    rows = [(i, "large", 300_000) for i in range(100)] + [(100 + i, "small", 100) for i in range(10)]
+    rows += [(200 + i, "some", 1125) for i in range(7)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    shares = source_mix.plan_mix(df)
+    mixed = source_mix.mixed(df, shares, F.xxhash64("doc_id")).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.source] += r.taken
+    assert {s.source: s.target for s in shares if s.source != "large"} == {"small": 3000, "some": 23625}
+    assert all(abs(taken[s.source] - s.target) <= 2 * s.block_words for s in shares)
+    assert all(r.copies == 3 for r in mixed if r.source != "large")
+
+
 def placements(df, tree):
     return {r.doc_id: (r.region, r.rack, r.shard) for r in sharding.placed(df, tree).collect()}
 
