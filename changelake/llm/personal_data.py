@@ -4,8 +4,9 @@ Known forms are e-mail and IP addresses, payment cards and phone numbers.  They
 serve as seeds: the words around them are patterns, and a pattern whose fillings are
 mostly known identifiers betrays the unknown ones too ("customer number _ expires").
 Patterns and their fillings form a graph that Spark scores in rounds.  A pattern's
-confidence is the mean confidence of its distinct fillings; seeds count 1, an unknown
-filling counts DISCOUNT times its best pattern.  That factor makes the scores settle.
+confidence is the mean confidence of its distinct fillings.  Seeds count 1.  A filling of
+a trusted pattern is found and counts FOUND from then on, so it can betray further
+patterns; any other counts DISCOUNT times its best pattern.  Scores only rise, so they settle.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ NEIGHBOURHOOD = 60
 #: A pattern needs this many different fillings, and this confidence, to find new identifiers.
 MIN_FILLINGS = 3
 MIN_CONFIDENCE = 0.8
+FOUND = 0.95
 DISCOUNT = 0.5
 #: Scores have settled when none moves by more than this.
 SETTLED = 0.01
@@ -134,7 +136,8 @@ def score_patterns(links: DataFrame) -> DataFrame:
                   .agg(F.max("confidence").alias("best")))
         scored = stored(graph.join(values, "value").select(
             "pattern", "value", "seed", F.col("trust").alias("before"),
-            F.when(F.col("seed"), 1.0).otherwise(DISCOUNT * F.col("best")).alias("trust")), "pattern-graph")
+            F.when(F.col("seed"), 1.0).when(F.col("best") >= MIN_CONFIDENCE, FOUND)
+            .otherwise(DISCOUNT * F.col("best")).alias("trust")), "pattern-graph")
         moved = scored.agg(F.max(F.abs(F.col("trust") - F.col("before")))).first()[0]
         graph = scored.drop("before")
         if moved is None or moved <= SETTLED:
