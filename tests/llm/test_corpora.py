@@ -309,3 +309,10 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     last = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert last.columns == [*columns, "region", "rack", "shard", "slot"] and last.count() == docs.count()
     assert docs.where("text is null").count() == 0
+
+
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    texts = ["plain words", "слова", "12 + 3", "", None]
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_language(spark, df, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1} and kept.columns == df.columns
