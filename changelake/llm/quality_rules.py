@@ -3,8 +3,8 @@
 Repetitive text compresses far better than prose, random strings far worse.  How
 far depends on the length, so the limits of the zstandard ratio (compressed to
 original bytes) come in bands of length.  Whole documents are judged by their
-band; long ones also by fixed chunks, so that a repetitive or random half cannot
-hide behind a good one.
+band; long ones also by fixed chunks, so that a repetitive or random stretch cannot
+hide behind good prose.  Hexadecimal digits compress about as well as prose and pass.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ BANDS = (
     (32000, 0.36, 0.55), (64000, 0.33, 0.55), (128000, 0.28, 0.55),
 )
 CHUNK_BYTES = 4096
-#: A document is rejected when more than this share of its chunks lies outside their band.
-BAD_CHUNKS = 0.5
+#: A shorter rest belongs to the chunk before: the ratio of a few bytes says nothing.
+LEAST_CHUNK = 100
+#: A document is rejected when more than this share of its chunks lies outside their band: below fifty, one is enough.
+BAD_CHUNKS = 0.02
 LEVEL = 3
 
 REPEAT_WINDOW = 8
@@ -62,14 +64,23 @@ def limits(n_bytes: int) -> tuple[float, float]:
     return next((low, high) for at, low, high in reversed(BANDS) if n_bytes >= at)
 
 
+def chunks_of(text: bytes) -> list[bytes]:
+    """The text in chunks of CHUNK_BYTES, the last one shorter or a little longer."""
+    starts = range(0, max(1, len(text) - LEAST_CHUNK + 1), CHUNK_BYTES)
+    return [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])] if text else []
+
+
 def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> dict:
     def ratio(part: bytes) -> float:
         return len(compressor.compress(part)) / len(part)
 
+    def is_bad(part: bytes) -> bool:
+        low, high = limits(len(part))
+        return not low <= ratio(part) <= high
+
     words, repeats = repeated_words(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    low, high = limits(CHUNK_BYTES)
+    chunks = chunks_of(text)
     continued = len(text) - len(text.translate(None, bytes(range(0x80, 0xC0))))
     return {
         "n_words": words,
@@ -80,7 +91,7 @@ def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> dict:
         "n_bytes": len(text),
         "ratio": ratio(text) if text else None,
         "n_chunks": len(chunks),
-        "n_bad_chunks": sum(not low <= ratio(c) <= high for c in chunks) if len(chunks) > 1 else 0,
+        "n_bad_chunks": sum(map(is_bad, chunks)) if len(chunks) > 1 else 0,
     }
 
 
@@ -89,8 +100,8 @@ def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") ->
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, lines with a word
     that equal an earlier line; ``n_repeat_words``, words in repeated windows of eight; ``n_bytes``;
-    ``ratio``, compressed to original size, null without text; ``n_chunks``, whole chunks of
-    CHUNK_BYTES, and ``n_bad_chunks``, those outside their band where there are several.  A null text
+    ``ratio``, compressed to original size, null without text; ``n_chunks``, chunks of CHUNK_BYTES
+    and the rest, and ``n_bad_chunks``, those outside their band where there are several.  A null text
     counts as empty: all zero.  A column named ``into`` is replaced; rows are kept one for one.
     """
     @F.arrow_udf(_SCHEMA)
@@ -102,7 +113,7 @@ def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") ->
 
 
 def well_compressed(quality: Column) -> Column:
-    """Whether the compression ratios are those of prose: the whole document's in its band, and most chunks'."""
+    """Whether the compression ratios are those of prose: the whole document's in its band, and nearly all chunks'."""
     inside = F.lit(False)
     for (at, low, high), until in zip(BANDS, [b[0] for b in BANDS[1:]] + [2**62]):
         inside = inside | ((quality["n_bytes"] >= at) & (quality["n_bytes"] < until)
