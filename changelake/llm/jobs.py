@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import (decontamination, language_id, ngram_join, personal_data, quality_rules, secret_scan,
-                            sharding, source_mix, token_counts, warc)
+from changelake.llm import (centroid_clusters, collocations, decontamination, language_id, ngram_join, personal_data,
+                            quality_rules, secret_scan, sharding, source_mix, suffix_dedup, token_counts, warc)
 from changelake.llm.spans import count_of, joined, of_kinds
 from changelake.llm.tables import stored, use_small_batches
 from changelake.session import fresh_dir
@@ -129,3 +129,31 @@ def count_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None =
     return token_counts.with_token_counts(docs, ranks).select(
         "doc_id", F.col("tokens.total").alias("n_tokens"), F.col("tokens.crossing").alias("n_crossing"),
         F.col("tokens.by_section").alias("line_tokens"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size, what is removed because an earlier one has it, and a digest of the rest."""
+    return suffix_dedup.without_repeats(documents(spark, tables_dir, "doc_id", "text")).select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str, clusters: int = 40, rounds: int = 5,
+                       dimensions: int = 64, seed: int = 2) -> DataFrame:
+    """Every usable embedding's cluster and squared distance, with sums over its cluster and over all."""
+    vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = centroid_clusters.clustered(vectors, order, clusters, rounds, dimensions)
+    found = stored(found.select("vec_id", "cluster", "distance"), "vector-clusters")
+    texts = F.array(*(F.lit(",".join(map(str, c))) for c in centroids)).cast("array<string>")
+    # At most one row a cluster.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.crossJoin(F.broadcast(sums.agg(F.sum("cluster_inertia").alias("inertia"))))
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.get(texts, F.col("cluster")), 256).alias("centroid_sha256"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(documents(spark, tables_dir, "lang", "text"))
