@@ -6,9 +6,10 @@ keep the text of a JSON string or number; ``timestamp`` must be a JSON
 integer in signed 32-bit range; ``bot`` must be a JSON boolean; anything
 else is null.  A value that is not one JSON object decodes to four nulls.
 
-``id`` and ``wiki`` are parsed as VARIANT so their JSON type can be checked
-without a second parse; all of it stays inside the JVM.  Numbers among them
-come out in VARIANT's text form: ``1.50`` reads ``1.5``.
+``id`` and ``wiki`` are parsed as VARIANT so their JSON type can be checked;
+all of it stays inside the JVM.  VARIANT keeps the value of a number, not its
+text (``1.50`` reads ``1.5``), so the few messages with other numbers than plain
+integers are parsed a second time, with their numbers as strings.
 """
 
 from __future__ import annotations
@@ -22,12 +23,20 @@ MESSAGE_PARSE_SCHEMA = "id variant, wiki variant, timestamp bigint, bot boolean"
 DECODED_COLUMNS = ["id", "wiki", "timestamp", "bot"]
 
 
-def _string_or_number_text(v: Column) -> Column:
-    """Text of a VARIANT holding a JSON string or number, else null."""
-    t = F.schema_of_variant(v)
-    is_text = (t == F.lit("STRING")) | (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) \
-        | t.startswith("DECIMAL")
-    return F.when(is_text, F.variant_get(v, "$", "string"))
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# What comes before a number: anything but digits and minus signs, and whole strings.  \G starts where the last match
+# ended, so that digits inside a string are never taken for a number.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _string_or_number_text(v: Column, field: str, text: Column) -> Column:
+    """The text of a JSON string or number, else null; ``v`` is the ``field`` of the object in ``text`` as VARIANT."""
+    t, value = F.schema_of_variant(v), F.variant_get(v, "$", "string")
+    quoted = F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), f"{field} string", STRICT_JSON)
+    is_other_number = (t == "DOUBLE") | t.startswith("DECIMAL") | ((t == "BIGINT") & (value == "0"))
+    return F.when(is_other_number, quoted[field]).when(t.isin("STRING", "BIGINT"), value)
 
 
 def value_text(value: Column | str) -> Column:
@@ -35,23 +44,21 @@ def value_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
-# JSON as the standard has it: no single quotes, no NaN.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def with_json_object(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
     """Add ``text`` parsed as one JSON object with the fields of ``schema``, or null if it is not one.
 
     The text is parsed as the first element of an array that a marker closes,
     so more text after the object, or a second object, shows up as a changed
-    array.  ``explode`` of a single value keeps its row and stops the
-    optimizer from repeating the parse in every expression that uses it.
+    array.  The marker is a hash of the text, which no text can hold by design.
+    ``explode`` of a single value keeps its row and stops the optimizer from
+    repeating the parse in every expression that uses it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(', {"_closed": true}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{schema}, _closed boolean>>", STRICT_JSON)
+    marker = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(', {"_closed": '), marker.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, _closed bigint>>", STRICT_JSON)
     elements = F.col("_elements")
     return (df.select("*", F.explode(F.array(parsed)).alias("_elements"))
-            .withColumn(into, F.when((F.size(elements) == 2) & F.get(elements, F.lit(1))["_closed"],
+            .withColumn(into, F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))["_closed"] == marker),
                                      F.get(elements, F.lit(0))))
             .drop("_elements"))
 
@@ -65,8 +72,8 @@ def with_message(records: DataFrame, into: str = "m") -> DataFrame:
     m = F.col("_message")
     return (with_json_object(records, value_text("value"), MESSAGE_PARSE_SCHEMA, "_message")
             .withColumn(into, F.struct(
-                _string_or_number_text(m["id"]).alias("id"),
-                _string_or_number_text(m["wiki"]).alias("wiki"),
+                _string_or_number_text(m["id"], "id", value_text("value")).alias("id"),
+                _string_or_number_text(m["wiki"], "wiki", value_text("value")).alias("wiki"),
                 int32_epoch(m["timestamp"]).alias("timestamp"),
                 m["bot"].alias("bot"),
                 m.isNotNull().alias("is_object")))

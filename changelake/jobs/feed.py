@@ -14,7 +14,7 @@ from changelake.plans.ranking import rank_hours
 from changelake.sinks.topic import offsets_after, publish_messages
 from changelake.sources.feed import stream_frames
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import read_topic, stream_topic
+from changelake.sources.topic import partition_count, read_topic, stream_topic
 from changelake.streaming.ingest import start_ingest
 from changelake.tables import read_table, table_path
 
@@ -69,7 +69,8 @@ def feed_to_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.use_utc(spark)
     frames = stream_frames(spark, tables_dir, glob="feed_frames.parquet")
     records, _ = run_ingest(spark, frames)
-    lake_root = land_stream_to_lake(spark, stream_topic(spark, MESSAGE_TOPIC, records_dir=records))
+    partitions = partition_count(read_topic(spark, MESSAGE_TOPIC, records_path=records))
+    lake_root = land_stream_to_lake(spark, stream_topic(spark, MESSAGE_TOPIC, records_dir=records), partitions)
     return publish_rankings_to_fresh_table(spark, rank_hours(read_lake(spark, lake_root)))
 
 

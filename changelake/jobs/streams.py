@@ -14,10 +14,11 @@ from changelake import session as S
 from changelake.jobs.ranking import ranking_table_in
 from changelake.sinks.lake import ROWS_PER_FILE
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import stream_topic
+from changelake.sources.topic import partition_count, read_topic, stream_topic
 from changelake.streaming import counts as SC
 from changelake.streaming.dedup import read_kept, start_dedup_within
 from changelake.streaming.landing import start_landing
+from changelake.tables import table_path
 
 MESSAGE_TOPIC = "wiki"
 
@@ -27,26 +28,29 @@ def record_stream(spark: SparkSession, tables_dir: str, topic: str = MESSAGE_TOP
     return stream_topic(spark, topic, records_dir=tables_dir, glob="topic_records.parquet")
 
 
-def land_stream_to_lake(spark: SparkSession, records: DataFrame, lake_root: str | None = None,
-                        checkpoint: str | None = None,
-                        rows_per_file: int | None = ROWS_PER_FILE) -> str:
-    """Land a record stream until caught up; returns the lake root.
+def land_stream_to_lake(spark: SparkSession, records: DataFrame, partitions: int,
+                        rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Land the record stream of a topic with ``partitions`` in a new lake until caught up; returns the lake root.
 
     Record files are read by few tasks; clustering each micro-batch by hour
     spreads the lake writes over the cluster.
     """
     S.use_utc(spark)
-    root = lake_root or S.fresh_dir(spark, "lake")
-    cp = checkpoint or S.fresh_dir(spark, "checkpoint-landing")
-    start_landing(records, root, cp, available_now=True,
-                  rows_per_file=rows_per_file).awaitTermination()
+    root = S.fresh_dir(spark, "lake")
+    start_landing(records, root, S.fresh_dir(spark, "checkpoint-landing"), available_now=True,
+                  rows_per_file=rows_per_file, partitions=partitions).awaitTermination()
     return root
 
 
+def land_topic(spark: SparkSession, tables_dir: str) -> str:
+    """Land the record table of a jobs folder in a new lake; returns the lake root."""
+    retained = read_topic(spark, MESSAGE_TOPIC, records_path=table_path(tables_dir, "topic_records"))
+    return land_stream_to_lake(spark, record_stream(spark, tables_dir), partition_count(retained))
+
+
 def land_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every record of topic ``wiki`` in a new lake; return the lake read back."""
-    root = land_stream_to_lake(spark, record_stream(spark, tables_dir))
-    return read_lake(spark, root)
+    return read_lake(spark, land_topic(spark, tables_dir))
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from changelake.plans import topic_reports as T
 from changelake.sinks.catalog import publish_partitions
 from changelake.sinks.lake import clustered_by_offset, write_lake
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import read_topic
+from changelake.sources.topic import partition_count, read_topic
 from changelake.tables import read_table, table_path
 
 MESSAGE_TOPIC = "wiki"
@@ -66,8 +66,9 @@ def reland_from_topic(spark: SparkSession, tables_dir: str, lake_root: str | Non
     """
     S.use_utc(spark)
     root = lake_root or S.fresh_dir(spark, "lake")
-    rows = L.landed_rows(topic_records(spark, tables_dir), keep=("offset",))
-    write_lake(clustered_by_offset(rows), root)
+    records = topic_records(spark, tables_dir)
+    rows = L.landed_rows(records, keep=("partition", "offset"))
+    write_lake(clustered_by_offset(rows, partition_count(records)), root)
     return read_lake(spark, root)
 
 

@@ -162,7 +162,8 @@ def daily_editor_sketches(events: DataFrame, lg_k: int = EDITOR_SKETCH_LG_K) ->
     """
     rows = timed(events).where(F.col("wiki").isNotNull() & F.col("user").isNotNull())
     agg = (rows.withColumn("_d", _day_index()).groupBy("wiki", "_d")
-           .agg(F.hll_sketch_agg("user", lg_k).alias("sketch")))
+           # A sketch skips empty strings, so every name gets a character in front.
+           .agg(F.hll_sketch_agg(F.concat(F.lit("@"), "user"), lg_k).alias("sketch")))
     return agg.select("wiki", _date_of_day("_d").alias("date"), "sketch")
 
 

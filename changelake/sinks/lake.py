@@ -14,17 +14,19 @@ from changelake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
 from changelake.session import PARTITIONED_WRITE, session_conf
 
 
-#: An hour's rows are split among writers at so many records.
+#: A writer gets at most so many records of an hour.
 ROWS_PER_FILE = 1_000_000
 
 
-def clustered_by_offset(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Lake rows with their record ``offset``, dealt to writers by hour and stretch of the topic.
+def clustered_by_offset(rows: DataFrame, partitions: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Lake rows with their record's ``partition`` and ``offset``, dealt to writers by hour and stretch of the topic.
 
-    A quiet hour goes to one writer.  A busy one spans many stretches and goes
-    to many, also when all its rows are equal (undecodable messages are).
+    A stretch is the same range of offsets in each of the topic's ``partitions``,
+    ``rows_per_file`` records in all.  A quiet hour goes to one writer or few.  A busy
+    one spans many stretches and goes to many, also when it is spread over very many
+    partitions or all its rows are equal (undecodable messages are).
     """
-    stretch = F.floor(F.col("offset") / rows_per_file)
+    stretch = F.floor((F.col("offset") * partitions + F.col("partition")) / rows_per_file)
     return rows.repartition(*[F.col(c) for c in LAKE_PARTITIONS], stretch).select(*LAKE_COLUMNS)
 
 

@@ -44,6 +44,11 @@ def read_topic(spark: SparkSession, topic: str, servers: str | None = None,
             .where(F.col("topic") == F.lit(topic)))
 
 
+def partition_count(records: DataFrame) -> int:
+    """How many partitions the topic of ``records`` has, going by the largest partition number."""
+    return 1 + (records.agg(F.max("partition")).first()[0] or 0)
+
+
 def stream_topic(spark: SparkSession, topic: str, servers: str | None = None,
                  records_dir: str | None = None, glob: str | None = None,
                  starting_offsets: str = "latest", group_id: str = DEFAULT_GROUP_ID,

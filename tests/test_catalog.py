@@ -1,7 +1,7 @@
 from changelake import session as S
 from changelake.jobs import ranking as J
 from changelake.sinks import catalog as C
-from changelake.sources.text_table import declare_text_table
+from changelake.sources.text_table import declare_text_table, point_text_table_to
 
 
 def test_declare_use_and_list(spark, tmp_path):
@@ -42,7 +42,7 @@ def test_recovered_partitions_become_visible(spark, tmp_path):
 
 
 def test_text_table_is_read_by_name(spark, tmp_path):
-    """The rules of the delimited table hold in SQL; declaring it again points it to the new files."""
+    """The rules of the delimited table hold in SQL; declaring it again leaves it alone, pointing it elsewhere does not."""
     name = f"{S.fresh_database(spark, 'text')}.sample_table"
     lines = ["1,ant", '2,"b,c"', "x,dog", "4", "5,\\N", "6,", "", "+7,a,b\r", "2147483648,big", " 8,sp", "-9, pad ",
              "10,a\rb", "\\N,x"]
@@ -51,6 +51,9 @@ def test_text_table_is_read_by_name(spark, tmp_path):
     for run, rows in enumerate((lines, lines[:1])):
         spark.createDataFrame([(x,) for x in rows], "value string").write.text(str(tmp_path / str(run)))
         declare_text_table(spark, name, str(tmp_path / str(run)))
+        if run:
+            assert spark.table(name).count() == len(lines)
+            point_text_table_to(spark, name, str(tmp_path / str(run)))
         got = [tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect()]
         assert sorted(got, key=str) == sorted(expected[:len(rows)], key=str)
 

@@ -21,7 +21,7 @@ from changelake.plans.ranking import rank_hours
 from changelake.schemas import TOPIC_RECORD_SCHEMA
 from changelake.sinks.lake import clustered_by_offset, write_lake
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import stream_topic
+from changelake.sources.topic import partition_count, stream_topic
 from changelake.streaming.landing import start_landing
 
 
@@ -46,7 +46,7 @@ DECODED = ["m.id", "m.wiki", "m.timestamp", "m.bot"]
 
 @pytest.mark.parametrize("value", [
     '{"id":1} xyz', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1}]', '{"id":1}] x',
-    '[{"id":1}]', '"id"', '1', 'null', '{"id":1', '{"id":"a\tb"}', '', ' '])
+    '{"id":1},{"_closed":true}]', '{"id":1},{"_closed":5}], {}', '[{"id":1}]', '"id"', '1', 'null', '{"id":1', '{"id":"a\tb"}', '', ' '])
 def test_anything_but_one_json_object_is_undecodable(spark, value):
     row = M.with_message(_records(spark, [value])).select("m.*").first()
     assert tuple(row) == (None, None, None, None, False)
@@ -57,6 +57,14 @@ def test_anything_but_one_json_object_is_undecodable(spark, value):
         assert [r.reason for r in I.ingest_rejects(frame).collect()] == ["not_json"]
 
 
+@pytest.mark.parametrize("number", ["1.50", "1e3", "1.0", "-0", "0", "-12", "0.10", "1E+2", "9" * 42, "9223372036854775808"])
+def test_numbers_keep_their_text(spark, number):
+    other = '"say \\"1.5\\", \\\\", "wiki" : %s' % number
+    value = '{"x": [2.50, {"id": 7.70}], "id":%s,"y":%s, "timestamp": 5}' % (number, other)
+    row = M.with_message(_records(spark, [value])).select("m.*").first()
+    assert tuple(row) == (number, number, 5, None, True)
+
+
 def test_message_decoding(spark):
     values = ['{"id":12,"wiki":"enwiki","timestamp":1704067200,"bot":true}',
               '{"id":null,"wiki":"dewiki","extra":1}',
@@ -160,15 +168,33 @@ def test_stream_and_batch_landing_agree(spark, tmp_path, rows_per_file):
 
 def test_equal_rows_are_written_by_several_tasks(spark, tmp_path):
     """Undecodable messages all become the same row of nulls."""
-    rows = landed_rows(_records(spark, ["not json"] * 8000), keep=("offset",))
+    rows = landed_rows(_records(spark, ["not json"] * 8000), keep=("partition", "offset"))
     root, compacted = str(tmp_path / "lake"), str(tmp_path / "compacted")
-    write_lake(clustered_by_offset(rows, rows_per_file=1000), root)
+    write_lake(clustered_by_offset(rows, 1, rows_per_file=1000), root)
     assert len(read_lake(spark, root).inputFiles()) > 1
     write_lake(compaction_layout(read_lake(spark, root), rows_per_file=1000), compacted)
     assert len(read_lake(spark, compacted).inputFiles()) > 1
     assert read_lake(spark, compacted).where("id is null and date is null").count() == 8000
 
 
+def test_a_busy_hour_of_many_topic_partitions_has_several_writers(spark, tmp_path):
+    """Forty partitions whose offsets all start at zero; a quiet hour follows."""
+    busy = [('{"id":%d,"timestamp":1704067200}' % i, i % 40, i // 40) for i in range(8000)]
+    quiet = [('{"id":%d,"timestamp":1704070800}' % i, i % 40, 200) for i in range(40)]
+    now = dt.datetime(2024, 1, 1)
+    records = spark.createDataFrame([(None, v.encode(), "wiki", p, o, now, 0) for v, p, o in busy + quiet],
+                                    TOPIC_RECORD_SCHEMA)
+    src, root = str(tmp_path / "src"), str(tmp_path / "lake")
+    records.write.parquet(src)
+    assert partition_count(records) == 40
+    start_landing(stream_topic(spark, "wiki", records_dir=src), root, str(tmp_path / "cp"), available_now=True,
+                  rows_per_file=1000, partitions=40).awaitTermination()
+    rows = (read_lake(spark, root).groupBy("hour", F.input_file_name().alias("file")).count()
+            .groupBy("hour").agg(F.count("*").alias("files"), F.max("count").alias("most"), F.sum("count").alias("rows")))
+    (_, busy_files, _, busy_rows), (_, quiet_files, _, quiet_rows) = sorted(rows.collect())
+    assert (busy_rows, quiet_rows, quiet_files) == (8000, 40, 1) and busy_files >= 3
+
+
 def test_results_do_not_depend_on_input_partitioning(spark, sf001):
     from changelake.jobs.ranking import lake_of
     lake = lake_of(spark, sf001)

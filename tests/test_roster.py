@@ -3,6 +3,7 @@ import pytest
 from changelake.jobs import roster as J
 from changelake.plans import roster as P
 from changelake.sinks.export import export_tsv, read_tsv
+from changelake.sources.records import records_to_table
 from tests.sql_check import assert_matches_sql
 
 
@@ -32,3 +33,15 @@ def test_export_keeps_empty_text_and_null_apart(spark, tmp_path):
     export_tsv(df, str(tmp_path / "out"))
     back = {r.n: r.name for r in read_tsv(spark, str(tmp_path / "out"), ["n", "name"]).collect()}
     assert back == {"1": "", "2": None, "3": "", "4": 'say "hi"\tnow\nplease'}
+
+
+def test_columns_without_values_keep_their_place_and_type(spark, tmp_path):
+    lines = ['{"name": "Ana", "age": null, "height": 1.5}', '{"name": "Bo", "height": 2}', '{"height": null, "note": null}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(str(tmp_path / "records"))
+    types = {"age": "bigint", "height": "double", "weight": "bigint"}
+    table = records_to_table(spark, str(tmp_path / "records"), types)
+    expected = [("age", "bigint"), ("height", "double"), ("name", "string"), ("note", "string"), ("weight", "bigint")]
+    assert table.dtypes == expected
+    assert table.where("name = 'Bo'").first() == (None, 2.0, "Bo", None, None)
+    listed = records_to_table(spark, [{"name": "Ana", "age": None}, {"height": 1.5}], types)
+    assert listed.dtypes == [c for c in expected if c[0] != "note"] and listed.count() == 2
