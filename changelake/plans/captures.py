@@ -30,11 +30,11 @@ def _message_fields(parsed: str) -> list[Column]:
             F.col(f"{parsed}.timestamp").alias("timestamp"), F.col(f"{parsed}.bot").alias("bot")]
 
 
-def captured_messages(frames: DataFrame) -> DataFrame:
-    """The message of every frame that ingest keeps, with its ``capture`` and ``received_at``."""
-    payloads = frames.select("capture", "received_at", frame_payload("frame").alias("payload"))
+def captured_messages(frames: DataFrame, *keep: str) -> DataFrame:
+    """The message of every frame that ingest keeps, after the frame's columns ``keep``."""
+    payloads = frames.select(*keep, frame_payload("frame").alias("payload"))
     parsed = with_json_object(payloads, F.col("payload"), f"meta variant, {_MESSAGE_SCHEMA}", "_p")
-    return parsed.where(domain_kept(payload_domain(F.col("_p")))).select("capture", "received_at", *_message_fields("_p"))
+    return parsed.where(domain_kept(payload_domain(F.col("_p")))).select(*keep, *_message_fields("_p"))
 
 
 def sent_messages(records: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def ingest_lag(frames: DataFrame, records: DataFrame) -> DataFrame:
     A frame's delay runs from its receipt to the first append of an equal
     message, in seconds; it is negative where clocks differ.
     """
-    captured = captured_messages(frames)
+    captured = captured_messages(frames, "capture", "received_at")
     first = sent_messages(records).groupBy(*MESSAGE).agg(F.min("appended_at").alias("appended_at"))
     micros = F.unix_micros(first["appended_at"]) - F.unix_micros(captured["received_at"])
     lags = captured.join(first, _same_message(captured, first), "left").select(
@@ -66,14 +66,14 @@ def ingest_lag(frames: DataFrame, records: DataFrame) -> DataFrame:
 
 def missed_messages(frames: DataFrame, records: DataFrame) -> DataFrame:
     """Each distinct captured message that no record of the topic carries."""
-    captured = captured_messages(frames).select(*MESSAGE).distinct()
+    captured = captured_messages(frames).distinct()
     sent = sent_messages(records).select(*MESSAGE).distinct()
     return captured.join(sent, _same_message(captured, sent), "left_anti")
 
 
 _EXACT_MESSAGES_SQL = CLASSIFIED_FRAMES_SQL + """
 , x AS (
-  SELECT capture, received_at, m_id AS id, CASE WHEN json_type(js, '$.wiki') = 'VARCHAR' THEN m_wiki END AS wiki,
+  SELECT frame_id, capture, received_at, m_id AS id, CASE WHEN json_type(js, '$.wiki') = 'VARCHAR' THEN m_wiki END AS wiki,
          m_ts AS ts, m_bot AS bot FROM cl WHERE kept),
 rj AS (SELECT timestamp AS appended_at, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
                                             THEN decode(value)::JSON END AS j
@@ -101,6 +101,14 @@ MISSED_MESSAGES_SQL = _EXACT_MESSAGES_SQL + """
 SELECT id, wiki, ts AS timestamp, bot FROM x EXCEPT SELECT id, wiki, ts, bot FROM y
 """
 
+# Captured changes without an equal message appended within two minutes of their receipt.
+UNSENT_FRAMES_SQL = _EXACT_MESSAGES_SQL + """
+SELECT frame_id, capture, received_at, id, wiki, ts AS timestamp, bot FROM x
+WHERE NOT EXISTS (SELECT 1 FROM y WHERE x.id IS NOT DISTINCT FROM y.id AND x.wiki IS NOT DISTINCT FROM y.wiki
+                  AND x.ts IS NOT DISTINCT FROM y.ts AND x.bot IS NOT DISTINCT FROM y.bot
+                  AND y.appended_at BETWEEN x.received_at - INTERVAL 2 MINUTE AND x.received_at + INTERVAL 2 MINUTE)
+"""
+
 _EVENT_SCHEMA = """
     meta struct<id variant, dt variant, domain variant, stream variant, partition int, offset bigint>,
     id bigint, type variant, namespace int, title variant, comment variant, timestamp bigint, user variant,

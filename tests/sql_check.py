@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["change_events", "feed_frames", "topic_records", "ingest_records", "lake_changes", "run_requests",
+TABLES = ["change_events", "page_changes", "feed_frames", "topic_records", "ingest_records", "lake_changes", "run_requests",
           "ranking_history", "roster", "text_lines"]
 
 
