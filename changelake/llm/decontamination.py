@@ -1,23 +1,20 @@
-"""Finding benchmark items in documents, also where a few words were changed.
-
-Both sides are read as sequences of words, and windows sized to the items are
-embedded by a random walk (CGK embedding): step by step the current word is written out,
-and a random bit that depends on step and word decides whether to move on to the next one.
-After an edit two walks fall back into step before long, so a small edit distance becomes a
-small Hamming distance.  A hash of a few sampled steps then agrees with a fair chance, and
-one of several such hashes almost surely.  Windows that meet an item this way are compared
-with it by their exact edit distance in characters.
-
-Items are embedded at every offset, documents only at every half window: each occurrence of
-an item still holds a window or more that both sides have.
+"""Finding benchmark items in documents, also where characters were changed here and there.
+
+Texts are embedded by a random walk over their characters (CGK embedding): step by step the current
+character is written out, and a random bit that depends on step and character decides whether
+to move on to the next one.  After an edit two walks fall back into step before long, so a small edit
+distance becomes a small Hamming distance.  A hash of a few sampled steps then agrees with a fair
+chance.  Edits scattered over a whole item would leave little in step at its end, so a walk starts anew at
+every word; one of the many hashes over the length of an item then agrees almost surely.  Places
+where a document meets an item this way are compared with it by their exact edit distance.
+
+Items too short for a walk are found by a hash of all their characters, unedited.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,150 +22,177 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.tables import stored
-from changelake.llm.words import mixed, word_hashes
+from changelake.llm.words import mixed
 
-#: Items with fewer words are too common to show anything and match nothing.
-LEAST_WORDS = 8
 #: Edits allowed for each character of the item.
 EDIT_SHARE = 0.1
-#: Steps sampled for a hash, the share of steps that still agree after the allowed edits, and the chance wanted
-#: that a window then meets its item.
-SAMPLES = 6
-AGREEMENT = 0.85
-RECALL = 0.95
-REPEATS = ceil(log(1 - RECALL) / log(1 - AGREEMENT ** SAMPLES))
-
-#: Bits of the filter through which windows go before any shuffle: 4 MB, whatever the number of items.
-FILTER_BITS = 1 << 25
-#: Words embedded together: bounds the memory of a task, whatever the texts' lengths, and suits a core's cache.
-TOGETHER = 200_000
+#: Steps of a walk, which pass half as many characters on average; walks from each word; hashes of each walk, and the
+#: steps sampled for one.  Of items of 80 to 400 characters with up to 9% of them edited, over 98% are met.
+STEPS = 64
+WALKS = 2
+HASHES = 2
+SAMPLES = 8
+#: Walks start at so many words of an item at most; more don't help.
+STARTS = 64
+
+#: Bits for each hash of an item in the filter through which places go before any shuffle, and the most bits in all
+#: (128 MB).  With more items than they suit, more places pass, and the join after the filter sorts them out.
+BITS_PER_HASH = 32
+MOST_BITS = 1 << 30
+#: Walks done together, so that they suit a core's cache.
+TOGETHER = 1 << 15
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
 _WORD = re.compile(r"[^ ]+")
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_LETTER = np.array([chr(c).isalnum() or c in (95, 128) for c in range(129)])
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 2**64)
 
 
-def window_size(item_words: int) -> int:
-    """The largest power of two at which windows every half window still have one inside the item.
+def characters(text: str) -> np.ndarray:
+    """The code points of a text, all white space characters as spaces."""
+    return np.frombuffer(text.translate(_SPACES).encode("utf-32-le", "surrogatepass"), np.uint32)
 
-    Its outer words do not count: in a document they may be joined to others.
-    """
-    return 1 << int((item_words - 1) / 1.5).bit_length() - 1
 
+def word_starts(chars: np.ndarray) -> np.ndarray:
+    space = np.concatenate(([True], chars == 32))
+    return np.flatnonzero(space[:-1] & ~space[1:])
 
-def embedded(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """REPEATS hashes of sampled steps for the window of ``size`` words at each start, one row a window.
 
-    A walk takes twice as many steps as the window has words; past its end it writes zeros.
-    """
-    keys = np.empty((len(starts), REPEATS), np.uint64)
-    words = np.append(words >> np.uint64(32), np.uint64(0)).astype(np.uint32)
-    stops, word, turned = starts + size, np.empty(len(starts), np.uint32), np.empty(len(starts), np.uint32)
-    for repeat in range(REPEATS):
-        chance = np.random.RandomState(1000 * size + repeat)
-        sampled = {int(2 * size * (n + chance.random()) / SAMPLES) for n in range(SAMPLES)}  # spread over the walk
-        factors = chance.randint(0, 2**31, 2 * size).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-        at, key = starts.copy(), np.full(len(starts), 64 * size + repeat, np.uint64)
-        for step in range(max(sampled) + 1):
-            if step < size:
-                np.take(words, at, out=word, mode="clip")
-            else:
-                np.take(words, np.minimum(at, stops, out=at), out=word, mode="clip")
-                word[at == stops] = 0
-            if step in sampled:
-                key = mixed(key * np.uint64(31) + word)
-            np.multiply(word, factors[step], out=turned)
-            np.right_shift(turned, np.uint32(31), out=turned)
-            at += turned
-        keys[:, repeat] = key
-    return keys
-
-
-def item_windows(text: bytes) -> Iterator[dict]:
-    """Hashes of an item's windows at every offset."""
-    words = word_hashes(text)
-    if len(words) >= LEAST_WORDS:
-        size = window_size(len(words))
-        keys = embedded(words, np.arange(len(words) - size + 1), size)
-        for offset, row in enumerate(keys.view(np.int64).tolist()):
-            for key in row:
-                yield {"key": key, "offset": offset}
+def letter_starts(chars: np.ndarray) -> np.ndarray:
+    """Where runs of letters and digits begin; everything beyond ASCII counts as a letter."""
+    letter = np.concatenate(([False], _IS_LETTER[np.minimum(chars, 128)]))
+    return np.flatnonzero(~letter[:-1] & letter[1:])
+
+
+def embedded(chars: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of sampled steps of the walks from each start, one row a start, and where the longest walk ends."""
+    keys = np.empty((len(starts), WALKS * HASHES), np.uint64)
+    ends = np.zeros(len(starts), np.int64)
+    chars = np.append(chars, np.uint32(0))
+    for first in range(0, len(starts), TOGETHER):
+        part = slice(first, first + TOGETHER)
+        for walk in range(WALKS):
+            chance = np.random.RandomState(walk)
+            factors = chance.randint(0, 2**31, STEPS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+            # Samples are spread over the walk.
+            sampled = ((np.arange(SAMPLES) + chance.random_sample((HASHES, SAMPLES))) * STEPS / SAMPLES).astype(int)
+            at = starts[part].copy()
+            found = [np.full(len(at), walk * HASHES + k + 1, np.uint64) for k in range(HASHES)]
+            for step in range(STEPS):
+                char = np.take(chars, at, mode="clip")
+                for k in range(HASHES):
+                    if step in sampled[k]:
+                        found[k] = mixed(found[k] * np.uint64(31) + char)
+                at += char * factors[step] >> np.uint32(31)
+            keys[part, walk * HASHES:(walk + 1) * HASHES] = np.stack(found, axis=1)
+            ends[part] = np.maximum(ends[part], at)
+    return keys, ends
+
+
+def stretch_hashes(chars: np.ndarray, starts: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
+    """A hash of the next ``length`` characters from each start, one column a length; 0 where the text ends before."""
+    n = len(chars)
+
+    def powers(factor: int) -> np.ndarray:
+        return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, factor, np.uint64)]))
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * powers(_FACTOR)[:n])])
+    back = powers(_INVERSE)[starts]
+    return np.stack([np.where(starts + length <= n, mixed((sums[np.minimum(starts + length, n)] - sums[starts]) * back
+                                                          + np.uint64(length)), 0) for length in lengths], axis=1)
 
 
 @dataclass(frozen=True)
-class Index:
-    """The items' window hashes, the filter made of them, and the window sizes in use."""
+class Filter:
+    """What tasks need to know of the items: a filter of their hashes, lengths of short items, words of the longest."""
 
-    items: DataFrame
-    windows: DataFrame
     bits: bytes
-    sizes: tuple[int, ...]
+    lengths: tuple[int, ...]
+    most_words: int
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        bits = np.frombuffer(self.bits, np.uint8)
+        bits, last = np.frombuffer(self.bits, np.uint8), np.uint64(8 * len(self.bits) - 1)
 
         def bit(position: np.ndarray) -> np.ndarray:
             return (bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-        held = bit(keys & np.uint64(FILTER_BITS - 1))
-        held[held] = bit((keys[held] >> np.uint64(32)) & np.uint64(FILTER_BITS - 1))
+        held = bit(keys & last)
+        held[held] = bit((keys[held] >> np.uint64(32)) & last)
         return held
 
 
-def index_items(items: DataFrame, key: str = "item_id", text: str = "text") -> Index:
-    """Embed the items.  Only the filter, of fixed size, comes to the driver."""
-    @F.arrow_udf("struct<size:int,windows:array<struct<key:bigint,offset:int>>>")
+def item_hashes(text: str) -> dict:
+    """The hashes of an item with the number of the word they start from, and its words.
+
+    A short one is hashed from its first letter or digit to its end; ``short`` is the length of that.
+    """
+    text = text.translate(_SPACES).strip(" ")
+    chars, n = characters(text), len(_WORD.findall(text))
+    if len(chars) < STEPS:
+        first = letter_starts(chars)[:1]
+        length = len(chars) - int(first.sum())
+        keys = stretch_hashes(chars, first, (length,))[:, 0].view(np.int64).tolist()
+        return {"n_words": n, "short": length, "windows": [{"key": key, "offset": 0} for key in keys]}
+    keys, ends = embedded(chars, word_starts(chars)[:STARTS])
+    keys = keys[ends <= len(chars)].view(np.int64)
+    return {"n_words": n, "short": None,
+            "windows": [{"key": key, "offset": offset} for offset, row in enumerate(keys.tolist()) for key in row]}
+
+
+def index_items(items: DataFrame, key: str = "item_id", text: str = "text") -> tuple[DataFrame, DataFrame, Filter]:
+    """The items, their hashes, and the filter made of them, which alone comes to the driver."""
+    embedding = pa.struct([("n_words", pa.int32()), ("short", pa.int32()),
+                           ("windows", pa.list_(pa.struct([("key", pa.int64()), ("offset", pa.int32())])))])
+
+    @F.arrow_udf("struct<n_words:int,short:int,windows:array<struct<key:bigint,offset:int>>>")
     def embed(texts: pa.Array) -> pa.Array:
-        texts = [t.as_py() or b"" for t in texts]
-        return pa.array([{"size": window_size(max(3, len(t.split()))), "windows": list(item_windows(t))}
-                         for t in texts],
-                        pa.struct([("size", pa.int32()),
-                                   ("windows", pa.list_(pa.struct([("key", pa.int64()), ("offset", pa.int32())])))]))
+        return pa.array([item_hashes(t.as_py() or "") for t in texts], embedding)
 
     known = stored(items.select(F.monotonically_increasing_id().alias("item"), F.col(key).alias("item_key"),
-                                F.col(text).alias("item_text"), embed(F.col(text).cast("binary")).alias("e"))
+                                F.col(text).alias("item_text"), embed(F.col(text)).alias("e"))
                    .select("item", "item_key", "item_text", "e.*").where(F.size("windows") > 0), "benchmark-items")
     windows = known.select("item", F.explode("windows").alias("w")).select("item", "w.*")
-    low = F.lit(FILTER_BITS - 1)
+    size = min(MOST_BITS, max(1 << 20, 1 << (BITS_PER_HASH * windows.count()).bit_length()))
+    low = F.lit(size - 1)
     bit = windows.select(F.explode(F.array(F.col("key").bitwiseAND(low),
                                            F.shiftrightunsigned("key", 32).bitwiseAND(low))).alias("bit")
                          ).select((F.col("bit") + 1).alias("bit"))  # bitmaps count from 1
-    bits = bytearray(FILTER_BITS // 8)
+    bits = bytearray(size // 8)
     for r in (bit.groupBy(F.bitmap_bucket_number("bit").alias("part"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map")).collect()):
         bits[(r["part"] - 1) * 4096:r["part"] * 4096] = r["map"]
-    sizes = tuple(sorted(r["size"] for r in known.select("size").distinct().collect()))
-    return Index(known.select("item", "item_key", "item_text"), windows, bytes(bits), sizes)
-
-
-def _places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions at which the words begin and end."""
-    space = np.concatenate(([True], _IS_SPACE[np.frombuffer(text, np.uint8)], [True]))
-    return np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
-
-
-def met_windows(texts: list[bytes], index: Index) -> list[list[dict]]:
-    """For each text its windows that pass the filter, with the passage around them."""
-    found: list[list[dict]] = [[] for _ in texts]
-    hashes = [word_hashes(t) for t in texts]
-    ends = np.cumsum([len(h) for h in hashes])
-    words = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
-    places: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for size in index.sizes:
-        step = max(1, size // 2)
-        starts = np.concatenate([np.arange(end - len(h), end - size + 1, step) for h, end in zip(hashes, ends)]
-                                or [np.empty(0, np.int64)])
-        keys = embedded(words, starts, size)
-        held = index.may_hold(keys.ravel()).reshape(keys.shape)
-        for w in np.flatnonzero(held.any(axis=1)):
-            n = int(np.searchsorted(ends, starts[w], side="right"))
-            first, last = places.setdefault(n, _places(texts[n]))
-            at = int(starts[w] - ends[n] + len(hashes[n]))
-            lead = min(at, 4 * size)
-            begin = first[at - lead]
-            end = last[min(len(last), at + 5 * size) - 1]
-            found[n].append({"keys": keys[w][held[w]].view(np.int64).tolist(), "word": at, "lead": lead,
-                             "at": len(texts[n][:begin].decode()), "passage": texts[n][begin:end].decode()})
-    return found
+    sizes = known.agg(F.collect_set("short").alias("short"), F.max("n_words").alias("words")).first()
+    return (known.select("item", "item_key", "item_text"), windows,
+            Filter(bytes(bits), tuple(sorted(sizes["short"])), sizes["words"] or 0))
+
+
+def met_places(text: str, items: Filter) -> dict:
+    """The hashes of a text that pass the filter with the number of their word, and the passages around them.
+
+    A passage holds any item that meets it; overlapping passages are one.
+    """
+    chars = characters(text)
+    starts = word_starts(chars)
+    if not len(starts):
+        return {"hits": [], "passages": []}
+    hashes = [(np.arange(len(starts)), embedded(chars, starts)[0])]
+    if items.lengths:
+        letters = letter_starts(chars)
+        hashes.append((np.searchsorted(starts, letters, side="right") - 1, stretch_hashes(chars, letters, items.lengths)))
+    held = [(numbers, keys, items.may_hold(keys.ravel()).reshape(keys.shape)) for numbers, keys in hashes]
+    words = np.concatenate([numbers[np.nonzero(passes)[0]] for numbers, _, passes in held])
+    keys = np.concatenate([keys[passes] for _, keys, passes in held])
+    passages, reach = [], items.most_words + items.most_words // 5 + 3
+    for word in np.unique(words).tolist():
+        first, last = max(0, word - min(reach, STARTS + reach // 5 + 3)), min(len(starts), word + reach)
+        if passages and first <= passages[-1][1]:
+            passages[-1][1] = last
+        else:
+            passages.append([first, last])
+    ends = np.append(starts[1:], len(chars))
+    return {"hits": [{"key": k, "word": w} for k, w in zip(keys.view(np.int64).tolist(), words.tolist())],
+            "passages": [{"first": a, "last": b, "at": int(starts[a]), "passage": text[starts[a]:ends[b - 1]]}
+                         for a, b in passages]}
 
 
 def edit_ends(pattern: str, text: str, anchored: bool) -> tuple[int, int]:
@@ -206,6 +230,9 @@ def nearest_part(item: str, passage: str, word: int) -> tuple[int, int, int] | N
     slack = 2 + n // 5
     low = words[min(max(0, word - slack), len(words) - 1)][0]
     part = passage[low:words[min(max(0, word + n + slack), len(words)) - 1][1]]
+    if len(item) < STEPS:  # only as whole words
+        exact = re.search(rf"(?<!\w){re.escape(item)}(?!\w)", part)
+        return (low + exact.start(), low + exact.end(), 0) if exact else None
     exact = part.find(item)
     if exact >= 0:
         return low + exact, low + exact + len(item), 0
@@ -216,41 +243,36 @@ def nearest_part(item: str, passage: str, word: int) -> tuple[int, int, int] | N
     return low + end - length, low + end, edits
 
 
-def _scanned(docs: DataFrame, index: Index, columns: list[str], text: str) -> DataFrame:
-    """``columns`` as struct ``doc``, a row number, and the windows that pass the filter."""
-    hit = pa.struct([("keys", pa.list_(pa.int64())), ("word", pa.int32()), ("lead", pa.int32()),
-                     ("at", pa.int32()), ("passage", pa.string())])
-    filter_only = Index(None, None, index.bits, index.sizes)
+def _scanned(docs: DataFrame, items: Filter, columns: list[str], text: str) -> DataFrame:
+    """``columns`` as struct ``doc``, a row number, and what passes the filter."""
+    met = pa.struct([("hits", pa.list_(pa.struct([("key", pa.int64()), ("word", pa.int32())]))),
+                     ("passages", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("at", pa.int32()),
+                                                      ("passage", pa.string())])))])
 
-    @F.arrow_udf("array<struct<keys:array<bigint>,word:int,lead:int,at:int,passage:string>>")
+    @F.arrow_udf("struct<hits:array<struct<key:bigint,word:int>>,"
+                 "passages:array<struct<first:int,last:int,at:int,passage:string>>>")
     def scan(texts: pa.Array) -> pa.Array:
-        found, waiting, size = [], [], 0
-        for t in texts:
-            waiting.append(t.as_py() or b"")
-            size += len(waiting[-1]) // 6
-            if size > TOGETHER:
-                found += met_windows(waiting, filter_only)
-                waiting, size = [], 0
-        return pa.array(found + met_windows(waiting, filter_only), pa.list_(hit))
+        return pa.array([met_places(t.as_py() or "", items) for t in texts], met)
 
     return stored(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
-                              scan(F.col(text).cast("binary")).alias("hits")), "benchmark-hits")
+                              scan(F.col(text)).alias("met")).select("doc", "row", "met.*"), "benchmark-hits")
 
 
-def _matches(hits: DataFrame, index: Index) -> DataFrame:
-    """Verified occurrences from rows of (row, ..., hit)."""
+def _matches(scanned: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame:
+    """Verified occurrences: (``row``, ``item_key``, ``start``, ``end``, ``edits``)."""
     @F.arrow_udf("struct<start:int,end:int,edits:int>")
     def verify(items: pa.Array, passages: pa.Array, words: pa.Array) -> pa.Array:
         found = [nearest_part(*pair) for pair in zip(*(x.to_pylist() for x in (items, passages, words)))]
         return pa.array([f and dict(zip(("start", "end", "edits"), f)) for f in found],
                         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
 
-    kept = [c for c in hits.columns if c != "hit"]
-    return (hits.select(*kept, "hit.word", "hit.lead", "hit.at", "hit.passage", F.explode("hit.keys").alias("key"))
-            .join(index.windows, "key").withColumn("begin", F.col("word") - F.col("offset"))
-            .dropDuplicates(["row", "item", "begin"]).join(index.items, "item")
-            .withColumn("found", verify("item_text", "passage", F.col("lead") - F.col("offset"))).where("found is not null")
-            .select(*kept, "item", "item_key", (F.col("at") + F.col("found.start")).alias("start"),
+    places = (scanned.select("row", F.explode("hits").alias("hit")).select("row", "hit.*").join(windows, "key")
+              .select("row", "item", F.greatest(F.col("word") - F.col("offset"), F.lit(0)).alias("begin")).distinct())
+    passages = scanned.select("row", F.explode("passages").alias("p")).select("row", "p.*")
+    return (places.join(passages, "row").where((F.col("begin") >= F.col("first")) & (F.col("begin") < F.col("last")))
+            .join(items, "item")
+            .withColumn("found", verify("item_text", "passage", F.col("begin") - F.col("first"))).where("found is not null")
+            .select("row", "item", "item_key", (F.col("at") + F.col("found.start")).alias("start"),
                     (F.col("at") + F.col("found.end")).alias("end"), "found.edits")
             .dropDuplicates(["row", "item", "start", "end"]))
 
@@ -260,18 +282,19 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     """Occurrences of ``items`` in ``docs``: (``key``, ``item_key``, ``start``, ``end``, ``edits``).
 
     Spans count code points.  White space characters count as equal.  An occurrence differs from its
-    item by at most EDIT_SHARE edits a character.  Null and empty texts match nothing, nor do items of
-    fewer than LEAST_WORDS words.  Repeated rows and repeated items each have their own occurrences.
+    item by at most EDIT_SHARE edits a character; an item of fewer than STEPS characters must be there
+    unedited, as whole words.  Null and empty texts match nothing.  Repeated rows and repeated items
+    each have their own occurrences.
     """
-    index = index_items(items, item_key, item_text)
-    hits = _scanned(docs, index, [key], text).select("doc", "row", F.explode("hits").alias("hit"))
-    return _matches(hits, index).select(F.col("doc")[key].alias(key), F.col("item_key").alias(item_key),
-                                        "start", "end", "edits")
+    known, windows, filter_ = index_items(items, item_key, item_text)
+    scanned = _scanned(docs, filter_, [key], text)
+    return (_matches(scanned, known, windows).join(scanned.select("row", "doc"), "row")
+            .select(F.col("doc")[key].alias(key), F.col("item_key").alias(item_key), "start", "end", "edits"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no item occurs, with all their columns."""
-    index = index_items(items)
-    scanned = _scanned(docs, index, docs.columns, text)
-    leaking = _matches(scanned.select("row", F.explode("hits").alias("hit")), index).select("row").distinct()
+    known, windows, filter_ = index_items(items)
+    scanned = _scanned(docs, filter_, docs.columns, text)
+    leaking = _matches(scanned, known, windows).select("row").distinct()
     return scanned.join(leaking, "row", "left_anti").select("doc.*")

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,6 +41,8 @@ SAMPLE_PER_LANGUAGE = 400
 #: The sample is small, and every step of learning waits for all its parts.
 SAMPLE_PARTS = 4
 FEATURES = 4096
+#: Machines fitted at the same time.
+AT_ONCE = 8
 REGULARISATION = 0.001
 #: Learning ends when a step changes the loss by less than this share; that takes some fifty steps.
 SETTLED = 0.001
@@ -108,27 +113,31 @@ def family_of(language: str) -> str:
 
 
 def _duels(rows: DataFrame, label: str, names: list[str]) -> list[Duel]:
-    fitted = []
-    for first, second in combinations(names, 2):
+    """One machine for each pair of ``names``, several fitted at a time: each takes many short jobs."""
+    def fit(first: str, second: str) -> Duel:
         pair = rows.where(F.col(label).isin(first, second)).select(
             "features", (F.col(label) == first).cast("double").alias("label"))
         svm = LinearSVC(maxIter=MOST_STEPS, tol=SETTLED, regParam=REGULARISATION, standardization=False).fit(pair)
-        fitted.append(Duel(first, second, svm.coefficients.toArray(), svm.intercept))
-    return fitted
+        return Duel(first, second, svm.coefficients.toArray(), svm.intercept)
+
+    pairs = [partial(fit, *pair) for pair in combinations(names, 2)]
+    with ThreadPool(AT_ONCE) as pool:
+        return pool.map(lambda run: run(), list(map(inheritable_thread_target(rows.sparkSession), pairs)))
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
           per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit the model on about ``per_language`` texts of each language, drawn by a hash of the text.
+    """Fit the model on about ``per_language`` different texts of each language, drawn by a hash of the text.
 
     Rows with a null language or without a letter teach nothing; without any rows the model
     answers ``und`` to everything.  Whole texts are used.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(different.alias("texts")).collect()}
     if not counts:
         return LanguageModel({}, [], {})
-    share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))
+    share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / max(1, n)))))
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
 
     @F.arrow_udf("array<double>")
@@ -137,7 +146,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
                         pa.list_(pa.float64()))
 
     families = F.create_map(*(F.lit(v) for lang in counts for v in (lang, family_of(lang))))
-    rows = (labelled.where(draw < share[F.col("lang")])
+    rows = (labelled.where(draw < share[F.col("lang")]).dropDuplicates(["lang", "text"])
             .select("lang", families[F.col("lang")].alias("family"), vector(F.col("text").cast("binary")).alias("x"))
             .where("x is not null").select("lang", "family", array_to_vector("x").alias("features"))
             .repartition(SAMPLE_PARTS).persist())

@@ -2,7 +2,8 @@
 
 Repetitive text compresses far better than prose, random strings far worse.  How
 far depends on the length, so the limits of the zstandard ratio (compressed to
-original bytes) come in bands of length.  Whole documents are judged by their
+original bytes) come in bands of length.  Before that, letters of every alphabet become
+single bytes, so that a script whose letters take two or three bytes is judged like any other.  Whole documents are judged by their
 band; long ones also by fixed chunks, so that a repetitive or random stretch cannot
 hide behind good prose.  Hexadecimal digits compress about as well as prose and pass.
 """
@@ -17,15 +18,13 @@ from pyspark.sql import functions as F
 
 from changelake.llm.words import window_hashes, word_hashes
 
-#: (bytes from, lowest ratio, highest ratio).  Limits lie just outside what labelled good prose in four languages
-#: reaches at LEVEL.  Text strewn with symbols or repeats falls below, encoded data rises above.
+#: (bytes from, lowest ratio, highest ratio) at LEVEL.  The limits leave room around prose in several languages, licences
+#: and technical text.  Text that mostly repeats itself falls below, random letters and encoded data rise above.
 BANDS = (
-    (0, 0.30, 1.60), (100, 0.50, 1.10), (200, 0.58, 0.95), (300, 0.55, 0.85), (400, 0.525, 0.80), (600, 0.51, 0.75),
-    (800, 0.495, 0.72), (1000, 0.475, 0.68), (1400, 0.46, 0.65), (2000, 0.452, 0.62), (2800, 0.44, 0.60),
-    (4000, 0.43, 0.58), (5600, 0.42, 0.57), (8000, 0.41, 0.56), (11000, 0.40, 0.55), (16000, 0.385, 0.55),
-    (32000, 0.36, 0.55), (64000, 0.33, 0.55), (128000, 0.28, 0.55),
+    (0, 0.30, 1.60), (100, 0.50, 1.02), (200, 0.42, 0.87), (400, 0.34, 0.80), (800, 0.30, 0.74), (1600, 0.27, 0.68),
+    (3200, 0.25, 0.63), (6400, 0.23, 0.59), (12800, 0.21, 0.57), (25600, 0.20, 0.55), (102400, 0.17, 0.53),
 )
-CHUNK_BYTES = 4096
+CHUNK_BYTES = 1024
 #: A shorter rest belongs to the chunk before: the ratio of a few bytes says nothing.
 LEAST_CHUNK = 100
 #: A document is rejected when more than this share of its chunks lies outside their band: below fifty, one is enough.
@@ -36,7 +35,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes", "n_chunks", "n_bad_chunks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_coded", "n_chunks", "n_bad_chunks")
 _MEASURES = pa.struct([(name, pa.int64()) for name in COUNTS] + [("ratio", pa.float64())])
 _SCHEMA = f"struct<{','.join(f'{name}:bigint' for name in COUNTS)},ratio:double>"
 
@@ -60,6 +59,16 @@ def repeated_words(text: bytes) -> tuple[int, int]:
     return len(words), int((np.cumsum(starts) > 0).sum())
 
 
+def coded(text: bytes) -> bytes:
+    """The text with one byte for each character, or two where a script has thousands of them."""
+    if text.isascii():
+        return text
+    points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), np.uint32)
+    low = np.where(points < 128, points, points & 127 | 128)
+    high = np.where(points >= 0x2E80, points >> 7 & 127 | 128, 0)
+    return np.stack([high, low], axis=1).astype(np.uint8)[np.stack([high > 0, np.ones(len(low), bool)], axis=1)].tobytes()
+
+
 def limits(n_bytes: int) -> tuple[float, float]:
     return next((low, high) for at, low, high in reversed(BANDS) if n_bytes >= at)
 
@@ -80,7 +89,8 @@ def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> dict:
 
     words, repeats = repeated_words(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    chunks = chunks_of(text)
+    plain = coded(text)
+    chunks = chunks_of(plain)
     continued = len(text) - len(text.translate(None, bytes(range(0x80, 0xC0))))
     return {
         "n_words": words,
@@ -88,8 +98,8 @@ def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> dict:
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeats,
-        "n_bytes": len(text),
-        "ratio": ratio(text) if text else None,
+        "n_coded": len(plain),
+        "ratio": ratio(plain) if plain else None,
         "n_chunks": len(chunks),
         "n_bad_chunks": sum(map(is_bad, chunks)) if len(chunks) > 1 else 0,
     }
@@ -99,8 +109,8 @@ def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") ->
     """Add the measures of ``text`` as struct column ``into``.
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, lines with a word
-    that equal an earlier line; ``n_repeat_words``, words in repeated windows of eight; ``n_bytes``;
-    ``ratio``, compressed to original size, null without text; ``n_chunks``, chunks of CHUNK_BYTES
+    that equal an earlier line; ``n_repeat_words``, words in repeated windows of eight; ``n_coded``, bytes
+    of the coded text; ``ratio``, its compressed to its original size, null without text; ``n_chunks``, chunks of CHUNK_BYTES
     and the rest, and ``n_bad_chunks``, those outside their band where there are several.  A null text
     counts as empty: all zero.  A column named ``into`` is replaced; rows are kept one for one.
     """
@@ -116,6 +126,6 @@ def well_compressed(quality: Column) -> Column:
     """Whether the compression ratios are those of prose: the whole document's in its band, and nearly all chunks'."""
     inside = F.lit(False)
     for (at, low, high), until in zip(BANDS, [b[0] for b in BANDS[1:]] + [2**62]):
-        inside = inside | ((quality["n_bytes"] >= at) & (quality["n_bytes"] < until)
+        inside = inside | ((quality["n_coded"] >= at) & (quality["n_coded"] < until)
                            & quality["ratio"].between(low, high))
     return F.coalesce(inside & (quality["n_bad_chunks"] <= BAD_CHUNKS * quality["n_chunks"]), F.lit(False))

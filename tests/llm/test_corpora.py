@@ -138,7 +138,7 @@ def test_items_are_found_exactly_and_edited(spark):
     twice = f"{items[1][1]} {items[1][1]}"
     docs += [(100, twice), (101, " ".join(words(generator, 500, 5000))), (102, None), (103, ""), (None, items[2][1])]
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    bench = spark.createDataFrame(items + [(90, None), (91, ""), (92, "too short")], "item_id long, text string")
+    bench = spark.createDataFrame(items + [(90, None), (91, ""), (92, "not there")], "item_id long, text string")
     found = decontamination.leaked_items(df, bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == wanted | {(100, 1), (None, 2)}
     text = dict(docs)
@@ -150,6 +150,33 @@ def test_items_are_found_exactly_and_edited(spark):
     assert decontamination.leaked_items(df, bench.limit(0)).count() == 0
 
 
+def test_items_with_scattered_edits_are_found(spark, sf001):
+    """Items of the benchmark with 3, 6 and 9% of their characters changed, each in a text of made-up words."""
+    generator = random.Random(17)
+    bench = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text")
+    docs = []
+    for item in bench.collect():
+        for share in (3, 6, 9):
+            text = list(item.text)
+            for i in generator.sample(range(len(text)), len(text) * share // 100):
+                text[i] = generator.choice("abcdefghijklmnopqrstuvwxyz")
+            text = f"{' '.join(words(generator, 20))} {''.join(text)} {' '.join(words(generator, 20))}"
+            docs.append((1000 * share + len(docs), text, item.item_id, share))
+    df = spark.createDataFrame(docs, "doc_id long, text string, planted long, share int")
+    found = decontamination.leaked_items(df, bench).select("doc_id", F.col("item_id").alias("planted")).distinct()
+    by_share = {r.share: r["count"] for r in df.join(found, ["doc_id", "planted"]).groupBy("share").count().collect()}
+    assert min(by_share[share] for share in (3, 6, 9)) >= 0.9 * bench.count() and found.count() <= len(docs)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    df = spark.createDataFrame([(1, 'He said: "the quick\tfox." And left'), (2, "the quick foxes"), (3, "bathe quick fox"),
+                                (4, "x " * 300_000 + "the quick fox"), (5, "The quick fox")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " the quick fox "), (2, "fox")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.end) for r in decontamination.leaked_items(df, bench).collect()}
+    assert found == {(1, 1, 10, 23), (1, 2, 20, 23), (3, 2, 12, 15), (4, 1, 600_000, 600_013), (4, 2, 600_010, 600_013),
+                     (5, 2, 10, 13)}
+
+
 def test_seats_go_to_the_highest_quotients():
     generator = random.Random(8)
     for _ in range(60):
@@ -270,6 +297,19 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_many_languages_and_one_with_few_texts(spark):
+    """Five made-up languages with letters of their own, one of which has 600 copies of only three texts."""
+    generator = random.Random(23)
+    rows = []
+    for k in range(5):
+        letters = generator.sample("abcdefghijklmnopqrstuvwxyz", 12)
+        texts = [" ".join("".join(generator.choices(letters, k=5)) for _ in range(60)) for _ in range(3 if k == 0 else 60)]
+        rows += [(f"x{k}", text) for text in texts * (200 if k == 0 else 1)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    found = language_id.identified(df).select("lang", F.col("language.lang").alias("told")).distinct().collect()
+    assert {r.told for r in found} == {f"x{k}" for k in range(5)} and all(r.lang == r.told for r in found)
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language_id.LanguageModel({"xx": ["xx"]}, [], {"xx": []})
     df = spark.createDataFrame([(t,) for t in (None, "", "12 !?", "…—", "½ ²①", "ab", "字")], "text string")
@@ -316,3 +356,15 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.with_language(spark, df, "")
     assert {r.doc_id for r in kept.collect()} == {0, 1} and kept.columns == df.columns
+
+
+def test_documents_carry_the_language_of_their_text(spark, odd):
+    """A wrong label gives way to what the text says, and a missing one is filled in."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet").where("lang is not null and length(text) > 200")
+    lang = F.when(F.col("doc_id") % 10 == 0, F.lit(None)).otherwise(F.col("lang"))
+    kept = corpus_pipeline.with_language(spark, docs.withColumn("lang", lang), odd)
+    right = kept.join(docs.select("doc_id", F.col("lang").alias("labelled")).distinct(), "doc_id")
+    assert right.where("lang is null").count() == 0
+    assert right.where("doc_id % 10 = 0 and lang = labelled").count() >= 0.9 * right.where("doc_id % 10 = 0").count() > 0
+    english = corpus_pipeline.with_language(spark, docs, odd, languages=("en",))
+    assert {r.lang for r in english.select("lang").distinct().collect()} == {"en"}
