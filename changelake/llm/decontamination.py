@@ -26,12 +26,13 @@ from changelake.llm.words import mixed
 
 #: Edits allowed for each character of the item.
 EDIT_SHARE = 0.1
-#: Steps of a walk, which pass half as many characters on average; walks from each word; hashes of each walk, and the
-#: steps sampled for one.  Of items of 80 to 400 characters with up to 9% of them edited, over 98% are met.
-STEPS = 64
-WALKS = 2
+#: Steps of a walk, which pass half as many characters on average, the hashes of a walk, and the steps sampled for one.
+#: Of items of 80 to 400 characters with up to 9% of them edited, over 98% are met.
+STEPS = 48
 HASHES = 2
-SAMPLES = 8
+SAMPLES = 10
+#: Walks start at every word of an item, but in documents only at each second one.
+STRIDE = 2
 #: Walks start at so many words of an item at most; more don't help.
 STARTS = 64
 
@@ -39,6 +40,8 @@ STARTS = 64
 #: (128 MB).  With more items than they suit, more places pass, and the join after the filter sorts them out.
 BITS_PER_HASH = 32
 MOST_BITS = 1 << 30
+#: Texts looked at together have about so many characters.
+CHARACTERS = 500_000
 #: Walks done together, so that they suit a core's cache.
 TOGETHER = 1 << 15
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
@@ -65,27 +68,27 @@ def letter_starts(chars: np.ndarray) -> np.ndarray:
 
 
 def embedded(chars: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of sampled steps of the walks from each start, one row a start, and where the longest walk ends."""
-    keys = np.empty((len(starts), WALKS * HASHES), np.uint64)
-    ends = np.zeros(len(starts), np.int64)
+    """Hashes of sampled steps of the walk from each start, one row a start, and where the walk ends."""
+    keys, ends = np.empty((len(starts), HASHES), np.uint64), np.empty(len(starts), np.int64)
+    chance = np.random.RandomState(5)
+    factors = chance.randint(0, 2**31, STEPS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+    # Samples are spread over the walk.
+    sampled = ((np.arange(SAMPLES) + chance.random_sample((HASHES, SAMPLES))) * STEPS / SAMPLES).astype(int)
     chars = np.append(chars, np.uint32(0))
     for first in range(0, len(starts), TOGETHER):
         part = slice(first, first + TOGETHER)
-        for walk in range(WALKS):
-            chance = np.random.RandomState(walk)
-            factors = chance.randint(0, 2**31, STEPS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-            # Samples are spread over the walk.
-            sampled = ((np.arange(SAMPLES) + chance.random_sample((HASHES, SAMPLES))) * STEPS / SAMPLES).astype(int)
-            at = starts[part].copy()
-            found = [np.full(len(at), walk * HASHES + k + 1, np.uint64) for k in range(HASHES)]
-            for step in range(STEPS):
-                char = np.take(chars, at, mode="clip")
-                for k in range(HASHES):
-                    if step in sampled[k]:
-                        found[k] = mixed(found[k] * np.uint64(31) + char)
-                at += char * factors[step] >> np.uint32(31)
-            keys[part, walk * HASHES:(walk + 1) * HASHES] = np.stack(found, axis=1)
-            ends[part] = np.maximum(ends[part], at)
+        at = starts[part].copy()
+        found = [np.full(len(at), k + 1, np.uint64) for k in range(HASHES)]
+        for step in range(STEPS):
+            char = np.take(chars, at, mode="clip")
+            for k in range(HASHES):
+                if step in sampled[k]:
+                    found[k] *= np.uint64(_FACTOR)
+                    found[k] += char
+            char *= factors[step]
+            char >>= np.uint32(31)
+            at += char
+        keys[part], ends[part] = mixed(np.stack(found, axis=1)), at
     return keys, ends
 
 
@@ -166,33 +169,40 @@ def index_items(items: DataFrame, key: str = "item_id", text: str = "text") -> t
             Filter(bytes(bits), tuple(sorted(sizes["short"])), sizes["words"] or 0))
 
 
-def met_places(text: str, items: Filter) -> dict:
-    """The hashes of a text that pass the filter with the number of their word, and the passages around them.
+def met_places(texts: list[str], items: Filter) -> list[dict]:
+    """For each text the hashes that pass the filter with the number of their word, and the passages around them.
 
     A passage holds any item that meets it; overlapping passages are one.
     """
-    chars = characters(text)
+    chars = characters("\n".join(texts))
     starts = word_starts(chars)
-    if not len(starts):
-        return {"hits": [], "passages": []}
-    hashes = [(np.arange(len(starts)), embedded(chars, starts)[0])]
-    if items.lengths:
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    words_before = np.searchsorted(starts, begins)
+    hashes = [(np.arange(0, len(starts), STRIDE), embedded(chars, starts[::STRIDE])[0])]
+    if items.lengths and len(starts):
         letters = letter_starts(chars)
         hashes.append((np.searchsorted(starts, letters, side="right") - 1, stretch_hashes(chars, letters, items.lengths)))
     held = [(numbers, keys, items.may_hold(keys.ravel()).reshape(keys.shape)) for numbers, keys in hashes]
     words = np.concatenate([numbers[np.nonzero(passes)[0]] for numbers, _, passes in held])
-    keys = np.concatenate([keys[passes] for _, keys, passes in held])
-    passages, reach = [], items.most_words + items.most_words // 5 + 3
-    for word in np.unique(words).tolist():
-        first, last = max(0, word - min(reach, STARTS + reach // 5 + 3)), min(len(starts), word + reach)
-        if passages and first <= passages[-1][1]:
-            passages[-1][1] = last
+    keys = np.concatenate([keys[passes] for _, keys, passes in held]).view(np.int64)
+    text_of = np.searchsorted(words_before, words, side="right") - 1
+    found = [{"hits": [], "passages": []} for _ in texts]
+    before, after = STARTS + items.most_words // 5 + 3, items.most_words + items.most_words // 5 + 3
+    order = np.argsort(words, kind="stable")
+    for key, word, n in zip(keys[order].tolist(), words[order].tolist(), text_of[order].tolist()):
+        word, n_words = word - int(words_before[n]), int(words_before[n + 1] - words_before[n])
+        found[n]["hits"].append({"key": key, "word": word})
+        passages, first, last = found[n]["passages"], max(0, word - before), min(n_words, word + after)
+        if passages and first <= passages[-1]["last"]:
+            passages[-1]["last"] = last
         else:
-            passages.append([first, last])
-    ends = np.append(starts[1:], len(chars))
-    return {"hits": [{"key": k, "word": w} for k, w in zip(keys.view(np.int64).tolist(), words.tolist())],
-            "passages": [{"first": a, "last": b, "at": int(starts[a]), "passage": text[starts[a]:ends[b - 1]]}
-                         for a, b in passages]}
+            passages.append({"first": first, "last": last})
+    for n, places in enumerate(found):
+        for p in places["passages"]:
+            p["at"] = int(starts[words_before[n] + p["first"]] - begins[n])
+            last = words_before[n] + p["last"]
+            p["passage"] = texts[n][p["at"]:int(starts[last] - begins[n]) if last < words_before[n + 1] else None]
+    return found
 
 
 def edit_ends(pattern: str, text: str, anchored: bool) -> tuple[int, int]:
@@ -252,7 +262,14 @@ def _scanned(docs: DataFrame, items: Filter, columns: list[str], text: str) -> D
     @F.arrow_udf("struct<hits:array<struct<key:bigint,word:int>>,"
                  "passages:array<struct<first:int,last:int,at:int,passage:string>>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([met_places(t.as_py() or "", items) for t in texts], met)
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text.as_py() or "")
+            size += len(waiting[-1])
+            if size > CHARACTERS:
+                found += met_places(waiting, items)
+                waiting, size = [], 0
+        return pa.array(found + (met_places(waiting, items) if waiting else []), met)
 
     return stored(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               scan(F.col(text)).alias("met")).select("doc", "row", "met.*"), "benchmark-hits")
