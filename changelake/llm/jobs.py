@@ -84,7 +84,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"),
                                F.xxhash64("doc_id", "text").alias("place")), "mix-sizes")
     return source_mix.mixed(sized, source_mix.plan_mix(sized), F.col("place")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", "shard_words")
 
 
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ The words of every source, its documents in a seeded order, are cut into equal b
 Seats in the mix go to sources one by one to the highest quotient target / (2k + 1), k
 being the seats a source has so far (Sainte-Laguë).  The mix is written in shards; since
 that sequence does not depend on its length, each shard takes the next stretch of it, and
-whole numbers of blocks come out for every shard and source.  A source fills its seats
-with its own words in order from a seeded start, going round again when they run out.
+whole numbers of blocks come out for every shard and source.  The shards draw a source's
+blocks one after the other, in the seeded order of its documents, and go round again when they run out.
 """
 
 from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,36 +94,38 @@ def plan_mix(sized: DataFrame, size: str = "size", source: str = "source", cycle
 
 def mixed(sized: DataFrame, shares: list[Share], order: Column, size: str = "size", source: str = "source",
           seed: int = 0) -> DataFrame:
-    """Add what the mix takes of every row: ``source_size``, ``target``, ``taken`` and ``copies``.
+    """Add what the mix takes of every row: ``source_size``, ``target``, ``taken``, ``shard_words`` and ``copies``.
 
-    ``taken`` counts the row's words in the blocks drawn, repeats included, and is at most
-    MOST_PASSES times its size.  ``copies`` is for mixes of whole documents: how often the block
-    with the row's first word is drawn.  ``order`` is a hash of the row that fixes its place in its
-    source.  Rows without words take part with size 0.  Clashing columns are replaced.
+    ``shard_words`` counts the row's words in the blocks that each shard draws, repeats included.
+    ``taken`` is their sum, at most MOST_PASSES times the row's size.  ``copies`` is for mixes of whole
+    documents: how often the block with the row's first word is drawn.  ``order`` is a hash of the row;
+    with ``seed`` it fixes the row's place in its source, and so which blocks are drawn first.  Rows without
+    words take part with size 0.  Clashing columns are replaced.
     """
     rows = []
     for number, share in enumerate(shares):
-        blocks = -(-share.words // share.block_words)
-        drawn = min(sum(share.blocks) * share.block_words, MOST_PASSES * share.words)
-        rounds, rest = divmod(drawn, share.words) if blocks else (0, 0)
-        first = (seed * 7919 + number * 104729) % blocks * share.block_words if blocks else 0
-        rows.append((share.source, number, share.words, share.target, rounds, first,
-                     min(first + rest, share.words), max(0, first + rest - share.words)))
+        drawn = (n * share.block_words for n in accumulate(share.blocks, initial=0))
+        rows.append((share.source, number, share.words, share.target,
+                     [min(n, MOST_PASSES * share.words) for n in drawn]))
     plan = sized.sparkSession.createDataFrame(
-        rows, "name string, number int, source_size long, target double, rounds long, low long, high long, again long")
-    own = [c for c in sized.columns if c not in ("source_size", "target", "taken", "copies")]
+        rows, "name string, number int, source_size long, target double, borders array<long>")
+    own = [c for c in sized.columns if c not in ("source_size", "target", "taken", "shard_words", "copies")]
     # One row a source, all of which the driver has just held: small enough for every task, so no document moves.
     known = (sized.select(F.struct(*own).alias("doc"), F.col(source).alias("source"), F.col(size).alias("words"),
-                          order.alias("place"))
+                          F.xxhash64(order, F.lit(seed)).alias("place"))
              .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))))
-    begin, words = F.col("begin"), F.col("words")
-    drawn = ((F.col("low"), F.col("high")), (F.lit(0), F.col("again")))  # the second after going round
-
-    def inside(low: Column, high: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(begin + words, high) - F.greatest(begin, low))
-
-    return with_offsets(known, "number", F.col("place"), words, "begin").select(
-        "doc.*", "source_size", "target",
-        (words * F.col("rounds") + sum(inside(*part) for part in drawn)).cast("long").alias("taken"),
-        (F.col("rounds") + sum(((begin >= low) & (begin < high)).cast("int") for low, high in drawn))
-        .cast("int").alias("copies"))
+    begin, words, whole = F.col("begin"), F.col("words"), F.greatest("source_size", F.lit(1))
+
+    def drawn_before(border: Column) -> Column:
+        """The row's words among the first ``border`` words drawn from its source, which may go round several times."""
+        rounds = F.floor((border - border % whole) / whole)
+        return rounds * words + F.greatest(F.lit(0), F.least(words, border % whole - begin))
+
+    last = F.element_at("borders", -1)
+    placed = with_offsets(known, "number", F.col("place"), words, "begin").withColumn(
+        "before", F.transform("borders", drawn_before))
+    return placed.select(
+        "doc.*", "source_size", "target", F.element_at("before", -1).cast("long").alias("taken"),
+        F.zip_with(F.slice("before", 2, F.size("before") - 1), F.slice("before", 1, F.size("before") - 1),
+                   lambda upto, start: (upto - start).cast("long")).alias("shard_words"),
+        (F.floor((last - last % whole) / whole) + (last % whole > begin).cast("int")).cast("int").alias("copies"))

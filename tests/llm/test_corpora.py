@@ -214,6 +214,25 @@ def test_mix_comes_near_its_targets(spark):
     assert source_mix.plan_mix(df.limit(0)) == []
 
 
+def test_every_shard_gets_its_quota_of_each_source(spark):
+    """The words that a shard takes of a source are its whole number of blocks, whatever the seed."""
+    rows = [(i, "abc"[i % 7 % 3], (i * 37) % 50) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    shares = source_mix.plan_mix(df)
+    drawn = {}
+    for seed in (0, 1):
+        mixed = source_mix.mixed(df, shares, F.xxhash64("doc_id"), seed=seed).collect()
+        drawn[seed] = {r.doc_id: r.shard_words for r in mixed}
+        for share in shares:
+            parts = [r for r in mixed if r.source == share.source]
+            quotas = [sum(r.shard_words[s] for r in parts) for s in range(source_mix.SHARDS)]
+            assert quotas == [n * share.block_words for n in share.blocks]
+            assert all(sum(r.shard_words) == r.taken for r in parts)
+            rounds = sum(quotas) // share.words
+            assert all(rounds * r["size"] <= r.taken <= (rounds + 1) * r["size"] for r in parts)
+    assert drawn[0] != drawn[1]
+
+
 def test_small_sources_reach_their_targets_beside_large_ones(spark):
     rows = [(i, "large", 300_000) for i in range(100)] + [(100 + i, "small", 100) for i in range(10)]
     rows += [(200 + i, "some", 1125) for i in range(7)]
