@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake import session as S
 from changelake.plans import page_history as P
+from changelake.streaming.page_watch import CHANGE_SCHEMA, read_bursts, start_page_watch
 from changelake.tables import read_table
 
 
@@ -38,3 +39,13 @@ def editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each day's new editors return on each later day."""
     S.use_utc(spark)
     return P.editor_retention(read_table(spark, tables_dir, "change_events"))
+
+
+def breaking_pages(spark: SparkSession, tables_dir: str, window: int = 600, editors: int = 5) -> DataFrame:
+    """Pages that many people edited within minutes, once the watch has seen all page changes."""
+    S.use_utc(spark)
+    changes = spark.readStream.schema(CHANGE_SCHEMA).option("pathGlobFilter", "page_changes.parquet").parquet(tables_dir)
+    out = S.fresh_dir(spark, "page-watch")
+    start_page_watch(changes, out, S.fresh_dir(spark, "checkpoint-page-watch"), window, editors,
+                     available_now=True).awaitTermination()
+    return read_bursts(spark, out, window)

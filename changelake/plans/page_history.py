@@ -1,4 +1,4 @@
-"""Reports over the archive of page changes: reverts, lost captures, growth, and pages changed together.
+"""Reports over page changes: reverts, lost captures, growth, pages changed together, and bursts of edits.
 
 A page is a wiki and a title.  Copies of a change share its ``meta_id`` and count once.
 """
@@ -204,3 +204,61 @@ SELECT wiki, strftime(first, '%Y%m%d') AS first_day, CAST(day - first AS INTEGER
        count(*) AS active, count(*) / newcomers AS share
 FROM f JOIN n USING (wiki, first) GROUP BY wiki, first, day, newcomers
 """
+
+
+def counted_edits(changes: DataFrame) -> DataFrame:
+    """Edits and new pages by people, with a page and an event time: ``(meta_id, wiki, title, user, t)``."""
+    return (changes.where(F.col("type").isin("edit", "new") & ~F.col("bot") & F.col("wiki").isNotNull()
+                          & H.in_int32_range("timestamp"))
+            .select("meta_id", "wiki", "title", "user", F.col("timestamp").alias("t")))
+
+
+def busy_times(edits: DataFrame, window: int = 600, editors: int = 5) -> DataFrame:
+    """Times ``(wiki, title, t)`` of edits by which at least ``editors`` people edited the page within ``window`` seconds.
+
+    Someone counts from an edit until ``window`` seconds later or their next edit, whichever comes
+    first.  The number of people is then a running sum of ones that begin and end.  A page is cut into
+    stretches of time, so one that is edited all day is spread over many tasks; an edit that still
+    counts in the next stretch takes part there too.
+    """
+    slice_seconds = max(SLICE_SECONDS, window)
+    stretch, t = ["wiki", "title", "stretch"], F.col("t")
+    rows = edits.select("wiki", "title", "user", "t", F.explode(F.array_distinct(F.array(
+        F.floor(t / slice_seconds), F.floor((t + window - 1) / slice_seconds)))).alias("stretch")).repartition(*stretch)
+    again = F.lead("t").over(Window.partitionBy(*stretch, "user").orderBy("t"))
+    steps = rows.withColumn("until", F.least(again, t + window)).select(*stretch, F.inline(F.array(
+        F.struct(t.alias("t"), F.lit(1).alias("step")), F.struct(F.col("until").alias("t"), F.lit(-1).alias("step")))))
+    return (steps.withColumn("people", F.sum("step").over(Window.partitionBy(*stretch).orderBy("t")))
+            .where((F.col("step") == 1) & (F.col("people") >= editors) & (F.floor(t / slice_seconds) == F.col("stretch")))
+            .select("wiki", "title", "t").distinct())
+
+
+def edit_bursts(edits: DataFrame, busy: DataFrame, window: int = 600) -> DataFrame:
+    """Busy times at most ``window`` seconds apart as one burst, with the people and edits that led to it and made it."""
+    def slice_of(t):
+        return F.floor(t / SLICE_SECONDS)
+
+    start, end = F.col("session_start"), F.col("session_end")
+    bursts = sessionize(busy, ["wiki", "title"], "t", window).select(
+        "wiki", "title", "session_start", "session_end",
+        F.explode(F.sequence(slice_of(start - window), slice_of(end))).alias("slice"))
+    return (edits.withColumn("slice", slice_of(F.col("t"))).join(bursts, ["wiki", "title", "slice"])
+            .where((F.col("t") > start - window) & (F.col("t") <= end))
+            .groupBy("wiki", "title", "session_start", "session_end")
+            .agg(F.count_distinct("user").alias("editors"), F.count_distinct("meta_id").alias("changes"))
+            .select("wiki", "title", F.timestamp_seconds(start).alias("started"), F.timestamp_seconds(end).alias("ended"),
+                    "editors", "changes"))
+
+
+BREAKING_PAGES_SQL = f"""
+WITH c AS (SELECT DISTINCT meta_id, wiki, title, "user" AS editor, timestamp AS t FROM page_changes
+           WHERE type IN ('edit', 'new') AND NOT bot AND wiki IS NOT NULL AND {_TS_OK}),
+busy AS (SELECT a.wiki, a.title, a.t FROM c a JOIN c b ON b.wiki = a.wiki AND b.title = a.title AND b.t > a.t - 600 AND b.t <= a.t
+         GROUP BY ALL HAVING count(DISTINCT b.editor) >= 5),
+steps AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY wiki, title ORDER BY t) <= 600, false) AS goes_on FROM busy),
+bursts AS (SELECT wiki, title, min(t) AS s, max(t) AS e FROM (
+               SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY wiki, title ORDER BY t) AS burst FROM steps)
+           GROUP BY wiki, title, burst)
+SELECT wiki, title, to_timestamp(s) AS started, to_timestamp(e) AS ended, count(DISTINCT editor) AS editors, count(*) AS changes
+FROM bursts JOIN c USING (wiki, title) WHERE t > s - 600 AND t <= e GROUP BY wiki, title, s, e
+"""

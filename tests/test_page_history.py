@@ -4,7 +4,7 @@ from changelake.jobs import pages as J
 from changelake.plans import page_history as P
 from tests.sql_check import assert_matches_sql
 
-JOBS = ["REVERT_PAIRS", "ARCHIVE_GAP_REPORT", "WIKI_SIZE_DAILY", "CO_EDITED_TITLES", "EDITOR_RETENTION"]
+JOBS = ["REVERT_PAIRS", "ARCHIVE_GAP_REPORT", "WIKI_SIZE_DAILY", "CO_EDITED_TITLES", "EDITOR_RETENTION", "BREAKING_PAGES"]
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])
