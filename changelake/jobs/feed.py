@@ -16,7 +16,7 @@ from changelake.sources.feed import stream_frames
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import partition_count, read_topic, stream_topic
 from changelake.streaming.ingest import start_ingest
-from changelake.tables import read_table, table_path
+from changelake.tables import read_table, stream_path, table_path
 
 MESSAGE_TOPIC = "wiki"
 
@@ -49,7 +49,7 @@ def published_with_lineage(spark: SparkSession, records_dir: str, topic: str = M
 def ingest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the captured frames into topic ``wiki``; return the published messages."""
     S.use_utc(spark)
-    frames = stream_frames(spark, tables_dir, glob="feed_frames.parquet")
+    frames = stream_frames(spark, stream_path(tables_dir, "feed_frames"))
     records, _ = run_ingest(spark, frames)
     return published_with_lineage(spark, records)
 

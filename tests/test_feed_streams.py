@@ -4,6 +4,7 @@ from changelake.jobs import feed as FJ
 from changelake.jobs import streams as SJ
 from changelake.plans import ingest as IP
 from changelake.plans import landing as LP
+from changelake.tables import table_path
 from tests.sql_check import assert_matches_sql
 
 
@@ -14,6 +15,20 @@ def test_feed_jobs_match_sql(spark, request, where, name):
     assert_matches_sql(getattr(FJ, name.lower())(spark, d), getattr(IP, name + "_SQL"), d)
 
 
+@pytest.fixture(scope="module")
+def in_folders(spark, sf0001, tmp_path_factory):
+    """A jobs folder whose tables are folders of several files each."""
+    d = str(tmp_path_factory.mktemp("tables"))
+    for name in ("feed_frames", "topic_records"):
+        spark.read.parquet(table_path(sf0001, name)).repartition(3).write.parquet(table_path(d, name))
+    return d
+
+
+def test_ingest_reads_frames_in_several_files(spark, sf0001, in_folders):
+    found = FJ.ingest_changes(spark, in_folders)
+    assert_matches_sql(found, IP.INGEST_CHANGES_SQL, sf0001)
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_land_changes_stream_equals_batch(spark, request, where):
     d = request.getfixturevalue(where)
