@@ -29,6 +29,10 @@ def test_ingest_reads_frames_in_several_files(spark, sf0001, in_folders):
     assert_matches_sql(found, IP.INGEST_CHANGES_SQL, sf0001)
 
 
+def test_the_whole_flow_reads_frames_in_several_files(spark, sf0001, in_folders):
+    assert_matches_sql(FJ.feed_to_ranking(spark, in_folders), IP.FEED_TO_RANKING_SQL, sf0001)
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_land_changes_stream_equals_batch(spark, request, where):
     d = request.getfixturevalue(where)
