@@ -18,14 +18,14 @@ from changelake.sources.topic import partition_count, read_topic, stream_topic
 from changelake.streaming import counts as SC
 from changelake.streaming.dedup import read_kept, start_dedup_within
 from changelake.streaming.landing import start_landing
-from changelake.tables import table_path
+from changelake.tables import stream_path, table_path
 
 MESSAGE_TOPIC = "wiki"
 
 
 def record_stream(spark: SparkSession, tables_dir: str, topic: str = MESSAGE_TOPIC) -> DataFrame:
-    """The record table of a jobs folder as a topic stream (file form, fixed glob)."""
-    return stream_topic(spark, topic, records_dir=tables_dir, glob="topic_records.parquet")
+    """The record table of a jobs folder, one file or a folder of them, as a topic stream."""
+    return stream_topic(spark, topic, records_dir=stream_path(tables_dir, "topic_records"))
 
 
 def land_stream_to_lake(spark: SparkSession, records: DataFrame, partitions: int,

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from changelake.jobs import feed as FJ
@@ -33,6 +35,11 @@ def test_the_whole_flow_reads_frames_in_several_files(spark, sf0001, in_folders)
     assert_matches_sql(FJ.feed_to_ranking(spark, in_folders), IP.FEED_TO_RANKING_SQL, sf0001)
 
 
+def test_dedup_within_a_horizon_reads_records_in_several_files(spark, sf0001, in_folders):
+    found, expected = (Counter(SJ.stream_dedup_within_horizon(spark, d).collect()) for d in (in_folders, sf0001))
+    assert found and found == expected
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_land_changes_stream_equals_batch(spark, request, where):
     d = request.getfixturevalue(where)
