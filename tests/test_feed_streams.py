@@ -40,6 +40,10 @@ def test_dedup_within_a_horizon_reads_records_in_several_files(spark, sf0001, in
     assert found and found == expected
 
 
+def test_running_counts_read_records_in_several_files(spark, sf0001, in_folders):
+    assert_matches_sql(SJ.stream_hourly_counts(spark, in_folders), LP.RUNNING_HOURLY_COUNTS_SQL, sf0001)
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_land_changes_stream_equals_batch(spark, request, where):
     d = request.getfixturevalue(where)
