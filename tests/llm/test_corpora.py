@@ -168,6 +168,20 @@ def test_items_with_scattered_edits_are_found(spark, sf001):
     assert min(by_share[share] for share in (3, 6, 9)) >= 0.9 * bench.count() and found.count() <= len(docs)
 
 
+def test_long_items_are_found_by_any_part(spark):
+    """All edits lie in the first words of an item, which leave nothing to find it by."""
+    generator = random.Random(23)
+    item = " ".join(words(generator, 900, 5000))
+    begin = len(" ".join(item.split(" ")[:70]))
+    changed = "".join("#" if i < begin and i % 3 and c != " " else c for i, c in enumerate(item))
+    assert sum(a != b for a, b in zip(item, changed)) <= decontamination.EDIT_SHARE * len(item)
+    before = " ".join(words(generator, 2000, 5000))
+    df = spark.createDataFrame([(1, f"{before} {changed} {before}"), (2, before)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaked_items(df, bench).collect()} == {(1, 1)}
+    assert [r.doc_id for r in decontamination.without_leaks(df, bench).collect()] == [2]
+
+
 def test_short_items_are_found_as_whole_words(spark):
     df = spark.createDataFrame([(1, 'He said: "the quick\tfox." And left'), (2, "the quick foxes"), (3, "bathe quick fox"),
                                 (4, "x " * 300_000 + "the quick fox"), (5, "The quick fox")], "doc_id long, text string")
