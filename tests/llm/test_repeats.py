@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from changelake.llm import suffix_dedup
+from changelake.session import session_conf
 
 
 def expected(rows):
@@ -70,6 +71,15 @@ def test_a_very_long_text_and_an_empty_table(spark):
     assert suffix_dedup.without_repeats(df.limit(0)).collect() == []
 
 
+def test_texts_are_cut_where_they_lie(spark):
+    """What is told to the blocks of text joins them without a shuffle."""
+    df = spark.createDataFrame([(i, f"{i} " + "the same long passage in every text " * 3) for i in range(9)],
+                               "doc_id long, text string")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = suffix_dedup.without_repeats(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") and not plan.count("Exchange")
+
+
 def test_suffix_arrays_and_common_prefixes():
     generator = random.Random(3)
     for trial in range(60):
