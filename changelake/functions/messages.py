@@ -8,8 +8,8 @@ else is null.  A value that is not one JSON object decodes to four nulls.
 
 ``id`` and ``wiki`` are parsed as VARIANT so their JSON type can be checked;
 all of it stays inside the JVM.  VARIANT keeps the value of a number, not its
-text (``1.50`` reads ``1.5``), so the few messages with other numbers than plain
-integers are parsed a second time, with their numbers as strings.
+text (``1.50`` reads ``1.5``), so the few messages that may hold other numbers than
+plain integers are parsed together with a copy that has its numbers as strings.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # ended, so that digits inside a string are never taken for a number.
 _NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
+# A field whose VARIANT may not give back its number's text: a fraction, an exponent, 19 digits or more, or minus zero.
+_OTHER_NUMBER = r':[ \t\n\r]*-?(?:0|[0-9]++[.eE]|[0-9]{19})'
 
-def _string_or_number_text(v: Column, field: str, text: Column) -> Column:
-    """The text of a JSON string or number, else null; ``v`` is the ``field`` of the object in ``text`` as VARIANT."""
+
+def _string_or_number_text(v: Column, quoted: Column) -> Column:
+    """The text of a JSON string or number, else null, from its VARIANT and that of the number as a string."""
     t, value = F.schema_of_variant(v), F.variant_get(v, "$", "string")
-    quoted = F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), f"{field} string", STRICT_JSON)
     is_other_number = (t == "DOUBLE") | t.startswith("DECIMAL") | ((t == "BIGINT") & (value == "0"))
-    return F.when(is_other_number, quoted[field]).when(t.isin("STRING", "BIGINT"), value)
+    return F.when(is_other_number, F.variant_get(quoted, "$", "string")).when(t.isin("STRING", "BIGINT"), value)
 
 
 def value_text(value: Column | str) -> Column:
@@ -44,22 +46,29 @@ def value_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
-def with_json_object(df: DataFrame, text: Column, schema: str, into: str) -> DataFrame:
+def with_json_object(df: DataFrame, text: Column, schema: str, into: str, quoted_into: str | None = None) -> DataFrame:
     """Add ``text`` parsed as one JSON object with the fields of ``schema``, or null if it is not one.
 
-    The text is parsed as the first element of an array that a marker closes,
+    With ``quoted_into``, also add the object with its numbers as strings, or null if all of them are plain integers.
+
+    The text is parsed as the first element of an array whose second is a marker,
     so more text after the object, or a second object, shows up as a changed
     array.  The marker is a hash of the text, which no text can hold by design.
     ``explode`` of a single value keeps its row and stops the optimizer from
     repeating the parse in every expression that uses it.
     """
     marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(', {"_closed": '), marker.cast("string"), F.lit("}]"))
+    copy = F.lit("")
+    if quoted_into:
+        quoted = F.concat(F.lit(", "), F.regexp_replace(text, _NUMBER, '$1"$2"'))
+        copy = F.when(text.rlike(_OTHER_NUMBER), quoted).otherwise(copy)
+    wrapped = F.concat(F.lit("["), text, F.lit(', {"_closed": '), marker.cast("string"), F.lit("}"), copy, F.lit("]"))
     parsed = F.from_json(wrapped, f"array<struct<{schema}, _closed bigint>>", STRICT_JSON)
     elements = F.col("_elements")
+    is_object = F.get(elements, F.lit(1))["_closed"] == marker
+    places = {into: 0} | ({quoted_into: 2} if quoted_into else {})
     return (df.select("*", F.explode(F.array(parsed)).alias("_elements"))
-            .withColumn(into, F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))["_closed"] == marker),
-                                     F.get(elements, F.lit(0))))
+            .withColumns({name: F.when(is_object, F.get(elements, F.lit(i))) for name, i in places.items()})
             .drop("_elements"))
 
 
@@ -69,15 +78,15 @@ def with_message(records: DataFrame, into: str = "m") -> DataFrame:
     ``timestamp`` is the event time in epoch seconds, already limited to the
     signed 32-bit range.
     """
-    m = F.col("_message")
-    return (with_json_object(records, value_text("value"), MESSAGE_PARSE_SCHEMA, "_message")
+    m, quoted = F.col("_message"), F.col("_quoted")
+    return (with_json_object(records, value_text("value"), MESSAGE_PARSE_SCHEMA, "_message", quoted_into="_quoted")
             .withColumn(into, F.struct(
-                _string_or_number_text(m["id"], "id", value_text("value")).alias("id"),
-                _string_or_number_text(m["wiki"], "wiki", value_text("value")).alias("wiki"),
+                _string_or_number_text(m["id"], quoted["id"]).alias("id"),
+                _string_or_number_text(m["wiki"], quoted["wiki"]).alias("wiki"),
                 int32_epoch(m["timestamp"]).alias("timestamp"),
                 m["bot"].alias("bot"),
                 m.isNotNull().alias("is_object")))
-            .drop("_message"))
+            .drop("_message", "_quoted"))
 
 
 def with_event_time(records: DataFrame, into: str) -> DataFrame:
